@@ -303,3 +303,6 @@ SELECT * FROM new WHERE periodo IN (SELECT periodo FROM flags WHERE stale)
 
 
 REFRESH_REGULARITY_SQL = refresh_regularity_sql(REPORT_DATE)
+
+STORED_REGULARITY_SQL = ("SELECT " + ", ".join(schemas.REGULARITY_COLUMNS)
+                         + " FROM promedio_diario_operacion")
