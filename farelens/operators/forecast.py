@@ -40,12 +40,17 @@ def weekday_mean_forecast(taps: DataFrame, as_of: dt.date, weeks: int = 8,
                    .agg(F.count(F.lit(1)).alias("semanas")))
     totals = (counts.groupBy("idrutaestacion", day_of_week("fecha").alias("dow"))
               .agg(F.sum("validaciones").alias("total")))
-    targets = routes.select("idrutaestacion", F.explode(F.sequence(
+    targets = (routes.select("idrutaestacion", F.explode(F.sequence(
         F.lit(as_of), F.lit(as_of + dt.timedelta(days=horizon_days - 1)))).alias("fecha"))
-    return (targets.withColumn("dow", day_of_week("fecha"))
-            .join(F.broadcast(per_weekday), "dow")
-            .join(totals, ["idrutaestacion", "dow"], "left")
-            .select("idrutaestacion", "fecha", day_type("fecha").alias("tipo_dia"),
+        .withColumn("dow", day_of_week("fecha"))
+        .join(F.broadcast(per_weekday), "dow")).alias("t")
+    tot = totals.alias("s")
+    # NULL route codes are one route, so the route key matches NULL-safely.
+    joined = targets.join(tot, F.col("t.idrutaestacion").eqNullSafe(F.col("s.idrutaestacion"))
+                          & (F.col("t.dow") == F.col("s.dow")), "left")
+    return (joined
+            .select(F.col("t.idrutaestacion"), F.col("t.fecha"),
+                    day_type(F.col("t.fecha")).alias("tipo_dia"),
                     (F.coalesce(F.col("total"), F.lit(0)) / F.col("semanas")).cast("double")
                     .alias("pronostico"),
                     F.col("semanas").cast("long").alias("semanas")))
