@@ -1,15 +1,18 @@
-"""Connected components of a bipartite graph by iterative minimum-label propagation.
-
-Used to find groups of routes that share buses: devices and routes are the
-two node kinds, and an edge means the device served the route. Each round
-sends every route's label to its devices (minimum per device) and back
-(minimum per route); it stops when no route label changes. The number of
-rounds is bounded by the graph's diameter. Lineage is cut with
-``checkpoint()`` in the shared checkpoint folder every round.
-
-Route labels are small (one row per route code) and are broadcast after a size
-check; device labels are joined by shuffle on the device key, which spreads a
-busy route's many devices across tasks.
+"""Connected components of routes linked through shared devices.
+
+Used to find groups of routes that share buses: a device that served several
+routes links them. The work is split in two:
+
+1. One pass over the (device, route) edges links every route of a device to
+   that device's smallest route. This is a star per device (one link per
+   route, never all pairs), and it is the only step whose size grows with the
+   number of devices.
+2. Minimum-label propagation over those route-to-route links, with pointer
+   jumping (a route adopts the label of its label), so the number of rounds
+   grows with the logarithm of the component diameter. Each round works on
+   route-sized tables; route labels are broadcast after a size check, and the
+   labels are ``checkpoint()``-ed to the shared checkpoint folder every round,
+   which keeps plans short and survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -18,34 +21,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .dimensions import bounded_broadcast
+from .dimensions import MAX_BROADCAST_ROWS
+
+
+def route_links(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """Undirected links (a, b) between nodes sharing a ``via``, as stars around the smallest node."""
+    anchors = edges.groupBy(via).agg(F.min(node).alias("ancla"))
+    star = (edges.join(anchors, via)
+            .where(F.col(node) != F.col("ancla"))
+            .select(F.col(node).alias("a"), F.col("ancla").alias("b")))
+    return star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
 
 def route_components(edges: DataFrame, node: str = "idrutaestacion", via: str = "idsam",
-                     max_rounds: int = 100) -> DataFrame:
-    """(node, componente, rutas): smallest node in the component and component size.
+                     max_rounds: int = 100, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """(node, componente, rutas): smallest node of each node's component and the component size.
 
-    ``edges`` holds distinct (via, node) pairs with non-NULL values. A node with
-    no shared ``via`` is its own component of size 1.
+    ``edges`` holds (via, node) pairs with non-NULL values. A node sharing no
+    ``via`` with another is its own component of size 1.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select(via, node).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("componente", F.col(node)).checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select(via, node).distinct()
+    links = route_links(edges, node, via).checkpoint()
+    labels = (edges.select(node).distinct()
+              .select(F.col(node), F.col(node).alias("componente")).checkpoint())
+    # The label table keeps one row per node in every round, so one size check
+    # decides for all rounds whether labels are broadcast.
+    small = labels.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+
+    def shared(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for _ in range(max_rounds):
-        lab = bounded_broadcast(labels)
-        per_via = (edges.join(lab, node).groupBy(via)
-                   .agg(F.min("componente").alias("componente")))
-        new_labels = (edges.join(per_via, via).groupBy(node)
-                      .agg(F.min("componente").alias("componente")))
-        # Keep the smaller of old and new label, so labels only decrease.
-        new_labels = (new_labels.join(labels.withColumnRenamed("componente", "anterior"), node)
-                      .select(node, F.least("componente", "anterior").alias("componente"),
-                              (F.col("componente") < F.col("anterior")).alias("cambio")))
-        # Route labels are route-sized; checkpointing them every round keeps the
-        # plan of the next round short and survives the loss of an executor.
-        new_labels = new_labels.checkpoint(eager=True)
-        changed = new_labels.where("cambio").limit(1).count()
-        labels = new_labels.select(node, "componente")
+        # Smallest label among each node's neighbours.
+        neighbour_min = (links.join(shared(labels.select(F.col(node).alias("b"), "componente")), "b")
+                         .groupBy("a").agg(F.min("componente").alias("vecino")))
+        step = (labels.join(neighbour_min, labels[node] == neighbour_min["a"], "left")
+                .select(node, F.least("componente", "vecino").alias("componente"),
+                        F.col("componente").alias("anterior")))
+        # Pointer jumping: take the label of the node named by the label.
+        hop = shared(step.select(F.col(node).alias("destino"), F.col("componente").alias("salto")))
+        labels = (step.join(hop, step["componente"] == hop["destino"], "left")
+                  .select(node, F.least("componente", "salto").alias("componente"),
+                          (F.least("componente", "salto") != F.col("anterior")).alias("cambio"))
+                  .checkpoint())
+        changed = labels.where("cambio").limit(1).count()
+        labels = labels.select(node, "componente")
         if changed == 0:
             break
     else:
