@@ -100,6 +100,27 @@ def previous_periods(as_of: dt.date, names=PERIOD_NAMES) -> list[Period]:
     return [spans[n] for n in names]
 
 
+def restrict_event_days(df, first: dt.date, last: dt.date):
+    """Keep only the event-date partitions ``first .. last`` when ``df`` has them.
+
+    A feed stored partitioned by event date (:data:`farelens.schemas.EVENT_DAY`)
+    is pruned to those folders; callers still apply their exact time filter,
+    so on an unpartitioned feed this is a no-op.
+    """
+    from ..schemas import EVENT_DAY
+    if EVENT_DAY not in df.columns:
+        return df
+    return df.where(F.col(EVENT_DAY).between(F.lit(first), F.lit(last)))
+
+
+def restrict_to_periods(df, periods: list["Period"]):
+    """:func:`restrict_event_days` over the span of ``periods``."""
+    if not periods:
+        return df
+    return restrict_event_days(df, min(p.start for p in periods),
+                               max(p.end for p in periods) - dt.timedelta(days=1))
+
+
 def covering_filter(ts: Column, periods: list[Period]) -> Column:
     """OR of the periods' timestamp ranges, with overlapping ranges merged.
 

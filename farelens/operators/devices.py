@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import event_date, ts_literal
+from ..functions.calendar import event_date, restrict_event_days, ts_literal
 from ..functions.predicates import OPERATING_EVENTS, VALIDATION, operating_event
 from ..schemas import UPLOAD_TIME
 
@@ -45,7 +45,8 @@ def inactive_devices(taps: DataFrame, month_start: dt.date, month_end: dt.date,
     ``rutas`` its distinct non-NULL route codes there.
     """
     ts = F.col(TS)
-    rows = taps.where(operating_event("tipoevento", codes)
+    rows = restrict_event_days(taps, month_start, month_end - dt.timedelta(days=1)).where(
+        operating_event("tipoevento", codes)
                       & (ts >= ts_literal(month_start)) & (ts < ts_literal(month_end)))
     in_week = ts >= ts_literal(week_start)
     return (rows.groupBy("idsam")

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_of_week, day_type, event_date, ts_literal
+from ..functions.calendar import day_of_week, day_type, event_date, restrict_event_days, ts_literal
 from .validations import daily_validations
 
 TS = "fechahoraevento"
@@ -31,7 +31,8 @@ def weekday_mean_forecast(taps: DataFrame, as_of: dt.date, weeks: int = 8,
     """
     start = as_of - dt.timedelta(days=7 * weeks)
     ts = F.col(TS)
-    window_rows = taps.where((ts >= ts_literal(start)) & (ts < ts_literal(as_of)))
+    window_rows = (restrict_event_days(taps, start, as_of - dt.timedelta(days=1))
+                   .where((ts >= ts_literal(start)) & (ts < ts_literal(as_of))))
     op_days = window_rows.select(event_date(TS).alias("fecha")).distinct()
     counts = daily_validations(window_rows)
     routes = counts.select("idrutaestacion").distinct()

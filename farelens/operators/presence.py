@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_of_week, event_date, event_hour
+from ..functions.calendar import day_of_week, event_date, event_hour, restrict_event_days
 from ..functions.predicates import OPERATING_EVENTS, operating_event, previous_day_window
 from ..functions.text import upper_code
 from ..schemas import SERVICE_CATALOGUE_COLUMNS
@@ -80,7 +80,8 @@ def daily_services(taps: DataFrame, catalogue: DataFrame, as_of: dt.date,
     Parquet scan. See :func:`farelens.functions.predicates.previous_day_window`
     for ``bounds``.
     """
-    day = taps.where(previous_day_window(F.col(TS), as_of, bounds))
+    day = (restrict_event_days(taps, as_of - dt.timedelta(days=1), as_of)
+           .where(previous_day_window(F.col(TS), as_of, bounds)))
     return order_by_company(enrich_services(hourly_presence(day, codes), catalogue))
 
 

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_type, event_date, event_hour, ts_literal
+from ..functions.calendar import day_type, event_date, event_hour, restrict_event_days, ts_literal
 from ..functions.predicates import OPERATING_EVENTS, VALIDATION, operating_event
-from ..schemas import EVENT_COLUMNS, UPLOAD_TIME
+from ..schemas import EVENT_COLUMNS, EVENT_DAY, UPLOAD_TIME
 from .dimensions import bounded_broadcast
 
 TS = "fechahoraevento"
@@ -21,7 +21,7 @@ REQUIRED_FIELDS = ("idsam", "fechahoraevento", "tipoevento")
 
 def clock_skew_rows(taps: DataFrame) -> DataFrame:
     """Rows whose device time is later than the server's receipt time."""
-    return taps.where(F.col(TS) > F.col(UPLOAD_TIME))
+    return taps.where(F.col(TS) > F.col(UPLOAD_TIME)).drop(EVENT_DAY)
 
 
 def quarantine_reason():
@@ -35,7 +35,7 @@ def quarantine_reason():
 
 def split_quarantine(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows unchanged, bad rows with ``motivo``); together they are the input."""
-    tagged = taps.withColumn("motivo", quarantine_reason())
+    tagged = taps.drop(EVENT_DAY).withColumn("motivo", quarantine_reason())
     good = tagged.where(F.col("motivo").isNull()).drop("motivo")
     bad = tagged.where(F.col("motivo").isNotNull())
     return good, bad
@@ -124,7 +124,7 @@ def route_missing_days(taps: DataFrame, first: dt.date, last: dt.date,
     """
     ts = F.col(TS)
     in_range = (ts >= ts_literal(first)) & (ts < ts_literal(last + dt.timedelta(days=1)))
-    scoped = taps.where(in_range)
+    scoped = restrict_event_days(taps, first, last).where(in_range)
     op_days = scoped.select(event_date(TS).alias("fecha")).distinct()
     served = (scoped.where(operating_event("tipoevento", codes)
                            & F.col("idrutaestacion").isNotNull())

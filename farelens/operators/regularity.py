@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import (Period, covering_filter, day_type, event_date, month_periods,
-                                  period_labels, previous_periods, week_start)
+                                  period_labels, previous_periods, restrict_to_periods,
+                                  week_start)
 from ..functions.predicates import OPERATING_EVENTS, operating_event
 from .dimensions import attach_hierarchy, attribute_routes
 
@@ -39,7 +40,7 @@ TS = "fechahoraevento"
 def operating_days(taps: DataFrame, periods: list[Period],
                    label: Column | None = None) -> DataFrame:
     """(periodo, tipo_dia, dias): t-days of each period with any row of any code or route."""
-    dates = (taps.where(covering_filter(F.col(TS), periods))
+    dates = (restrict_to_periods(taps, periods).where(covering_filter(F.col(TS), periods))
              .select(event_date(TS).alias("fecha")).distinct())
     if label is None:
         dates = dates.withColumn("periodo", F.explode(period_labels(F.col("fecha"), periods)))
@@ -65,7 +66,8 @@ def devices_by_group(taps: DataFrame, periods: list[Period], group_cols: list[st
     HyperLogLog++ estimate with that relative standard deviation, which needs
     no shuffle keyed by device.
     """
-    rows = (taps.where(covering_filter(F.col(TS), periods) & operating_event("tipoevento", codes))
+    rows = (restrict_to_periods(taps, periods)
+            .where(covering_filter(F.col(TS), periods) & operating_event("tipoevento", codes))
             .where(F.col("idsam").isNotNull())
             .select("idsam", "idrutaestacion", event_date(TS).alias("fecha")))
     if attribute is not None:
@@ -155,7 +157,8 @@ def mean_daily_devices(taps: DataFrame, as_of: dt.date, codes=OPERATING_EVENTS)
     divides by ``dias``; dates without service add zero.
     """
     plist = previous_periods(as_of)
-    daily = (taps.where(covering_filter(F.col(TS), plist) & operating_event("tipoevento", codes))
+    daily = (restrict_to_periods(taps, plist)
+             .where(covering_filter(F.col(TS), plist) & operating_event("tipoevento", codes))
              .groupBy("idrutaestacion", event_date(TS).alias("fecha"))
              .agg(F.count_distinct("idsam").alias("n")))
     per_period = (_tag(daily, plist, None).withColumn("tipo_dia", day_type("fecha"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import event_date, event_hour, ts_literal
+from ..functions.calendar import event_date, event_hour, restrict_event_days, ts_literal
 from ..functions.predicates import (VALIDATION, VALIDATION_PRODUCTS, day_window,
                                     fare_validation)
 from .dimensions import bounded_broadcast, null_safe_key
@@ -57,7 +57,7 @@ def validations_by_day(taps: DataFrame, days: list[dt.date], bounds: str = "clos
     any_day = windows[0]
     for w in windows[1:]:
         any_day = any_day | w
-    rows = validation_rows(taps, **kw).where(any_day)
+    rows = validation_rows(restrict_event_days(taps, min(days), max(days)), **kw).where(any_day)
     aggs = [F.sum(F.when(w, F.lit(1))).cast("long").alias(day_column(d))
             for d, w in zip(days, windows)]
     return rows.groupBy("idrutaestacion").agg(*aggs)
@@ -85,7 +85,7 @@ def validation_report(taps: DataFrame, hierarchy: DataFrame, days: list[dt.date]
 def month_validations(taps: DataFrame, first: dt.date, end: dt.date, **kw) -> DataFrame:
     """Validations per route in ``[first, end)`` by event date."""
     ts = F.col(TS)
-    return (validation_rows(taps, **kw)
+    return (validation_rows(restrict_event_days(taps, first, end - dt.timedelta(days=1)), **kw)
             .where((ts >= ts_literal(first)) & (ts < ts_literal(end))))
 
 

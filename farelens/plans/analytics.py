@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import add_months, month_start, ts_literal
+from ..functions.calendar import add_months, month_start, restrict_event_days, ts_literal
 from ..functions.predicates import operating_event
 from ..operators.anomalies import flag_device_days
 from ..operators.forecast import weekday_mean_forecast
@@ -26,7 +26,9 @@ def route_fleet_components(spark: SparkSession, tables_dir: str,
     """
     end = month_start(as_of)
     ts = F.col("fechahoraevento")
-    edges = (tables.read_transactions(spark, tables_dir)
+    taps = restrict_event_days(tables.read_transactions(spark, tables_dir), add_months(end, -1),
+                               end - dt.timedelta(days=1))
+    edges = (taps
              .where(operating_event() & (ts >= ts_literal(add_months(end, -1)))
                     & (ts < ts_literal(end)))
              .where(F.col("idrutaestacion").isNotNull() & F.col("idsam").isNotNull())

@@ -166,7 +166,8 @@ def update_monthly_series(spark: SparkSession, tables_dir: str, target: str,
     for i in range(0, len(todo), months_per_job):
         chunk = todo[i:i + months_per_job]
         rows = reg.monthly_series(taps, chunk[0], chunk[-1]).where(F.col("mes").isin(*chunk))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", "mes").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("mes").parquet(target))
     return todo
 

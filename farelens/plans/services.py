@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import event_date, event_hour, ts_literal
+from ..functions.calendar import event_date, event_hour, restrict_event_days, ts_literal
 from ..operators import presence
 from ..operators.dimensions import route_hierarchy
 from ..sources import tables
@@ -100,7 +100,7 @@ def services_for_run_dates(taps: DataFrame, catalogue: DataFrame, first: dt.date
     ts = F.col("fechahoraevento")
     lo = dt.datetime.combine(first - dt.timedelta(days=1), dt.time())
     hi = dt.datetime.combine(last, dt.time())
-    rows = (presence.operating_rows(taps)
+    rows = (presence.operating_rows(restrict_event_days(taps, lo.date(), hi.date()))
             .where(ts.between(ts_literal(lo), ts_literal(hi)))
             .select("idsam", "idrutaestacion", event_date("fechahoraevento").alias("fecha"),
                     event_hour("fechahoraevento").alias("hora"),
@@ -154,7 +154,9 @@ def backfill_daily_services(spark: SparkSession, tables_dir: str, target: str,
             chunks.append([d])
     for chunk in chunks:
         rows = services_for_run_dates(taps, catalogue, chunk[0], chunk[-1])
-        (rows.repartition("as_of").write.mode("overwrite")
+        # Rebalancing by run date groups each date's rows into few files, and
+        # lets adaptive execution split a date that holds many rows.
+        (rows.hint("rebalance", "as_of").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of").parquet(target))
     return todo

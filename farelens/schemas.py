@@ -27,6 +27,9 @@ TRANSACTIONS = T.StructType([T.StructField(n, t, True) for n, t in TRANSACTION_F
 # time) is added by the loader and is not part of an event's identity.
 EVENT_COLUMNS = [n for n, _ in TRANSACTION_FIELDS]
 UPLOAD_TIME = "fechahoracarga"
+# Optional partition column of a stored feed: the event date. Jobs that filter
+# on event time also filter on it when present, so whole folders are pruned.
+EVENT_DAY = "dia_evento"
 TRANSACTIONS_WITH_UPLOAD = T.StructType(
     TRANSACTIONS.fields + [T.StructField(UPLOAD_TIME, T.TimestampNTZType(), True)])
 

@@ -38,6 +38,22 @@ def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(read_table(spark, tables_dir, TRANSACTIONS_TABLE), schemas.TRANSACTIONS)
 
 
+def write_partitioned_transactions(taps: DataFrame, path: str) -> None:
+    """Store a transaction feed partitioned by event date (``dia_evento``).
+
+    Jobs that filter on event time then read only the folders of the dates
+    they need. Rows are rebalanced by date before writing, so adaptive
+    execution splits a date holding a large share of the rows into several
+    files instead of one oversized task, and each file is sorted by route and
+    device, which tightens Parquet statistics for route and device filters.
+    """
+    from pyspark.sql import functions as F
+    (taps.withColumn(schemas.EVENT_DAY, F.to_date("fechahoraevento"))
+     .hint("rebalance", schemas.EVENT_DAY)
+     .sortWithinPartitions(schemas.EVENT_DAY, "idrutaestacion", "idsam")
+     .write.mode("overwrite").partitionBy(schemas.EVENT_DAY).parquet(path))
+
+
 def read_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(read_table(spark, tables_dir, CATALOGUE_TABLE), schemas.CATALOGUE)
 
