@@ -88,9 +88,27 @@ def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(sink))
 
 
-def dedup_to(stream: DataFrame, sink: str, checkpoint: str,
-             available_now: bool = True) -> StreamingQuery:
-    """Append each event the first time it arrives to the clean table at ``sink``."""
+def dedup_to(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+             retention: str | None = None) -> StreamingQuery:
+    """Append each event the first time it arrives to the clean table at ``sink``.
+
+    By default the state keeps every event ever seen, so a re-upload is
+    recognised however late it comes, and the row passed on carries the
+    event's earliest upload time. State then grows with the history.
+
+    With ``retention`` (e.g. ``"120 days"``, longer than the longest re-upload
+    delay) the state keeps only events first seen within that span of upload
+    time (``dropDuplicatesWithinWatermark`` on the upload time), which bounds
+    it; the row passed on is then one copy from the event's first micro-batch.
+    """
+    if retention is not None:
+        # Watermarks need a zoned timestamp; the upload time only has to
+        # order rows here, and a zone shift is small against the retention.
+        bounded = (stream.withColumn("marca_carga", F.col(UPLOAD_TIME).cast("timestamp"))
+                   .withWatermark("marca_carga", retention)
+                   .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
+                   .select(*EVENT_COLUMNS, UPLOAD_TIME))
+        return append_to(bounded, sink, checkpoint, available_now)
     def emit(batch: DataFrame, batch_id: int) -> None:
         new = (batch.where(F.col("primer_lote") == F.col("ultimo_lote"))
                .select(*EVENT_COLUMNS, UPLOAD_TIME))

@@ -61,6 +61,15 @@ def test_dedup_stream(spark, sf_dir, feed_parts, tmp_path):
     assert _multiset(jobs.read_clean(spark, sink)) == _multiset(feed.dedup_transactions(spark, sf_dir))
 
 
+def test_dedup_stream_with_retention(spark, sf_dir, feed_parts, tmp_path):
+    """A retention longer than any re-upload delay passes every distinct event once."""
+    sink, ckpt = str(tmp_path / "clean"), str(tmp_path / "ckpt")
+    _run_in_two_stops(spark, feed_parts, tmp_path,
+                      lambda s: jobs.dedup_to(s, sink, ckpt, retention="400 days"))
+    got = spark.read.parquet(sink).select(*EVENT_COLUMNS)
+    assert _multiset(got) == _multiset(feed.dedup_transactions(spark, sf_dir).select(*EVENT_COLUMNS))
+
+
 def test_hourly_presence_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "presence"), str(tmp_path / "ckpt")
     _run_in_two_stops(spark, feed_parts, tmp_path,
