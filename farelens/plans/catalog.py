@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import lowercase_columns, map_string_columns, scrub_utf8
 from ..operators import catalog as cat
-from ..operators.dimensions import route_hierarchy as hierarchy_of
 from ..schemas import CATALOGUE_COLUMNS
 from ..sources import tables
 from ..sources.catalog_tables import replace_table
+from . import inputs
 from .services import HIERARCHY_SQL
 
 
@@ -36,9 +36,8 @@ def publish_catalogue(spark: SparkSession, sheet: DataFrame, target: str) -> Dat
 
 
 def route_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hierarchy_of(tables.read_catalogue(spark, tables_dir),
-                        tables.read_companies(spark, tables_dir),
-                        tables.read_associations(spark, tables_dir))
+    """Route -> company -> association hierarchy with the trunk corridor."""
+    return inputs.route_hierarchy(spark, tables_dir)
 
 
 def catalog_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

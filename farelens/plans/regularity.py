@@ -20,13 +20,14 @@ from ..operators import regularity as reg
 from ..operators import regularity_state as state
 from ..sources import catalog_tables, tables
 from .defaults import HISTORY_START, REPORT_DATE
-from .services import HIERARCHY_SQL, _hierarchy
+from .inputs import route_hierarchy
+from .services import HIERARCHY_SQL
 
 
 def route_regularity(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Devices per operating day by route, previous year/month/week x day type, with hierarchy."""
     out = reg.route_regularity(tables.read_transactions(spark, tables_dir), as_of,
-                               hierarchy=_hierarchy(spark, tables_dir))
+                               hierarchy=route_hierarchy(spark, tables_dir))
     return out.select(*schemas.REGULARITY_COLUMNS)
 
 
@@ -44,19 +45,19 @@ def mean_daily_devices(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
 def regularity_by_company(spark: SparkSession, tables_dir: str,
                           as_of: dt.date = REPORT_DATE) -> DataFrame:
     return reg.grouped_regularity(tables.read_transactions(spark, tables_dir),
-                                  _hierarchy(spark, tables_dir), "eot", as_of)
+                                  route_hierarchy(spark, tables_dir), "eot", as_of)
 
 
 def regularity_by_trunk(spark: SparkSession, tables_dir: str,
                         as_of: dt.date = REPORT_DATE) -> DataFrame:
     return reg.grouped_regularity(tables.read_transactions(spark, tables_dir),
-                                  _hierarchy(spark, tables_dir), "troncal", as_of)
+                                  route_hierarchy(spark, tables_dir), "troncal", as_of)
 
 
 def regularity_by_association(spark: SparkSession, tables_dir: str,
                               as_of: dt.date = REPORT_DATE) -> DataFrame:
     return reg.grouped_regularity(tables.read_transactions(spark, tables_dir),
-                                  _hierarchy(spark, tables_dir), "gre_nombre", as_of)
+                                  route_hierarchy(spark, tables_dir), "gre_nombre", as_of)
 
 
 def last_complete_month(as_of: dt.date) -> dt.date:

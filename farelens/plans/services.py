@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import event_date, event_hour, restrict_event_days, ts_literal
 from ..operators import presence
-from ..operators.dimensions import route_hierarchy
+from .inputs import route_hierarchy
 from ..sources import tables
 from ..sources.catalog_tables import replace_table
 from .defaults import HISTORY_START, REPORT_DATE
 
 
-def _hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return route_hierarchy(tables.read_catalogue(spark, tables_dir),
-                           tables.read_companies(spark, tables_dir),
-                           tables.read_associations(spark, tables_dir))
-
-
 def daily_services(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
                    bounds: str = "closed") -> DataFrame:
     """Devices per route and hour of the day before ``as_of``, with catalogue details.
@@ -81,7 +75,7 @@ def multi_route_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_service_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence.company_service_hours(tables.read_transactions(spark, tables_dir),
-                                          _hierarchy(spark, tables_dir))
+                                          route_hierarchy(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------

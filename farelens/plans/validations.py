@@ -10,13 +10,14 @@ from ..functions.calendar import add_months, month_start
 from ..operators import validations as val
 from ..sources import tables
 from .defaults import REPORT_DATE, REPORT_DAYS
-from .services import HIERARCHY_SQL, _hierarchy
+from .inputs import route_hierarchy
+from .services import HIERARCHY_SQL
 
 JUNE_2024 = tuple(dt.date(2024, 6, d) for d in range(1, 31))
 
 
 def _report_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _hierarchy(spark, tables_dir).select("gre_nombre", "eot", "ruta_hex")
+    return route_hierarchy(spark, tables_dir).select("gre_nombre", "eot", "ruta_hex")
 
 
 def validation_report(spark: SparkSession, tables_dir: str, days=REPORT_DAYS,
@@ -81,7 +82,7 @@ def top_routes_by_validations(spark: SparkSession, tables_dir: str, as_of: dt.da
 
 def company_daily_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return val.company_daily_validations(tables.read_transactions(spark, tables_dir),
-                                         _hierarchy(spark, tables_dir))
+                                         route_hierarchy(spark, tables_dir))
 
 
 def product_validation_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
