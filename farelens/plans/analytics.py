@@ -45,3 +45,51 @@ def route_demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date =
 def device_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device-days whose activity departs from the device's usual behaviour."""
     return flag_device_days(tables.read_transactions(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# SQL statements of the same results, for DuckDB over the tables.
+# --------------------------------------------------------------------------
+
+ROUTE_FLEET_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT idsam, idrutaestacion AS r FROM c_transacciones
+  WHERE tipoevento IN (4, 8) AND idrutaestacion IS NOT NULL AND idsam IS NOT NULL
+    AND fechahoraevento >= TIMESTAMP '2024-06-01 00:00:00'
+    AND fechahoraevento < TIMESTAMP '2024-07-01 00:00:00'),
+anchor AS (SELECT idsam, min(r) AS m FROM e GROUP BY idsam),
+links AS (SELECT e.r AS a, anchor.m AS b FROM e JOIN anchor USING (idsam)
+          UNION SELECT anchor.m, e.r FROM e JOIN anchor USING (idsam)
+          UNION SELECT r, r FROM e),
+reach(a, b) AS (SELECT a, b FROM links
+                UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a)
+SELECT a AS idrutaestacion, min(b) AS componente, count(DISTINCT b) AS rutas
+FROM reach GROUP BY a
+"""
+
+
+def route_demand_forecast_sql(as_of: dt.date = REPORT_DATE, weeks: int = 8) -> str:
+    start = as_of - dt.timedelta(days=7 * weeks)
+    return f"""
+WITH w AS (SELECT * FROM c_transacciones
+           WHERE fechahoraevento >= TIMESTAMP '{start} 00:00:00'
+             AND fechahoraevento < TIMESTAMP '{as_of} 00:00:00'),
+op AS (SELECT dayofweek(fechahoraevento) AS dow,
+              COUNT(DISTINCT CAST(fechahoraevento AS DATE)) AS semanas FROM w GROUP BY 1),
+v AS (SELECT idrutaestacion, dayofweek(fechahoraevento) AS dow, count(*) AS total FROM w
+      WHERE tipoevento = 4 AND idproducto IN ('4d4f', '4553') GROUP BY 1, 2),
+routes AS (SELECT DISTINCT idrutaestacion FROM v),
+days AS (SELECT CAST(d AS DATE) AS fecha
+         FROM range(TIMESTAMP '{as_of} 00:00:00', TIMESTAMP '{as_of + dt.timedelta(days=7)} 00:00:00',
+                    INTERVAL 1 DAY) t(d))
+SELECT r.idrutaestacion, d.fecha,
+       CASE WHEN dayofweek(d.fecha) BETWEEN 1 AND 5 THEN 'lun_vie'
+            WHEN dayofweek(d.fecha) = 6 THEN 'sab' ELSE 'dom' END AS tipo_dia,
+       CAST(coalesce(v.total, 0) AS DOUBLE) / op.semanas AS pronostico, op.semanas AS semanas
+FROM routes r CROSS JOIN days d
+JOIN op ON op.dow = dayofweek(d.fecha)
+LEFT JOIN v ON v.idrutaestacion IS NOT DISTINCT FROM r.idrutaestacion AND v.dow = dayofweek(d.fecha)
+"""
+
+
+ROUTE_DEMAND_FORECAST_SQL = route_demand_forecast_sql()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import catalog, feed, regularity, services, validations
+from farelens.plans import analytics, catalog, feed, regularity, services, validations
 
 from .oracle import assert_same_rows, duck
 
@@ -76,6 +76,9 @@ CASES = {
     "device_sequence_gaps": (feed.device_sequence_gaps, feed.DEVICE_SEQUENCE_GAPS_SQL),
     "upload_latency_by_device": (feed.upload_latency_by_device, feed.UPLOAD_LATENCY_BY_DEVICE_SQL),
     "route_missing_days": (feed.route_missing_days, feed.ROUTE_MISSING_DAYS_SQL),
+    "route_fleet_components": (analytics.route_fleet_components,
+                               analytics.ROUTE_FLEET_COMPONENTS_SQL),
+    "route_demand_forecast": (analytics.route_demand_forecast, analytics.ROUTE_DEMAND_FORECAST_SQL),
 }
 
 ORDERED = {"daily_services", "daily_services_half_open"}
