@@ -43,3 +43,13 @@ def read_time_range(spark: SparkSession, url: str, table: str, column: str, lo:
     props = {"fetchsize": str(fetchsize), **(properties or {})}
     return spark.read.jdbc(url, table, predicates=range_predicates(column, lo, hi, slices),
                            properties=props)
+
+
+def read_dimension(spark: SparkSession, url: str, table: str,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """A small dimension table (catalogue, companies, associations) read over JDBC.
+
+    The jobs take DataFrames, so a dimension read here joins facts read from
+    Parquet in the same plan; the dimension is broadcast after its size check.
+    """
+    return spark.read.jdbc(url, table, properties=dict(properties or {}))
