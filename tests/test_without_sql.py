@@ -180,3 +180,49 @@ def test_export_report(spark, sf_dir, tmp_path):
     validations.export_report(report, str(tmp_path / "por_eot"), by_company=True)
     assert spark.read.option("header", True).csv(str(tmp_path / "por_eot")) \
         .where(F.col("eot").isNotNull()).count() == report.where(F.col("eot").isNotNull()).count()
+
+
+def test_anomaly_flags_match_brute_force(spark, sf_dir):
+    """Every flag rule recomputed in pandas from the raw rows."""
+    import math
+
+    import pandas as pd
+
+    df = pd.DataFrame(_taps(sf_dir))
+    df = df[df["idsam"].notna()].copy()
+    df["fecha"] = df["fechahoraevento"].dt.date
+    df["ad"] = df["fechahoraevento"] > df["fechahoracarga"]
+    per_day = df.groupby(["idsam", "fecha"]).agg(
+        filas=("tipoevento", "size"), validaciones=("tipoevento", lambda s: int((s == 4).sum())),
+        marcas=("tipoevento", lambda s: int((s == 8).sum())), adelantadas=("ad", "sum"))
+    same_instant = df.groupby(["idsam", "fecha", "fechahoraevento"]).size() \
+        .groupby(level=[0, 1]).max()
+    per_day["max_mismo_instante"] = same_instant
+    per_day = per_day.reset_index()
+
+    def lower_median(values):
+        ordered = sorted(values)
+        return ordered[math.ceil(0.5 * len(ordered)) - 1]
+
+    base = per_day.groupby("idsam").agg(media=("filas", "mean"), desvio=("filas", "std"),
+                                        mediana=("validaciones", lower_median),
+                                        dias=("filas", "size"))
+    expected = {}
+    for row in per_day.merge(base, left_on="idsam", right_index=True).itertuples():
+        z = (row.filas - row.media) / row.desvio if row.desvio and row.desvio > 0 else None
+        reasons = []
+        if row.adelantadas > 0:
+            reasons.append("reloj_adelantado")
+        if row.fecha < dt.date(2020, 1, 1):
+            reasons.append("reloj_reiniciado")
+        if row.filas >= 10 and row.max_mismo_instante * 2 >= row.filas:
+            reasons.append("reloj_trabado")
+        if row.marcas > 0 and row.validaciones == 0 and row.mediana >= 5:
+            reasons.append("validador_mudo")
+        if row.dias >= 7 and z is not None and abs(z) > 3:
+            reasons.append("actividad_atipica")
+        if reasons:
+            expected[(row.idsam, row.fecha)] = reasons
+    got = {(r.idsam, r.fecha): list(r.motivos)
+           for r in analytics.device_anomaly_detection(spark, sf_dir).collect()}
+    assert got == expected
