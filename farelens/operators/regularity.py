@@ -167,3 +167,29 @@ def mean_daily_devices(taps: DataFrame, as_of: dt.date, codes=OPERATING_EVENTS)
     return (per_period.join(F.broadcast(operating_days(taps, plist)), ["periodo", "tipo_dia"])
             .select("idrutaestacion", "periodo", "tipo_dia", "dias",
                     (F.col("total") / F.col("dias")).cast("double").alias("media")))
+
+
+def service_variability(taps: DataFrame, as_of: dt.date, codes=OPERATING_EVENTS) -> DataFrame:
+    """How steady each route's daily service is, per period and day type.
+
+    Over the ``dias`` operating t-days of period p, with a route's daily
+    distinct devices n_d (zero on days without service): ``media`` = mean of
+    n_d, ``desvio`` = population standard deviation, ``cv`` = desvio / media.
+    Days without service add only to the divisor, so no zero rows are built:
+    the sums of n_d and n_d squared over served days suffice.
+    """
+    plist = previous_periods(as_of)
+    daily = (restrict_to_periods(taps, plist)
+             .where(covering_filter(F.col(TS), plist) & operating_event("tipoevento", codes))
+             .groupBy("idrutaestacion", event_date(TS).alias("fecha"))
+             .agg(F.count_distinct("idsam").alias("n")))
+    sums = (_tag(daily, plist, None).withColumn("tipo_dia", day_type("fecha"))
+            .groupBy("idrutaestacion", "periodo", "tipo_dia")
+            .agg(F.count(F.lit(1)).alias("dias_con_servicio"), F.sum("n").alias("s1"),
+                 F.sum(F.col("n") * F.col("n")).alias("s2")))
+    out = sums.join(F.broadcast(operating_days(taps, plist)), ["periodo", "tipo_dia"])
+    media = F.col("s1") / F.col("dias")
+    desvio = F.sqrt(F.greatest(F.col("s2") / F.col("dias") - media * media, F.lit(0.0)))
+    return out.select("idrutaestacion", "periodo", "tipo_dia", "dias", "dias_con_servicio",
+                      media.cast("double").alias("media"), desvio.cast("double").alias("desvio"),
+                      F.when(media > 0, desvio / media).cast("double").alias("cv"))

@@ -42,6 +42,12 @@ def mean_daily_devices(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     return reg.mean_daily_devices(tables.read_transactions(spark, tables_dir), as_of)
 
 
+def route_service_variability(spark: SparkSession, tables_dir: str,
+                              as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Mean and variability of daily buses per route, period and day type."""
+    return reg.service_variability(tables.read_transactions(spark, tables_dir), as_of)
+
+
 def regularity_by_company(spark: SparkSession, tables_dir: str,
                           as_of: dt.date = REPORT_DATE) -> DataFrame:
     return reg.grouped_regularity(tables.read_transactions(spark, tables_dir),
@@ -244,6 +250,23 @@ FROM daily d JOIN dias x ON d.periodo = x.periodo AND d.tipo_dia = x.tipo_dia
 GROUP BY d.idrutaestacion, d.periodo, d.tipo_dia, x.dias
 """
 
+ROUTE_SERVICE_VARIABILITY_SQL = f"""
+WITH {_measure_sql(REPORT_DATE, "t.idrutaestacion", "idrutaestacion")},
+daily AS (SELECT p.periodo, t.tipo_dia, t.idrutaestacion, t.fecha, COUNT(DISTINCT t.idsam) AS n
+          FROM t JOIN periods p ON t.fecha >= p.lo AND t.fecha < p.hi
+          WHERE t.tipoevento IN (4, 8) GROUP BY 1, 2, 3, 4),
+s AS (SELECT periodo, tipo_dia, idrutaestacion, count(*) AS dias_con_servicio,
+             CAST(sum(n) AS DOUBLE) AS s1, CAST(sum(n * n) AS DOUBLE) AS s2
+      FROM daily GROUP BY 1, 2, 3)
+SELECT s.idrutaestacion, s.periodo, s.tipo_dia, x.dias, s.dias_con_servicio,
+       s.s1 / x.dias AS media,
+       sqrt(greatest(s.s2 / x.dias - (s.s1 / x.dias) * (s.s1 / x.dias), 0.0)) AS desvio,
+       CASE WHEN s.s1 / x.dias > 0
+            THEN sqrt(greatest(s.s2 / x.dias - (s.s1 / x.dias) * (s.s1 / x.dias), 0.0)) / (s.s1 / x.dias)
+       END AS cv
+FROM s JOIN dias x ON s.periodo = x.periodo AND s.tipo_dia = x.tipo_dia
+"""
+
 
 def _series_sql(label_expr: str, label_name: str, lo: dt.date, hi: dt.date) -> str:
     return f"""

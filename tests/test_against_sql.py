@@ -27,6 +27,8 @@ CASES = {
     "company_service_hours": (services.company_service_hours, services.COMPANY_SERVICE_HOURS_SQL),
     "route_regularity": (regularity.route_regularity, regularity.ROUTE_REGULARITY_SQL),
     "mean_daily_devices": (regularity.mean_daily_devices, regularity.MEAN_DAILY_DEVICES_SQL),
+    "route_service_variability": (regularity.route_service_variability,
+                                  regularity.ROUTE_SERVICE_VARIABILITY_SQL),
     "regularity_by_company": (regularity.regularity_by_company, regularity.REGULARITY_BY_COMPANY_SQL),
     "regularity_by_trunk": (regularity.regularity_by_trunk, regularity.REGULARITY_BY_TRUNK_SQL),
     "regularity_by_association": (regularity.regularity_by_association,
