@@ -49,8 +49,10 @@ def export_report(report: DataFrame, path: str, by_company: bool = False,
     ``by_company`` there is one folder per ``eot``. A report has one row per
     route, so a single file per folder is small.
     """
-    writer = report.coalesce(1).write.mode("overwrite").option("header", True) \
-        .option("delimiter", delimiter)
+    # Spark's CSV writer trims values by default; names with blanks must survive.
+    writer = (report.coalesce(1).write.mode("overwrite").option("header", True)
+              .option("delimiter", delimiter)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if by_company:
         writer = writer.partitionBy("eot")
     writer.csv(path)

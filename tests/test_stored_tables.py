@@ -150,3 +150,22 @@ def test_incremental_series_resumes(spark, sf_dir, tmp_path):
     assert regularity.update_monthly_series(spark, sf_dir, target) == []
     assert_same_rows(regularity.read_monthly_series(spark, target), duck(sf_dir),
                      regularity.REGULARITY_MONTHLY_SERIES_SQL)
+
+
+def test_publish_catalogue(spark, sf_dir, db):
+    from farelens.plans import catalog
+    sheet = tables.read_table(spark, sf_dir, tables.CATALOGUE_SHEET_TABLE)
+    out = catalog.publish_catalogue(spark, sheet, f"{db}.catalogo_rutas")
+    assert _multiset(out) == _multiset(catalog.import_catalog(spark, sf_dir))
+    assert out.columns[:3] == ["eot", "ruta_dec", "ruta_hex"]
+
+
+def test_publish_catalogue_rejects_colliding_headers_and_raises_write_errors(spark, db):
+    from farelens.plans import catalog
+    colliding = spark.createDataFrame([("a", "b")], ["Ruta_Hex", "RUTA_HEX"])
+    with pytest.raises(ValueError):
+        catalog.publish_catalogue(spark, colliding, f"{db}.catalogo_rutas")
+    assert not catalog_tables.table_exists(spark, f"{db}.catalogo_rutas")
+    sheet = spark.createDataFrame([("a",)], ["EOT"])
+    with pytest.raises(Exception):
+        catalog.publish_catalogue(spark, sheet, "no_such_database.catalogo_rutas")

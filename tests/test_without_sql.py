@@ -176,7 +176,15 @@ def test_export_report(spark, sf_dir, tmp_path):
     validations.export_report(report, str(tmp_path / "csv"))
     back = spark.read.option("header", True).csv(str(tmp_path / "csv"))
     assert back.columns == report.columns
-    assert back.count() == report.count()
+    # One part file holding the rows in report order.
+    import csv
+    import glob
+    parts = glob.glob(str(tmp_path / "csv" / "part-*.csv"))
+    assert len(parts) == 1
+    with open(parts[0], newline="", encoding="utf-8") as f:
+        lines = list(csv.reader(f))[1:]
+    expected = [["" if v is None else str(v) for v in r] for r in report.collect()]
+    assert lines == expected
     validations.export_report(report, str(tmp_path / "por_eot"), by_company=True)
     assert spark.read.option("header", True).csv(str(tmp_path / "por_eot")) \
         .where(F.col("eot").isNotNull()).count() == report.where(F.col("eot").isNotNull()).count()
