@@ -169,3 +169,22 @@ def test_publish_catalogue_rejects_colliding_headers_and_raises_write_errors(spa
     sheet = spark.createDataFrame([("a",)], ["EOT"])
     with pytest.raises(Exception):
         catalog.publish_catalogue(spark, sheet, "no_such_database.catalogo_rutas")
+
+
+def test_write_dedup_transactions_is_idempotent(spark, sf_dir, tmp_path):
+    from farelens.operators.events import dedup_events
+    from farelens.plans import feed
+    out = feed.write_dedup_transactions(spark, sf_dir, str(tmp_path / "limpia"))
+    assert _multiset(out) == _multiset(feed.dedup_transactions(spark, sf_dir))
+    assert _multiset(dedup_events(out)) == _multiset(out)
+    assert out.count() <= tables.read_transactions(spark, sf_dir).count()
+
+
+def test_quarantine_split_accounts_for_every_row(spark, odd_dir, tmp_path):
+    from farelens.plans import feed
+    good, bad = feed.write_quarantine(spark, odd_dir, str(tmp_path / "buenas"),
+                                      str(tmp_path / "cuarentena"))
+    everything = tables.read_transactions(spark, odd_dir)
+    assert _multiset(good.unionByName(bad.drop("motivo"))) == _multiset(everything)
+    assert {r.motivo for r in bad.select("motivo").distinct().collect()} <= {"campo_nulo", "reloj"}
+    assert bad.where("motivo = 'reloj'").where("fechahoraevento <= fechahoracarga").count() == 0
