@@ -145,3 +145,31 @@ def company_service_hours(taps: DataFrame, hierarchy: DataFrame,
     return (per_device.groupBy("eot", "fecha")
             .agg(F.sum(F.size("horas")).cast("long").alias("horas_servicio"),
                  F.count(F.lit(1)).alias("dispositivos")))
+
+
+def device_route_assignment(taps: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
+    """Each device's main route per calendar month, by days of operation.
+
+    For each (idsam, mes) the route code (as stored, non-NULL) with the most
+    dates of operating events; ties go to the smallest code. ``dias_ruta`` is
+    that route's dates, ``dias`` the device's operating dates in the month and
+    ``rutas`` its distinct routes. The choice is a minimum over (-days, code) per
+    device-month, so no window is needed and groups stay small.
+    """
+    days = (operating_rows(taps, codes)
+            .where(F.col("idrutaestacion").isNotNull() & F.col("idsam").isNotNull())
+            .select("idsam", "idrutaestacion", event_date(TS).alias("fecha"))
+            .distinct()
+            .withColumn("mes", F.trunc("fecha", "month")))
+    per_route = (days.groupBy("idsam", "mes", "idrutaestacion")
+                 .agg(F.count(F.lit(1)).alias("dias_ruta")))
+    per_device = (days.groupBy("idsam", "mes")
+                  .agg(F.count_distinct("fecha").alias("dias")))
+    # The smallest (-days, code) is the route with most days, then the smallest code.
+    best = (per_route.groupBy("idsam", "mes")
+            .agg(F.min(F.struct((-F.col("dias_ruta")).alias("menos_dias"),
+                                F.col("idrutaestacion"))).alias("b"),
+                 F.count(F.lit(1)).alias("rutas")))
+    return (best.join(per_device, ["idsam", "mes"])
+            .select("idsam", "mes", F.col("b.idrutaestacion").alias("idrutaestacion"),
+                    (-F.col("b.menos_dias")).alias("dias_ruta"), "dias", "rutas"))

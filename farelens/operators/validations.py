@@ -162,3 +162,34 @@ def daily_validation_quantiles(daily: DataFrame, accuracy: int = 10_000) -> Data
                  F.percentile_approx("validaciones", 0.5, accuracy).cast("long").alias("mediana"),
                  F.percentile_approx("validaciones", 0.9, accuracy).cast("long").alias("p90")))
 
+
+
+def weekly_trend(taps: DataFrame, first_monday: dt.date, end_monday: dt.date, **kw) -> DataFrame:
+    """Validations per route and Monday-based week, with the change from the previous week.
+
+    Weeks start from ``first_monday`` and end before ``end_monday``. A week
+    with no validations counts 0 for the change. ``anterior`` is the previous
+    week's count (0 when none, NULL for the first week of the range) and
+    ``variacion`` the relative change (NULL when ``anterior`` is 0 or NULL).
+    The lag window is partitioned by route over its weekly rows only, which
+    is bounded by the number of weeks.
+    """
+    ts = F.col(TS)
+    rows = validation_rows(restrict_event_days(taps, first_monday,
+                                               end_monday - dt.timedelta(days=1)), **kw)
+    weekly = (rows.where((ts >= ts_literal(first_monday)) & (ts < ts_literal(end_monday)))
+              .withColumn("fecha", event_date(TS))
+              .groupBy("idrutaestacion",
+                       F.expr("date_sub(fecha, (dayofweek(fecha) + 5) % 7)").alias("semana"))
+              .agg(F.count(F.lit(1)).alias("validaciones")))
+    by_route = Window.partitionBy("idrutaestacion").orderBy("semana")
+    prev_week = F.lag("semana").over(by_route)
+    prev_count = F.lag("validaciones").over(by_route)
+    anterior = (F.when(F.col("semana") == F.lit(first_monday), F.lit(None))
+                .when(prev_week == F.date_sub("semana", 7), prev_count)
+                .otherwise(F.lit(0)).cast("long"))
+    return (weekly.withColumn("anterior", anterior)
+            .withColumn("variacion", F.when(F.col("anterior") > 0,
+                                            (F.col("validaciones") - F.col("anterior"))
+                                            / F.col("anterior")).cast("double"))
+            .select("idrutaestacion", "semana", "validaciones", "anterior", "variacion"))

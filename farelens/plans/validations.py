@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.calendar import add_months, month_start
+from ..functions.calendar import add_months, month_start, week_start
 from ..operators import validations as val
 from ..sources import tables
 from .defaults import REPORT_DATE, REPORT_DAYS
@@ -82,6 +82,12 @@ def top_routes_by_validations(spark: SparkSession, tables_dir: str, as_of: dt.da
     return val.top_routes(tables.read_transactions(spark, tables_dir), first, end, n)
 
 
+def weekly_validation_trend(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2023, 1, 2),
+                            as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Validations per route and complete Monday-based week, with the change from the week before."""
+    return val.weekly_trend(tables.read_transactions(spark, tables_dir), first, week_start(as_of))
+
+
 def company_daily_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return val.company_daily_validations(tables.read_transactions(spark, tables_dir),
                                          route_hierarchy(spark, tables_dir))
@@ -171,6 +177,23 @@ FROM (SELECT idrutaestacion, count(*) AS validaciones FROM c_transacciones
 ORDER BY validaciones DESC, idrutaestacion LIMIT 10
 """
 
+WEEKLY_VALIDATION_TREND_SQL = f"""
+WITH w AS (SELECT idrutaestacion, CAST(date_trunc('week', fechahoraevento) AS DATE) AS semana,
+                  count(*) AS validaciones
+           FROM c_transacciones
+           WHERE {_VALIDATION_SQL} AND fechahoraevento >= TIMESTAMP '2023-01-02 00:00:00'
+             AND fechahoraevento < TIMESTAMP '2024-07-01 00:00:00'
+           GROUP BY 1, 2),
+l AS (SELECT *, lag(semana) OVER (PARTITION BY idrutaestacion ORDER BY semana) AS ps,
+             lag(validaciones) OVER (PARTITION BY idrutaestacion ORDER BY semana) AS pv FROM w),
+a AS (SELECT idrutaestacion, semana, validaciones,
+             CAST(CASE WHEN semana = DATE '2023-01-02' THEN NULL
+                       WHEN ps = semana - 7 THEN pv ELSE 0 END AS BIGINT) AS anterior FROM l)
+SELECT idrutaestacion, semana, validaciones, anterior,
+       CASE WHEN anterior > 0 THEN (validaciones - anterior) / anterior END AS variacion
+FROM a
+"""
+
 COMPANY_DAILY_VALIDATIONS_SQL = f"""
 WITH h AS ({HIERARCHY_SQL})
 SELECT h.eot, CAST(t.fechahoraevento AS DATE) AS fecha, count(*) AS validaciones

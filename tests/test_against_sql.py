@@ -25,6 +25,10 @@ CASES = {
     "route_service_span": (services.route_service_span, services.ROUTE_SERVICE_SPAN_SQL),
     "multi_route_devices": (services.multi_route_devices, services.MULTI_ROUTE_DEVICES_SQL),
     "company_service_hours": (services.company_service_hours, services.COMPANY_SERVICE_HOURS_SQL),
+    "device_route_assignment": (services.device_route_assignment,
+                                services.DEVICE_ROUTE_ASSIGNMENT_SQL),
+    "weekly_validation_trend": (validations.weekly_validation_trend,
+                                validations.WEEKLY_VALIDATION_TREND_SQL),
     "route_regularity": (regularity.route_regularity, regularity.ROUTE_REGULARITY_SQL),
     "mean_daily_devices": (regularity.mean_daily_devices, regularity.MEAN_DAILY_DEVICES_SQL),
     "route_service_variability": (regularity.route_service_variability,
