@@ -144,12 +144,7 @@ def restore_regularity_backup(spark: SparkSession, table: str, backup: str) -> D
 # --------------------------------------------------------------------------
 
 def stored_months(spark: SparkSession, target: str) -> set[dt.date]:
-    try:
-        return {r.mes for r in spark.read.parquet(target).select("mes").distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
+    return tables.distinct_partition_values(spark, target, "mes")
 
 
 def update_monthly_series(spark: SparkSession, tables_dir: str, target: str,

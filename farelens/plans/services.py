@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import event_date, event_hour, restrict_event_days, ts_literal
-from ..operators import presence
+from ..operators import presence, quality
 from ..sources import tables
 from ..sources.catalog_tables import replace_table
 from .defaults import HISTORY_START, REPORT_DATE
@@ -115,14 +115,7 @@ def services_for_run_dates(taps: DataFrame, catalogue: DataFrame, first: dt.date
 
 def written_run_dates(spark: SparkSession, target: str) -> set[dt.date]:
     """Run dates already present as partitions of the backfill at ``target``."""
-    try:
-        done = spark.read.parquet(target).select("as_of").distinct().collect()
-    except Exception as exc:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
-    return {r.as_of for r in done}
+    return tables.distinct_partition_values(spark, target, "as_of")
 
 
 def backfill_daily_services(spark: SparkSession, tables_dir: str, target: str,
@@ -168,8 +161,8 @@ def read_backfill(spark: SparkSession, target: str) -> DataFrame:
 
 
 def late_service_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators.quality import late_service_rows as late
-    return late(tables.read_transactions(spark, tables_dir))
+    """Operating rows that arrived too late for their date's daily services run."""
+    return quality.late_service_rows(tables.read_transactions(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------

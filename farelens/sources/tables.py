@@ -29,6 +29,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark is configured for."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def distinct_partition_values(spark: SparkSession, path: str, column: str) -> set:
+    """Values of partition ``column`` present in the Parquet dataset at ``path``.
+
+    A missing or still empty dataset has none. Only the partition column is
+    read, so this costs a file listing, not a data scan.
+    """
+    from pyspark.errors import AnalysisException
+    if not path_exists(spark, path):
+        return set()
+    try:
+        rows = spark.read.parquet(path).select(column).distinct().collect()
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return set()
+        raise
+    return {r[column] for r in rows}
+
+
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare transactions under the declared schema; extra columns pass through.
 

@@ -188,3 +188,9 @@ def test_quarantine_split_accounts_for_every_row(spark, odd_dir, tmp_path):
     assert _multiset(good.unionByName(bad.drop("motivo"))) == _multiset(everything)
     assert {r.motivo for r in bad.select("motivo").distinct().collect()} <= {"campo_nulo", "reloj"}
     assert bad.where("motivo = 'reloj'").where("fechahoraevento <= fechahoracarga").count() == 0
+
+
+def test_partition_values_of_missing_or_empty_dataset(spark, tmp_path):
+    assert tables.distinct_partition_values(spark, str(tmp_path / "none"), "mes") == set()
+    (tmp_path / "empty").mkdir()
+    assert tables.distinct_partition_values(spark, str(tmp_path / "empty"), "mes") == set()
