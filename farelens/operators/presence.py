@@ -23,6 +23,7 @@ TS = "fechahoraevento"
 
 
 def operating_rows(taps: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
+    """Rows whose event code shows the device was operating (4 or 8 by default)."""
     return taps.where(operating_event("tipoevento", codes))
 
 
