@@ -1,23 +1,32 @@
 """Streaming jobs over the transaction feed.
 
-Two sink shapes are used:
-
-* **Append sinks** (Parquet file sink): each output row is written once. The
-  file sink's commit log makes this exactly-once across restarts. Used for
-  distinct tuples and deduplicated events.
-* **Change logs** for running counts: every micro-batch appends the new values
-  of the groups it changed to partition ``lote=<batch id>``, replacing that
-  partition on a replay. :func:`current_counts` reads the latest value per
-  group, so the stored counts are always the counts of the rows read so far.
-
-No watermark is set: a row arriving months after its event still updates its
-own date, so state covers the whole history. Keys are compact (route, date,
-device) tuples or events, spread over the shuffle partitions of the state.
+Every job is one stateful aggregation in update mode followed by a
+``foreachBatch`` writer:
+
+* **First arrivals.** Rows are stamped with their micro-batch's timestamp and
+  grouped by the job's key (an event, a device-hour, a route-date-device).
+  The state keeps, per key, the first and last micro-batch that carried it;
+  a key whose first and last batch are the current one is new. Being an
+  aggregation, it combines rows map-side before the shuffle, so a group of
+  copies that holds a large share of the rows reaches the state store as one
+  row per task.
+* **Exactly-once sinks.** Each micro-batch writes its rows to partition
+  ``lote=<batch id>`` of the sink with dynamic partition overwrite, so a
+  replayed batch (after a stop or a failure) replaces its own partition and
+  nothing is written twice. Readers drop or aggregate the ``lote`` column.
+
+Running counts are stored as a change log: the new value of each changed
+group (:func:`current_counts` keeps the latest), or the increment each batch
+adds (:func:`current_totals` sums them).
+
+No watermark is set by default: a row arriving months after its event still
+updates its own date, so state covers the whole history; see :func:`dedup_to`
+for a bounded variant.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +37,7 @@ from ..schemas import EVENT_COLUMNS, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
 
 TS = "fechahoraevento"
 BATCH_COLUMN = "lote"
+PRESENCE_KEYS = ["idsam", "idrutaestacion", "fecha", "hora"]
 
 
 def transaction_stream(spark: SparkSession, source_dir: str,
@@ -39,62 +49,90 @@ def transaction_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def hourly_presence_stream(stream: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
-    """Each new (idsam, idrutaestacion, fecha, hora) of operating events, once."""
-    return (stream.where(operating_event("tipoevento", codes))
-            .select("idsam", "idrutaestacion", event_date(TS).alias("fecha"),
-                    event_hour(TS).alias("hora"))
-            .dropDuplicates(["idsam", "idrutaestacion", "fecha", "hora"]))
+def first_arrivals(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Per key: ``aggregates`` plus the first and last micro-batch that carried the key.
+
+    Every row is stamped with its micro-batch's timestamp (the same for all
+    rows of a batch and kept across replays) before grouping.
+    """
+    return (rows.withColumn(BATCH_COLUMN, F.current_timestamp())
+            .groupBy(*keys)
+            .agg(*aggregates, F.min(BATCH_COLUMN).alias("primer_lote"),
+                 F.max(BATCH_COLUMN).alias("ultimo_lote")))
 
 
-def daily_services_stream(stream: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """New device-hours with catalogue details, joined to the static catalogue."""
-    return enrich_services(hourly_presence_stream(stream), catalogue)
+def new_in_batch(batch: DataFrame) -> DataFrame:
+    """The keys of an update-mode batch of :func:`first_arrivals` seen for the first time."""
+    return (batch.where(F.col("primer_lote") == F.col("ultimo_lote"))
+            .drop("primer_lote", "ultimo_lote"))
+
+
+def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``lote=batch_id``, replacing it on replay."""
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(sink))
 
 
-def append_to(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-              processing_time: str | None = None) -> StreamingQuery:
-    """Start an append-mode query writing Parquet files to ``sink``."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+def _start(df: DataFrame, checkpoint: str, emit, available_now: bool,
+           processing_time: str | None) -> StreamingQuery:
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(emit))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
-    return writer.start(sink)
+    return writer.start()
 
 
 # --------------------------------------------------------------------------
-# Deduplication: pass each distinct event once, with its earliest upload time.
+# Device-hour presence and daily services.
 # --------------------------------------------------------------------------
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Per event: earliest upload time and the first and last micro-batch that carried it.
+def presence_rows(stream: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
+    return (stream.where(operating_event("tipoevento", codes))
+            .select("idsam", "idrutaestacion", event_date(TS).alias("fecha"),
+                    event_hour(TS).alias("hora")))
 
-    Every row is stamped with its micro-batch's timestamp (the same for all
-    rows of a batch and kept across replays), then grouped by the ten event
-    columns. In update mode a batch emits the events it touched; those whose
-    first and last batch are this batch are new.
-    """
-    return (stream.withColumn(BATCH_COLUMN, F.current_timestamp())
-            .groupBy(*EVENT_COLUMNS)
-            .agg(F.min(UPLOAD_TIME).alias(UPLOAD_TIME),
-                 F.min(BATCH_COLUMN).alias("primer_lote"),
-                 F.max(BATCH_COLUMN).alias("ultimo_lote")))
 
+def hourly_presence_to(stream: DataFrame, sink: str, checkpoint: str,
+                       available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Append each new (idsam, idrutaestacion, fecha, hora) of operating events, once."""
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_in_batch(batch), sink, batch_id)
+
+    return _start(first_arrivals(presence_rows(stream), PRESENCE_KEYS), checkpoint, emit,
+                  available_now, processing_time)
+
+
+def daily_services_to(stream: DataFrame, catalogue: DataFrame, sink: str, checkpoint: str,
+                      available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Append each new device-hour with its catalogue details (upper-cased code join)."""
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(enrich_services(new_in_batch(batch), catalogue), sink, batch_id)
+
+    return _start(first_arrivals(presence_rows(stream), PRESENCE_KEYS), checkpoint, emit,
+                  available_now, processing_time)
 
-def _write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``lote=batch_id``, replacing it on replay."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(sink))
 
+def read_appended(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
+    """Rows appended by a streaming job, without the batch column."""
+    return spark.read.parquet(sink).select(*columns)
+
+
+# --------------------------------------------------------------------------
+# Deduplication: pass each distinct event once, with its earliest upload time.
+# --------------------------------------------------------------------------
 
 def dedup_to(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-             retention: str | None = None) -> StreamingQuery:
+             retention: str | None = None,
+             processing_time: str | None = None) -> StreamingQuery:
     """Append each event the first time it arrives to the clean table at ``sink``.
 
     By default the state keeps every event ever seen, so a re-upload is
     recognised however late it comes, and the row passed on carries the
-    event's earliest upload time. State then grows with the history.
+    event's earliest upload time (the minimum within its first micro-batch;
+    later batches only hold later uploads). State then grows with the history.
 
     With ``retention`` (e.g. ``"120 days"``, longer than the longest re-upload
     delay) the state keeps only events first seen within that span of upload
@@ -108,62 +146,66 @@ def dedup_to(stream: DataFrame, sink: str, checkpoint: str, available_now: bool
                    .withWatermark("marca_carga", retention)
                    .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
                    .select(*EVENT_COLUMNS, UPLOAD_TIME))
-        return append_to(bounded, sink, checkpoint, available_now)
+        return _start(bounded, checkpoint,
+                      lambda batch, batch_id: write_batch(batch, sink, batch_id),
+                      available_now, processing_time)
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        new = (batch.where(F.col("primer_lote") == F.col("ultimo_lote"))
-               .select(*EVENT_COLUMNS, UPLOAD_TIME))
-        _write_batch(new, sink, batch_id)
+        write_batch(new_in_batch(batch).select(*EVENT_COLUMNS, UPLOAD_TIME), sink, batch_id)
 
-    writer = (first_arrivals(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(emit))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    arrivals = first_arrivals(stream, EVENT_COLUMNS, F.min(UPLOAD_TIME).alias(UPLOAD_TIME))
+    return _start(arrivals, checkpoint, emit, available_now, processing_time)
 
 
 def read_clean(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*EVENT_COLUMNS, UPLOAD_TIME)
+    return read_appended(spark, sink, [*EVENT_COLUMNS, UPLOAD_TIME])
 
 
 # --------------------------------------------------------------------------
-# Running counts kept as a change log.
+# Running counts.
 # --------------------------------------------------------------------------
 
-def validation_counts_stream(stream: DataFrame) -> DataFrame:
-    """Running validations per (idrutaestacion, fecha); repeated rows count each time."""
-    return (stream.where(fare_validation())
-            .groupBy("idrutaestacion", event_date(TS).alias("fecha"))
-            .agg(F.count(F.lit(1)).alias("validaciones")))
+def validation_counts_to(stream: DataFrame, sink: str, checkpoint: str,
+                         available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Running validations per (idrutaestacion, fecha); each batch logs the new totals.
+
+    Repeated rows count each time; late rows update their own event date.
+    """
+    counts = (stream.where(fare_validation())
+              .groupBy("idrutaestacion", event_date(TS).alias("fecha"))
+              .agg(F.count(F.lit(1)).alias("validaciones")))
+    return _start(counts, checkpoint, lambda batch, batch_id: write_batch(batch, sink, batch_id),
+                  available_now, processing_time)
 
 
-def route_daily_devices_stream(stream: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
-    """Running distinct devices per (idrutaestacion, fecha).
+def route_daily_devices_to(stream: DataFrame, sink: str, checkpoint: str,
+                           codes=OPERATING_EVENTS, available_now: bool = True,
+                           processing_time: str | None = None) -> StreamingQuery:
+    """Exact running distinct devices per (idrutaestacion, fecha); each batch logs increments.
 
-    The distinct count is exact: the first stateful step keeps each (route,
-    date, device) once, the second counts them.
+    The state keeps each (route, date, device) once; a batch counts the
+    devices new to each route and date and appends those increments.
     """
-    return (stream.where(operating_event("tipoevento", codes))
-            .select("idrutaestacion", event_date(TS).alias("fecha"), "idsam")
-            .where(F.col("idsam").isNotNull())
-            .dropDuplicates(["idrutaestacion", "fecha", "idsam"])
-            .groupBy("idrutaestacion", "fecha")
-            .agg(F.count(F.lit(1)).alias("dispositivos")))
-
-
-def counts_to(counts: DataFrame, sink: str, checkpoint: str,
-              available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch's changed counts to the change log at ``sink``."""
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: _write_batch(batch, sink, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    rows = (stream.where(operating_event("tipoevento", codes) & F.col("idsam").isNotNull())
+            .select("idrutaestacion", event_date(TS).alias("fecha"), "idsam"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        increments = (new_in_batch(batch).groupBy("idrutaestacion", "fecha")
+                      .agg(F.count(F.lit(1)).alias("dispositivos")))
+        write_batch(increments, sink, batch_id)
+
+    return _start(first_arrivals(rows, ["idrutaestacion", "fecha", "idsam"]), checkpoint, emit,
+                  available_now, processing_time)
 
 
 def current_counts(spark: SparkSession, sink: str, keys: list[str], value: str) -> DataFrame:
-    """Latest value of each group in a change log (the row of its highest ``lote``)."""
+    """Latest value of each group in a log of new totals (the row of its highest ``lote``)."""
     log = spark.read.parquet(sink)
-    latest = F.max_by(F.col(value), F.col(BATCH_COLUMN))
-    return log.groupBy(*keys).agg(latest.alias(value))
-
+    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col(BATCH_COLUMN)).alias(value))
 
 
+def current_totals(spark: SparkSession, sink: str, keys: list[str], value: str) -> DataFrame:
+    """Sum of the increments logged for each group."""
+    log = spark.read.parquet(sink)
+    return log.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))

@@ -73,8 +73,8 @@ def test_dedup_stream_with_retention(spark, sf_dir, feed_parts, tmp_path):
 def test_hourly_presence_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "presence"), str(tmp_path / "ckpt")
     _run_in_two_stops(spark, feed_parts, tmp_path,
-                      lambda s: jobs.append_to(jobs.hourly_presence_stream(s), sink, ckpt))
-    got = spark.read.parquet(sink).select("idsam", "idrutaestacion", "fecha", "hora")
+                      lambda s: jobs.hourly_presence_to(s, sink, ckpt))
+    got = jobs.read_appended(spark, sink, jobs.PRESENCE_KEYS)
     assert _multiset(got) == _multiset(services.hourly_presence_history(spark, sf_dir))
 
 
@@ -82,17 +82,17 @@ def test_daily_services_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "services"), str(tmp_path / "ckpt")
     catalogue = tables.read_catalogue(spark, sf_dir)
     _run_in_two_stops(spark, feed_parts, tmp_path,
-                      lambda s: jobs.append_to(jobs.daily_services_stream(s, catalogue), sink, ckpt))
+                      lambda s: jobs.daily_services_to(s, catalogue, sink, ckpt))
     columns = ["idsam", "idrutaestacion", "fecha", "hora", "eot", "ruta_dec", "ruta_hex", "sentido",
                "linea", "ramal", "origen", "destino", "identificacion", "identificador_troncal"]
-    got = spark.read.parquet(sink).select(*columns)
+    got = jobs.read_appended(spark, sink, columns)
     assert_same_rows(got, duck(sf_dir), services.DAILY_SERVICES_HISTORY_SQL)
 
 
 def test_validation_counts_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     _run_in_two_stops(spark, feed_parts, tmp_path,
-                      lambda s: jobs.counts_to(jobs.validation_counts_stream(s), sink, ckpt))
+                      lambda s: jobs.validation_counts_to(s, sink, ckpt))
     got = jobs.current_counts(spark, sink, ["idrutaestacion", "fecha"], "validaciones")
     assert _multiset(got) == _multiset(validations.daily_validations_by_route(spark, sf_dir))
 
@@ -100,6 +100,6 @@ def test_validation_counts_stream(spark, sf_dir, feed_parts, tmp_path):
 def test_route_daily_devices_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "devices"), str(tmp_path / "ckpt")
     _run_in_two_stops(spark, feed_parts, tmp_path,
-                      lambda s: jobs.counts_to(jobs.route_daily_devices_stream(s), sink, ckpt))
-    got = jobs.current_counts(spark, sink, ["idrutaestacion", "fecha"], "dispositivos")
+                      lambda s: jobs.route_daily_devices_to(s, sink, ckpt))
+    got = jobs.current_totals(spark, sink, ["idrutaestacion", "fecha"], "dispositivos")
     assert _multiset(got) == _multiset(services.route_daily_devices(spark, sf_dir))
