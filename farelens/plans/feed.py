@@ -54,8 +54,8 @@ def write_quarantine(spark: SparkSession, tables_dir: str, clean_target: str,
                      quarantine_target: str) -> tuple[DataFrame, DataFrame]:
     """Write usable rows to ``clean_target`` and bad rows with ``motivo`` to ``quarantine_target``.
 
-    The reason is computed once per row, then the two outputs are written from
-    the same tagged input.
+    Both outputs use the same reason expression, so every row lands in exactly
+    one of them; each is written by its own job over the feed.
     """
     good, bad = quality.split_quarantine(read_transactions(spark, tables_dir))
     good.write.mode("overwrite").parquet(clean_target)
