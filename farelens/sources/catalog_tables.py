@@ -1,8 +1,9 @@
 """Publishing result tables in the Spark catalog, with a backup and a restore.
 
-A Spark overwrite is not atomic and Spark refuses to overwrite a table that the
-new rows are read from, so publishing stages the rows in a new table first and
-then swaps names with ``ALTER TABLE ... RENAME TO``. The previous table becomes
+A Spark overwrite is not atomic (it drops the table before writing the new
+rows) and Spark refuses to overwrite a table that the new rows are read from,
+so every replacement stages the rows in a new table first and then swaps names
+with ``ALTER TABLE ... RENAME TO``; a failed write leaves the old table intact. The previous table becomes
 the backup. One writer per table is assumed; between the two renames there is
 a short moment in which the table name does not resolve.
 """
@@ -30,10 +31,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Replace a table's rows and schema with ``df``; errors propagate.
 
-    ``df`` must not read from ``name`` itself; use :func:`publish_with_backup`
-    for that case.
+    The rows are written to a staging table first, so a failed write leaves
+    the current table untouched; only then is the current table dropped and
+    the staging table renamed into its place. ``df`` may read from ``name``.
     """
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    spark = df.sparkSession
+    staging = _sibling(name, "staging")
+    df.write.format(fmt).saveAsTable(staging)
+    _drop(spark, name)
+    _rename(spark, staging, name)
 
 
 def _rename(spark: SparkSession, old: str, new: str) -> None:

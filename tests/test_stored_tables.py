@@ -194,3 +194,17 @@ def test_partition_values_of_missing_or_empty_dataset(spark, tmp_path):
     assert tables.distinct_partition_values(spark, str(tmp_path / "none"), "mes") == set()
     (tmp_path / "empty").mkdir()
     assert tables.distinct_partition_values(spark, str(tmp_path / "empty"), "mes") == set()
+
+
+def test_failed_replace_keeps_old_rows(spark, sf_dir, db):
+    target = f"{db}.servicios_diarios"
+    first = services.publish_daily_services(spark, sf_dir, target)
+    before = _multiset(first)
+    failing = services.daily_services(spark, sf_dir).withColumn(
+        "boom", F.expr("assert_true(false, 'write failed')"))
+    with pytest.raises(Exception):
+        catalog_tables.replace_table(failing, target)
+    assert _multiset(spark.table(target)) == before
+    # A replacement may read the table it replaces.
+    catalog_tables.replace_table(spark.table(target).where("hora < 12"), target)
+    assert spark.table(target).where("hora >= 12").count() == 0
