@@ -17,7 +17,7 @@ from ..functions.calendar import day_of_week, event_date, event_hour, restrict_e
 from ..functions.predicates import OPERATING_EVENTS, operating_event, previous_day_window
 from ..functions.text import upper_code
 from ..schemas import SERVICE_CATALOGUE_COLUMNS
-from .dimensions import attribute_routes, bounded_broadcast, null_safe_key
+from .dimensions import MAX_BROADCAST_ROWS, attribute_routes, bounded_broadcast, null_safe_key
 
 TS = "fechahoraevento"
 
@@ -44,17 +44,24 @@ def daily_presence(taps: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
 
 
 def enrich_services(presence: DataFrame, catalogue: DataFrame,
-                    extra: list[str] | None = None) -> DataFrame:
+                    extra: list[str] | None = None,
+                    catalogue_is_small: bool | None = None) -> DataFrame:
     """Upper-case the route code and left-join the catalogue on upper-cased codes.
 
     Upper-casing happens after the distinct, so tuples whose codes differ only
     in case become equal rows and all are kept. NULL matches NULL, several
     catalogue rows repeat the tuple and no match leaves the catalogue columns
     NULL. ``extra`` presence columns are carried in front of the others.
+    ``catalogue_is_small`` reuses an earlier size check of the catalogue (jobs
+    that enrich many batches check once); by default it is checked here.
     """
-    cat = bounded_broadcast(
-        catalogue.select(*[F.col(c) for c in SERVICE_CATALOGUE_COLUMNS if c != "ruta_hex"],
-                         upper_code("ruta_hex").alias("ruta_hex"))).alias("c")
+    cat = catalogue.select(*[F.col(c) for c in SERVICE_CATALOGUE_COLUMNS if c != "ruta_hex"],
+                           upper_code("ruta_hex").alias("ruta_hex"))
+    if catalogue_is_small is None:
+        cat = bounded_broadcast(cat)
+    elif catalogue_is_small:
+        cat = F.broadcast(cat)
+    cat = cat.alias("c")
     p = presence.withColumn("idrutaestacion", upper_code("idrutaestacion")).alias("p")
     return (p.join(cat, null_safe_key(F.col("p.idrutaestacion"), F.col("c.ruta_hex")), "left")
              .select(*[F.col(f"p.{c}") for c in extra or []],
@@ -62,6 +69,11 @@ def enrich_services(presence: DataFrame, catalogue: DataFrame,
                      *[F.col(f"c.{c}") for c in SERVICE_CATALOGUE_COLUMNS]))
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def order_by_company(services: DataFrame) -> DataFrame:
     """Order by ``eot`` ascending by code point, NULLs last.
 

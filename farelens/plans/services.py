@@ -88,7 +88,7 @@ def company_service_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def services_for_run_dates(taps: DataFrame, catalogue: DataFrame, first: dt.date,
-                           last: dt.date) -> DataFrame:
+                           last: dt.date, catalogue_is_small: bool | None = None) -> DataFrame:
     """Daily services for every run date in ``[first, last]`` in one pass.
 
     Run date A covers ``[A - 1 day 00:00, A 00:00]`` inclusive, so a row belongs
@@ -110,7 +110,8 @@ def services_for_run_dates(taps: DataFrame, catalogue: DataFrame, first: dt.date
                           "fecha", "hora")
               .where((F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last)))
               .distinct())
-    return presence.enrich_services(tuples, catalogue, extra=["as_of"])
+    return presence.enrich_services(tuples, catalogue, extra=["as_of"],
+                                    catalogue_is_small=catalogue_is_small)
 
 
 def written_run_dates(spark: SparkSession, target: str) -> set[dt.date]:
@@ -144,8 +145,10 @@ def backfill_daily_services(spark: SparkSession, tables_dir: str, target: str,
             chunks[-1].append(d)
         else:
             chunks.append([d])
+    # The catalogue is the same for every job, so its size is checked once.
+    small = presence.is_small(catalogue) if chunks else None
     for chunk in chunks:
-        rows = services_for_run_dates(taps, catalogue, chunk[0], chunk[-1])
+        rows = services_for_run_dates(taps, catalogue, chunk[0], chunk[-1], small)
         # Rebalancing by run date groups each date's rows into few files, and
         # lets adaptive execution split a date that holds many rows.
         (rows.hint("rebalance", "as_of").write.mode("overwrite")

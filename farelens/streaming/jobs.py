@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.calendar import event_date, event_hour
 from ..functions.predicates import OPERATING_EVENTS, fare_validation, operating_event
-from ..operators.presence import enrich_services
+from ..operators.presence import enrich_services, is_small
 from ..schemas import EVENT_COLUMNS, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
 
 TS = "fechahoraevento"
@@ -107,9 +107,15 @@ def hourly_presence_to(stream: DataFrame, sink: str, checkpoint: str,
 def daily_services_to(stream: DataFrame, catalogue: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Append each new device-hour with its catalogue details (upper-cased code join)."""
+    """Append each new device-hour with its catalogue details (upper-cased code join).
+
+    The static catalogue's size is checked once, when the query starts.
+    """
+    small = is_small(catalogue)
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(enrich_services(new_in_batch(batch), catalogue), sink, batch_id)
+        write_batch(enrich_services(new_in_batch(batch), catalogue, catalogue_is_small=small),
+                    sink, batch_id)
 
     return _start(first_arrivals(presence_rows(stream), PRESENCE_KEYS), checkpoint, emit,
                   available_now, processing_time)
