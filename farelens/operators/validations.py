@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import event_date, event_hour, restrict_event_days, ts_literal
+from ..functions.calendar import (day_type, event_date, event_hour, restrict_event_days,
+                                  ts_literal)
 from ..functions.predicates import (VALIDATION, VALIDATION_PRODUCTS, day_window,
                                     fare_validation)
 from .dimensions import bounded_broadcast, null_safe_key
@@ -193,3 +194,20 @@ def weekly_trend(taps: DataFrame, first_monday: dt.date, end_monday: dt.date, **
                                             (F.col("validaciones") - F.col("anterior"))
                                             / F.col("anterior")).cast("double"))
             .select("idrutaestacion", "semana", "validaciones", "anterior", "variacion"))
+
+
+def hourly_profile(taps: DataFrame, first: dt.date, end: dt.date, **kw) -> DataFrame:
+    """Each route's share of its validations by hour of day, per day type, in ``[first, end)``.
+
+    ``participacion`` is the hour's validations over the route's validations
+    on that day type in the range. The share is a window sum over the hourly
+    totals, which hold at most 24 rows per route and day type.
+    """
+    hourly = (month_validations(taps, first, end, **kw)
+              .groupBy("idrutaestacion", day_type(event_date(TS)).alias("tipo_dia"),
+                       event_hour(TS).alias("hora"))
+              .agg(F.count(F.lit(1)).alias("validaciones")))
+    per_day_type = Window.partitionBy("idrutaestacion", "tipo_dia")
+    return hourly.withColumn("participacion", (F.col("validaciones")
+                                               / F.sum("validaciones").over(per_day_type))
+                             .cast("double"))

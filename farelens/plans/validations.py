@@ -76,6 +76,13 @@ def peak_hour_by_route(spark: SparkSession, tables_dir: str, as_of: dt.date = RE
     return val.peak_hour(tables.read_transactions(spark, tables_dir), first, end)
 
 
+def route_occupancy_profile(spark: SparkSession, tables_dir: str,
+                            as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Share of each route's validations by hour of day and day type in the previous month."""
+    first, end = _previous_month(as_of)
+    return val.hourly_profile(tables.read_transactions(spark, tables_dir), first, end)
+
+
 def top_routes_by_validations(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
                               n: int = 10) -> DataFrame:
     first, end = _previous_month(as_of)
@@ -169,6 +176,19 @@ SELECT idrutaestacion, hora, validaciones FROM (
   FROM h) WHERE rn = 1
 """
 
+ROUTE_OCCUPANCY_PROFILE_SQL = f"""
+WITH h AS (
+  SELECT idrutaestacion,
+         CASE WHEN dayofweek(fechahoraevento) BETWEEN 1 AND 5 THEN 'lun_vie'
+              WHEN dayofweek(fechahoraevento) = 6 THEN 'sab' ELSE 'dom' END AS tipo_dia,
+         CAST(hour(fechahoraevento) AS INTEGER) AS hora, count(*) AS validaciones
+  FROM c_transacciones WHERE {_MONTH_SQL} GROUP BY 1, 2, 3)
+SELECT idrutaestacion, tipo_dia, hora, validaciones,
+       CAST(validaciones AS DOUBLE)
+         / sum(validaciones) OVER (PARTITION BY idrutaestacion, tipo_dia) AS participacion
+FROM h
+"""
+
 TOP_ROUTES_BY_VALIDATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY validaciones DESC, idrutaestacion) AS INTEGER) AS puesto,
        idrutaestacion, validaciones

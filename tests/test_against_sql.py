@@ -53,6 +53,8 @@ CASES = {
     "hourly_validations_by_route": (validations.hourly_validations_by_route,
                                     validations.HOURLY_VALIDATIONS_BY_ROUTE_SQL),
     "peak_hour_by_route": (validations.peak_hour_by_route, validations.PEAK_HOUR_BY_ROUTE_SQL),
+    "route_occupancy_profile": (validations.route_occupancy_profile,
+                                validations.ROUTE_OCCUPANCY_PROFILE_SQL),
     "top_routes_by_validations": (validations.top_routes_by_validations,
                                   validations.TOP_ROUTES_BY_VALIDATIONS_SQL),
     "company_daily_validations": (validations.company_daily_validations,
