@@ -151,3 +151,21 @@ def test_scrub_utf8_matches_python(spark):
     df = spark.createDataFrame([(bytearray(s),) for s in samples], "b binary")
     out = [r.s for r in df.select(scrub_utf8(F.col("b").cast("string")).alias("s")).collect()]
     assert out == [s.decode("utf-8", errors="ignore") for s in samples]
+
+
+def test_wide_view_of_the_example(spark, example):
+    from farelens.operators.regularity_state import regularity_wide
+    long = regularity.route_regularity(spark, example, as_of=D(2024, 7, 3))
+    wide = {(r.ruta_hex, r.idrutaestacion): r for r in regularity_wide(long).collect()}
+    aa = wide[("00aa", "00aa")]
+    assert (aa.promedio_anual_lun_vie, aa.promedio_mensual_lun_vie, aa.promedio_semanal_lun_vie) \
+        == (1, 0, 1)
+    assert aa.promedio_anual_sab is None and aa.promedio_mensual_dom is None
+    assert (aa.fecha_calculo_anual, aa.fecha_calculo_mensual, aa.fecha_calculo_semanal) \
+        == (D(2024, 7, 3),) * 3
+    bb = wide[(None, "00bb")]
+    assert (bb.promedio_mensual_sab, bb.promedio_semanal_dom, bb.promedio_anual_lun_vie) \
+        == (1, 1, None)
+    assert bb.fecha_calculo_anual is None
+    # The NULL route matches the catalogue row without a code (company Beta).
+    assert wide[(None, None)].promedio_semanal_lun_vie == 0
