@@ -12,9 +12,13 @@ daily rows) and with its route's usual validations per device. Flags:
   device whose usual day has at least ``silent_min_validations``.
 * ``actividad_atipica``: rows more than ``z_limit`` standard deviations from
   the device's mean, given at least ``min_days`` days of history.
+* ``actividad_baja_en_ruta``: on some route, the device's validations that
+  day are below ``route_low_share`` of the route's median device-day on that
+  day type, where that median is at least ``route_min_median``.
 
 Features are aggregated per device-day, device baselines per device (bounded
-by the number of days), and joined back by device key.
+by the number of days), and joined back by device key. Route baselines hold
+one row per route and day type and are broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -24,9 +28,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import event_date
+from ..functions.calendar import day_type, event_date
 from ..functions.predicates import VALIDATION
 from ..schemas import UPLOAD_TIME
+from .dimensions import bounded_broadcast
 
 TS = "fechahoraevento"
 OPERATING_MARK = 8
@@ -44,9 +49,31 @@ def device_day_features(taps: DataFrame) -> DataFrame:
                  F.max("n").alias("max_mismo_instante")))
 
 
+def low_on_route(taps: DataFrame, low_share: float = 0.1,
+                 min_median: float = 20.0) -> DataFrame:
+    """(idsam, fecha) pairs with a route where the device validated far less than usual.
+
+    Usual is the route's median of device-day validations on that day type
+    (a mergeable quantile sketch per route and day type).
+    """
+    per_route = (taps.where(F.col("idsam").isNotNull() & F.col("idrutaestacion").isNotNull())
+                 .groupBy("idsam", event_date(TS).alias("fecha"), "idrutaestacion")
+                 .agg(F.count(F.when(F.col("tipoevento") == VALIDATION, 1)).alias("v"))
+                 .withColumn("tipo_dia", day_type("fecha")))
+    medians = bounded_broadcast(
+        per_route.groupBy("idrutaestacion", "tipo_dia")
+        .agg(F.expr("percentile_approx(v, 0.5)").alias("mediana_ruta")))
+    return (per_route.join(medians, ["idrutaestacion", "tipo_dia"])
+            .where((F.col("mediana_ruta") >= min_median)
+                   & (F.col("v") < F.lit(low_share) * F.col("mediana_ruta")))
+            .select("idsam", "fecha").distinct()
+            .withColumn("baja_en_ruta", F.lit(True)))
+
+
 def flag_device_days(taps: DataFrame, min_valid: dt.date = dt.date(2020, 1, 1),
                      z_limit: float = 3.0, min_days: int = 7, stuck_min_rows: int = 10,
-                     silent_min_validations: float = 5.0) -> DataFrame:
+                     silent_min_validations: float = 5.0, route_low_share: float = 0.1,
+                     route_min_median: float = 20.0) -> DataFrame:
     """Device-days with at least one flag, with their features, z-score and reasons."""
     days = device_day_features(taps.where(F.col("idsam").isNotNull()))
     baseline = (days.groupBy("idsam")
@@ -54,7 +81,9 @@ def flag_device_days(taps: DataFrame, min_valid: dt.date = dt.date(2020, 1, 1),
                      F.stddev_samp("filas").alias("desvio_filas"),
                      F.expr("percentile_approx(validaciones, 0.5)").alias("mediana_validaciones"),
                      F.count(F.lit(1)).alias("dias_historia")))
-    joined = days.join(baseline, "idsam")
+    joined = (days.join(baseline, "idsam")
+              .join(low_on_route(taps, route_low_share, route_min_median),
+                    ["idsam", "fecha"], "left"))
     z = F.when(F.col("desvio_filas") > 0,
                (F.col("filas") - F.col("media_filas")) / F.col("desvio_filas"))
     reasons = F.array(
@@ -66,7 +95,8 @@ def flag_device_days(taps: DataFrame, min_valid: dt.date = dt.date(2020, 1, 1),
                & (F.col("mediana_validaciones") >= silent_min_validations),
                F.lit("validador_mudo")),
         F.when((F.col("dias_historia") >= min_days) & (F.abs(z) > z_limit),
-               F.lit("actividad_atipica")))
+               F.lit("actividad_atipica")),
+        F.when(F.col("baja_en_ruta"), F.lit("actividad_baja_en_ruta")))
     return (joined.select("idsam", "fecha", "filas", "validaciones", "marcas",
                           z.cast("double").alias("z_filas"),
                           F.filter(reasons, lambda r: r.isNotNull()).alias("motivos"))

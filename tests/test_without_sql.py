@@ -215,6 +215,16 @@ def test_anomaly_flags_match_brute_force(spark, sf_dir):
     base = per_day.groupby("idsam").agg(media=("filas", "mean"), desvio=("filas", "std"),
                                         mediana=("validaciones", lower_median),
                                         dias=("filas", "size"))
+    routed = df[df["idrutaestacion"].notna()].copy()
+    routed["v"] = (routed["tipoevento"] == 4).astype(int)
+    per_route = routed.groupby(["idsam", "fecha", "idrutaestacion"])["v"].sum().reset_index()
+    per_route["tipo_dia"] = [("sab" if d.weekday() == 5 else "dom" if d.weekday() == 6
+                              else "lun_vie") for d in per_route["fecha"]]
+    medians = per_route.groupby(["idrutaestacion", "tipo_dia"])["v"].agg(lower_median)
+    per_route = per_route.merge(medians.rename("mediana").reset_index(),
+                                on=["idrutaestacion", "tipo_dia"])
+    low = per_route[(per_route["mediana"] >= 20) & (per_route["v"] < 0.1 * per_route["mediana"])]
+    low_days = set(zip(low["idsam"], low["fecha"]))
     expected = {}
     for row in per_day.merge(base, left_on="idsam", right_index=True).itertuples():
         z = (row.filas - row.media) / row.desvio if row.desvio and row.desvio > 0 else None
@@ -229,8 +239,24 @@ def test_anomaly_flags_match_brute_force(spark, sf_dir):
             reasons.append("validador_mudo")
         if row.dias >= 7 and z is not None and abs(z) > 3:
             reasons.append("actividad_atipica")
+        if (row.idsam, row.fecha) in low_days:
+            reasons.append("actividad_baja_en_ruta")
         if reasons:
             expected[(row.idsam, row.fecha)] = reasons
     got = {(r.idsam, r.fecha): list(r.motivos)
            for r in analytics.device_anomaly_detection(spark, sf_dir).collect()}
     assert got == expected
+
+
+def test_low_activity_on_route_is_flagged(spark, tmp_path):
+    """Three made-up buses on one route; one validates far less than its peers that day."""
+    from .builders import tap, write_tables
+    day = dt.datetime(2024, 6, 24, 6, 0)
+    rows = []
+    for device, n in (("A", 30), ("B", 30), ("C", 1)):
+        for i in range(n):
+            rows.append(tap(device, day + dt.timedelta(minutes=7 * i), consecutivo=i, serial=str(i)))
+    folder = write_tables(spark, str(tmp_path / "ruta"), rows)
+    got = {(r.idsam, r.fecha): list(r.motivos)
+           for r in analytics.device_anomaly_detection(spark, folder).collect()}
+    assert got == {("C", dt.date(2024, 6, 24)): ["actividad_baja_en_ruta"]}
