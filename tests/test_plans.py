@@ -60,3 +60,26 @@ def test_company_attribution_broadcasts_the_hierarchy(spark, sf_dir):
     plan = _plan(regularity.regularity_by_company(spark, sf_dir))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 1
+
+
+def _below_first_exchange(plan: str, needle: str) -> bool:
+    """True when ``needle`` appears below (as a child of) the plan's first hash exchange.
+
+    Plans print parents first, so a child sits on a later line than its parent.
+    """
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    hits = [i for i, line in enumerate(lines) if needle in line]
+    return bool(exchanges) and any(i > exchanges[0] for i in hits)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf_dir):
+    """Copies of one event, device or device-hour are merged map-side before shuffling."""
+    from farelens.plans import feed
+    assert _below_first_exchange(_plan(feed.dedup_transactions(spark, sf_dir)),
+                                 "partial_min(fechahoracarga")
+    assert _below_first_exchange(_plan(feed.device_lifecycle(spark, sf_dir)), "partial_count")
+    services_plan = _plan(services.daily_services(spark, sf_dir))
+    aggregates = [line for line in services_plan.splitlines() if "HashAggregate(keys=[" in line]
+    assert len(aggregates) >= 2
+    assert _below_first_exchange(services_plan, "HashAggregate(keys=[")
