@@ -26,3 +26,19 @@ def test_validation_report_from_the_command_line(data_root, tmp_path):
         header = next(csv.reader(f))
     assert header == ["gre_nombre", "eot", "ruta_hex", "idrutaestacion",
                       "validaciones_20240624", "validaciones_20240629"]
+
+
+def test_daily_services_from_the_command_line(data_root, tmp_path):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo,
+           "PYSPARK_SUBMIT_ARGS": (f"--master local[2] --conf spark.ui.enabled=false "
+                                   f"--conf spark.sql.warehouse.dir={tmp_path / 'warehouse'} "
+                                   "pyspark-shell")}
+    result = subprocess.run(
+        [sys.executable, "-m", "farelens", "daily-services",
+         "--tables", os.path.join(data_root, "sf0.001"), "--as-of", "2024-07-03",
+         "--target", "servicios_diarios"],
+        cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=600)
+    assert result.returncode == 0, result.stderr[-2000:]
+    published = glob.glob(str(tmp_path / "warehouse" / "servicios_diarios" / "*.parquet"))
+    assert published
