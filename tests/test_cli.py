@@ -42,3 +42,19 @@ def test_daily_services_from_the_command_line(data_root, tmp_path):
     assert result.returncode == 0, result.stderr[-2000:]
     published = glob.glob(str(tmp_path / "warehouse" / "servicios_diarios" / "*.parquet"))
     assert published
+
+
+def test_refresh_regularity_from_the_command_line(data_root, tmp_path):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo,
+           "PYSPARK_SUBMIT_ARGS": (f"--master local[2] --conf spark.ui.enabled=false "
+                                   f"--conf spark.sql.warehouse.dir={tmp_path / 'warehouse'} "
+                                   "pyspark-shell")}
+    command = [sys.executable, "-m", "farelens", "refresh-regularity",
+               "--tables", os.path.join(data_root, "sf0.001"), "--as-of", "2024-07-03",
+               "--target", "promedio_diario_operacion"]
+    result = subprocess.run(command, cwd=str(tmp_path), env=env, capture_output=True,
+                            text=True, timeout=600)
+    assert result.returncode == 0, result.stderr[-2000:]
+    assert "recomputed: anual, mensual, semanal" in result.stdout
+    assert glob.glob(str(tmp_path / "warehouse" / "promedio_diario_operacion" / "*.parquet"))
