@@ -1,18 +1,11 @@
-"""Connected components of routes linked through shared devices.
+"""Connected components, and groups of routes linked through shared devices.
 
-Used to find groups of routes that share buses: a device that served several
-routes links them. The work is split in two:
-
-1. One pass over the (device, route) edges links every route of a device to
-   that device's smallest route. This is a star per device (one link per
-   route, never all pairs), and it is the only step whose size grows with the
-   number of devices.
-2. Minimum-label propagation over those route-to-route links, with pointer
-   jumping (a route adopts the label of its label), so the number of rounds
-   grows with the logarithm of the component diameter. Each round works on
-   route-sized tables; route labels are broadcast after a size check, and the
-   labels are ``checkpoint()``-ed to the shared checkpoint folder every round,
-   which keeps plans short and survives the loss of an executor.
+Components are found by alternating two steps on the links. The large star points every
+larger neighbour of a node at the smallest node around it; the small star does the same for
+the node and its smaller neighbours. Both keep what is connected, and the links shrink to one
+star per component in a few rounds, chains included. Minimums are taken before joining, so no
+node's neighbours are ever gathered in one place, and every round is ``checkpoint()``-ed to
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,55 +14,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .dimensions import MAX_BROADCAST_ROWS
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component): the smallest node of the component, for every node with a link to another.
+
+    Links may repeat and point either way; links with a NULL end or to the node itself are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+
+    def smaller_first(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("u") != F.col("v")).select(
+            F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+    edges = smaller_first(links.select(F.col(a).alias("u"), F.col(b).alias("v"))).checkpoint()
+    seen = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct()
+        seen = state
+        around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = smaller_first(around.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")))
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            lowest.select("u", F.col("m").alias("v")))
+        edges = smaller_first(small).checkpoint()
 
 
 def route_links(edges: DataFrame, node: str, via: str) -> DataFrame:
-    """Undirected links (a, b) between nodes sharing a ``via``, as stars around the smallest node."""
+    """Links (a, b) between nodes sharing a ``via``, as stars around the smallest node."""
     anchors = edges.groupBy(via).agg(F.min(node).alias("ancla"))
-    star = (edges.join(anchors, via)
+    return (edges.join(anchors, via)
             .where(F.col(node) != F.col("ancla"))
-            .select(F.col(node).alias("a"), F.col("ancla").alias("b")))
-    return star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+            .select(F.col(node).alias("a"), F.col("ancla").alias("b")).distinct())
 
 
-def route_components(edges: DataFrame, node: str = "idrutaestacion", via: str = "idsam",
-                     max_rounds: int = 100, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def route_components(edges: DataFrame, node: str = "idrutaestacion", via: str = "idsam") -> DataFrame:
     """(node, componente, rutas): smallest node of each node's component and the component size.
 
     ``edges`` holds (via, node) pairs with non-NULL values. A node sharing no
     ``via`` with another is its own component of size 1.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(via, node).distinct()
-    links = route_links(edges, node, via).checkpoint()
-    labels = (edges.select(node).distinct()
-              .select(F.col(node), F.col(node).alias("componente")).checkpoint())
-    # The label table keeps one row per node in every round, so one size check
-    # decides for all rounds whether labels are broadcast.
-    small = labels.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-
-    def shared(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        neighbour_min = (links.join(shared(labels.select(F.col(node).alias("b"), "componente")), "b")
-                         .groupBy("a").agg(F.min("componente").alias("vecino")))
-        step = (labels.join(neighbour_min, labels[node] == neighbour_min["a"], "left")
-                .select(node, F.least("componente", "vecino").alias("componente"),
-                        F.col("componente").alias("anterior")))
-        # Pointer jumping: take the label of the node named by the label.
-        hop = shared(step.select(F.col(node).alias("destino"), F.col("componente").alias("salto")))
-        labels = (step.join(hop, step["componente"] == hop["destino"], "left")
-                  .select(node, F.least("componente", "salto").alias("componente"),
-                          (F.least("componente", "salto") != F.col("anterior")).alias("cambio"))
-                  .checkpoint())
-        changed = labels.where("cambio").limit(1).count()
-        labels = labels.select(node, "componente")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    found = connected_components(route_links(edges, node, via)).withColumnRenamed("node", node)
+    labels = (edges.select(node).distinct().join(found, node, "left")
+              .select(node, F.coalesce("component", node).alias("componente")))
     sizes = labels.groupBy("componente").agg(F.count(F.lit(1)).alias("rutas"))
     return labels.join(sizes, "componente").select(node, "componente", "rutas")
