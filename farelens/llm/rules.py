@@ -115,8 +115,10 @@ def _gain(bad: int, good: int, all_bad: int, all_good: int) -> float:
 
 def _best_condition(rows: DataFrame, edges: dict[str, list[float]]) -> Condition | None:
     """The threshold with the largest gain over the rows a rule covers, from one histogram."""
-    bins = F.explode(F.array(*[F.struct(F.lit(name).alias("ratio"), F.size(F.filter(
-        F.lit(ends), lambda end, name=name: end < F.col(name))).alias("bin")) for name, ends in edges.items()]))
+    def passed(name: str) -> Column:
+        return F.size(F.filter(F.lit(edges[name]), lambda end: end < F.col(name)))
+
+    bins = F.explode(F.array(*[F.struct(F.lit(name).alias("ratio"), passed(name).alias("bin")) for name in edges]))
     table = rows.select("_label", bins.alias("b")).groupBy("b.ratio", "b.bin", "_label").count().collect()
     totals = {label: sum(r["count"] for r in table if r["_label"] == label) // len(edges) for label in (0, 1)}
     best, choice = 0.0, None
