@@ -19,14 +19,14 @@ def clean_text(text: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(text)), F.lit(""))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most ``CHUNK_BYTES`` of ``column``, or one row where that is longer."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``limit`` bytes of ``column``, or one row where that is longer."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         ends, begin = np.cumsum(sizes), 0
         while begin < batch.num_rows:
             done = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, side="right")))
+            end = max(begin + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
 

@@ -31,6 +31,8 @@ COUNTER_BITS, SEGMENT_BITS = 21, 15
 COMMON_SHARE = 0.001
 LEAST_WEIGHT = 0.5
 FAN_IN = 64
+# Hashing needs some dozens of bytes of memory for every byte of text.
+CHUNK_BYTES = 1_000_000
 
 _random = np.random.Generator(np.random.PCG64(20))
 _BYTES = _random.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,7 +99,7 @@ def _document_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             _, hashes, _ = shingles(batch.column(0).cast(pa.binary()).to_pylist())
             totals += np.bincount((hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(totals))
         part = TaskContext.get().partitionId()
@@ -174,7 +176,7 @@ def _signatures(texts: DataFrame, frequent) -> DataFrame:
     """``doc_id, copy, bands``: a digest of the whole text and the hashed bands (null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", CHUNK_BYTES):
             doc, hashes, counts = shingles(batch.column("text").cast(pa.binary()).to_pylist())
             found, drawn = samples(doc, hashes, weights(hashes, counts, frequent.value))
             bands = _mixed((drawn.reshape(-1, BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=2, dtype=np.uint64)).astype(np.int64)
@@ -206,8 +208,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     left, right = (held.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text_a"):
-            for part in chunks(iter([batch]), "text_b"):
+        for batch in chunks(batches, "text_a", CHUNK_BYTES):
+            for part in chunks(iter([batch]), "text_b", CHUNK_BYTES):
                 found = similarities(*(part.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")), frequent.value)
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(found)], names=["a", "b", "similarity"])
 
