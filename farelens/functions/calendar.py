@@ -51,7 +51,8 @@ def ts_literal(value: dt.date | dt.datetime) -> Column:
     """A zone-less timestamp literal, so no result depends on the session time zone."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    # From text: a Python datetime would first be read in the process's own time zone.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)

@@ -40,8 +40,9 @@ _WELL_FORMED_UTF8_HEX = "|".join([
     f"F48[0-9A-F]{_CONT}{_CONT}",
 ])
 # Keep a well-formed sequence, drop any other single byte. Every alternative
-# consumes whole bytes, so matching stays aligned on byte boundaries.
-_SCRUB_PATTERN = f"((?:{_WELL_FORMED_UTF8_HEX})+)|[0-9A-F]{{2}}"
+# consumes whole bytes, so matching stays aligned on byte boundaries. A match is one
+# character, never a run of them: a repeated group overflows the stack on long cells.
+_SCRUB_PATTERN = f"({_WELL_FORMED_UTF8_HEX})|[0-9A-F]{{2}}"
 
 
 def scrub_utf8(c: Column | str) -> Column:

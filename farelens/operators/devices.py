@@ -39,21 +39,23 @@ def device_lifecycle(taps: DataFrame) -> DataFrame:
 
 def inactive_devices(taps: DataFrame, month_start: dt.date, month_end: dt.date,
                      week_start: dt.date, codes=OPERATING_EVENTS) -> DataFrame:
-    """Devices operating in ``[month_start, month_end)`` but not from ``week_start`` on.
+    """Devices operating in ``[month_start, month_end)`` but not in the week from ``week_start``.
 
     ``ultima`` is the device's latest operating event in the month and
-    ``rutas`` its distinct non-NULL route codes there.
+    ``rutas`` its distinct non-NULL route codes there. The week may reach past the month.
     """
     ts = F.col(TS)
-    rows = restrict_event_days(taps, month_start, month_end - dt.timedelta(days=1)).where(
-        operating_event("tipoevento", codes)
-                      & (ts >= ts_literal(month_start)) & (ts < ts_literal(month_end)))
-    in_week = ts >= ts_literal(week_start)
+    week_end = week_start + dt.timedelta(days=7)
+    first, end = min(month_start, week_start), max(month_end, week_end)
+    rows = restrict_event_days(taps, first, end - dt.timedelta(days=1)).where(
+        operating_event("tipoevento", codes) & (ts >= ts_literal(first)) & (ts < ts_literal(end)))
+    in_month = (ts >= ts_literal(month_start)) & (ts < ts_literal(month_end))
+    in_week = (ts >= ts_literal(week_start)) & (ts < ts_literal(week_end))
     return (rows.groupBy("idsam")
             .agg(F.max(in_week.cast("int")).alias("en_semana"),
-                 F.max(TS).alias("ultima"),
-                 F.count_distinct("idrutaestacion").alias("rutas"))
-            .where((F.col("en_semana") == 0) & F.col("idsam").isNotNull())
+                 F.max(F.when(in_month, F.col(TS))).alias("ultima"),
+                 F.count_distinct(F.when(in_month, F.col("idrutaestacion"))).alias("rutas"))
+            .where((F.col("en_semana") == 0) & F.col("ultima").isNotNull() & F.col("idsam").isNotNull())
             .select("idsam", "ultima", "rutas"))
 
 
