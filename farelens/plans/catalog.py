@@ -11,7 +11,6 @@ from ..schemas import CATALOGUE_COLUMNS
 from ..sources import tables
 from ..sources.catalog_tables import replace_table
 from . import inputs
-from .services import HIERARCHY_SQL
 
 
 def clean_catalogue_sheet(sheet: DataFrame) -> DataFrame:
@@ -77,7 +76,6 @@ def catalog_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # SQL statements of the same results, for DuckDB over the tables.
 # --------------------------------------------------------------------------
 
-ROUTE_HIERARCHY_SQL = HIERARCHY_SQL
 
 CATALOG_DUPLICATE_KEYS_SQL = """
 SELECT upper(ruta_hex) AS clave, count(*) AS filas, COUNT(DISTINCT ruta_hex) AS variantes,
@@ -105,7 +103,7 @@ FROM u GROUP BY 1 HAVING COUNT(DISTINCT codigo_original) >= 2
 """
 
 CATALOG_RECONCILIATION_SQL = f"""
-WITH h AS ({HIERARCHY_SQL}),
+WITH h AS (SELECT * FROM jerarquia_rutas),
 t AS (SELECT idrutaestacion, count(*) AS filas FROM c_transacciones GROUP BY 1)
 SELECT h.gre_nombre, h.eot, h.ruta_hex, t.idrutaestacion, t.filas,
        CASE WHEN h.eot IS NOT NULL AND t.filas IS NOT NULL THEN 'ok'

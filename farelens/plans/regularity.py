@@ -21,7 +21,6 @@ from ..operators import regularity_state as state
 from ..sources import catalog_tables, tables
 from .defaults import HISTORY_START, REPORT_DATE
 from .inputs import route_hierarchy
-from .services import HIERARCHY_SQL
 
 
 def route_regularity(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -210,7 +209,7 @@ dev AS (SELECT p.periodo, t.tipo_dia, {group_expr} AS {group_name},
 
 def route_regularity_sql(as_of: dt.date) -> str:
     return f"""
-WITH h AS ({HIERARCHY_SQL}), {_measure_sql(as_of, "t.idrutaestacion", "idrutaestacion")}
+WITH h AS (SELECT * FROM jerarquia_rutas), {_measure_sql(as_of, "t.idrutaestacion", "idrutaestacion")}
 SELECT h.gre_nombre, h.eot, h.troncal, h.ruta_hex, d.idrutaestacion, d.periodo, d.tipo_dia,
        d.dispositivos, x.dias, d.dispositivos // x.dias AS promedio,
        DATE '{as_of}' AS fecha_calculo
@@ -223,7 +222,7 @@ def grouped_regularity_sql(as_of: dt.date, group_col: str) -> str:
     join = (f"LEFT JOIN (SELECT DISTINCT ruta_hex, {group_col} FROM h) hg "
             "ON hg.ruta_hex IS NOT DISTINCT FROM t.idrutaestacion")
     return f"""
-WITH h AS ({HIERARCHY_SQL}), {_measure_sql(as_of, f"hg.{group_col}", group_col, join)}
+WITH h AS (SELECT * FROM jerarquia_rutas), {_measure_sql(as_of, f"hg.{group_col}", group_col, join)}
 SELECT d.{group_col}, d.periodo, d.tipo_dia, d.dispositivos, x.dias,
        d.dispositivos // x.dias AS promedio
 FROM dev d JOIN dias x ON d.periodo = x.periodo AND d.tipo_dia = x.tipo_dia

@@ -11,7 +11,6 @@ from ..operators import validations as val
 from ..sources import tables
 from .defaults import REPORT_DATE, REPORT_DAYS
 from .inputs import route_hierarchy
-from .services import HIERARCHY_SQL
 
 JUNE_2024 = tuple(dt.date(2024, 6, d) for d in range(1, 31))
 
@@ -139,7 +138,7 @@ def validation_report_sql(days, bounds: str = "closed") -> str:
     any_day = " OR ".join(f"({_day_sql(d, bounds)})" for d in days)
     cols = ", ".join(f"v.{val.day_column(d)}" for d in days)
     return f"""
-WITH h AS ({HIERARCHY_SQL}),
+WITH h AS (SELECT * FROM jerarquia_rutas),
 v AS (SELECT idrutaestacion,
        {sums}
       FROM c_transacciones WHERE {_VALIDATION_SQL} AND ({any_day}) GROUP BY idrutaestacion)
@@ -215,7 +214,7 @@ FROM a
 """
 
 COMPANY_DAILY_VALIDATIONS_SQL = f"""
-WITH h AS ({HIERARCHY_SQL})
+WITH h AS (SELECT * FROM jerarquia_rutas)
 SELECT h.eot, CAST(t.fechahoraevento AS DATE) AS fecha, count(*) AS validaciones
 FROM c_transacciones t LEFT JOIN h ON h.ruta_hex IS NOT DISTINCT FROM t.idrutaestacion
 WHERE t.tipoevento = 4 AND t.idproducto IN ('4d4f', '4553') GROUP BY 1, 2

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 
 TABLES = ["c_transacciones", "catalogo_rutas", "eots", "gremios", "hoja_catalogo",
           "promedio_diario_operacion"]
@@ -22,9 +23,25 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
         elif not os.path.exists(path):
             continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.register("jerarquia_rutas", hierarchy_by_lookup(con))
     return con
 
 
+def hierarchy_by_lookup(con) -> pa.Table:
+    """The route hierarchy worked out row by row, for statements that build on it."""
+    companies, associations = {}, {}
+    for code, name, association in con.execute("SELECT cod_catalogo, eot_nombre, gre_id FROM eots").fetchall():
+        companies.setdefault(code, []).append((name, association))
+    for code, name in con.execute("SELECT gre_id, gre_nombre FROM gremios").fetchall():
+        associations.setdefault(code, []).append(name)
+    routes = con.execute("SELECT id_eot_catalogo, identificador_troncal, ruta_hex FROM catalogo_rutas").fetchall()
+    rows = [(group, company, trunk, code) for owner, trunk, code in routes if owner is not None
+            for company, association in companies.get(owner, []) if association is not None
+            for group in associations.get(association, [])]
+    return pa.table({name: pa.array([row[i] for row in rows], pa.string())
+                     for i, name in enumerate(("gre_nombre", "eot", "troncal", "ruta_hex"))})
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)

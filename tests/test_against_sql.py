@@ -62,7 +62,6 @@ CASES = {
     "product_validation_mix": (validations.product_validation_mix,
                                validations.PRODUCT_VALIDATION_MIX_SQL),
     "riders_by_route_day": (validations.riders_by_route_day, validations.RIDERS_BY_ROUTE_DAY_SQL),
-    "route_hierarchy": (catalog.route_hierarchy, catalog.ROUTE_HIERARCHY_SQL),
     "catalog_duplicate_keys": (catalog.catalog_duplicate_keys, catalog.CATALOG_DUPLICATE_KEYS_SQL),
     "catalog_orphan_routes": (catalog.catalog_orphan_routes, catalog.CATALOG_ORPHAN_ROUTES_SQL),
     "route_code_case_conflicts": (catalog.route_code_case_conflicts,
@@ -128,3 +127,7 @@ def test_validation_report_order(spark, sf_dir):
     present = [k for k in keys if k is not None]
     assert present == sorted(present)
     assert all(k is None for k in keys[len(present):])
+
+
+def test_route_hierarchy_matches_lookups(spark, odd_dir, odd_con):
+    assert_same_rows(catalog.route_hierarchy(spark, odd_dir), odd_con, "SELECT * FROM jerarquia_rutas")
