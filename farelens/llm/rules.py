@@ -21,15 +21,16 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 WINDOW = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Ratios the rules may test, from the counts below.
+# Ratios the rules may test, from the counts below. Of equally good thresholds the first wins:
+# shares that clean text hardly has come before those in which all texts differ.
 RATIOS = {
-    "chars_per_word": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "marks_per_word": ("n_marks", "n_words"),
     "capitals_per_word": ("n_capitals", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct", "n_words"),
     "repeated_line_share": ("n_dup_lines", "n_lines"),
+    "distinct_word_share": ("n_distinct", "n_words"),
+    "chars_per_word": ("word_chars", "n_words"),
 }
 QUANTILES = 40
 MAX_RULES = 8
