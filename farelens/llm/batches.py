@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4_000_000
-MAX_CACHED_UNITS = 400_000
+CHUNK_BYTES = 1_500_000
+MAX_CACHED_UNITS = 150_000
 
 
 def clean_text(text: str = "text") -> Column:
@@ -46,14 +46,15 @@ class UnitEncoder:
     Byte-level tokenizers split texts by a pattern whose matches never reach across a single
     space between two other characters, so such spaces cut a text into independent units.
     Texts with other runs of white space around spaces are encoded whole. ``encode`` maps
-    texts to their ids. The cache is emptied when it is full.
+    texts to their ids. The cache is emptied when it is full, and by
+    ``clear`` at the end of a task, since worker processes live on.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
         self.encode = encode
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.codes: dict = {}
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
@@ -69,7 +70,7 @@ class UnitEncoder:
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
         if max(len(self.codes), len(self.ids) // 8) > MAX_CACHED_UNITS:
-            self._clear()
+            self.clear()
         split, whole = [], []
         for text in texts:
             units: list = text.split(" ")

@@ -26,7 +26,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
-MATRIX_CELLS = 1 << 20
+MATRIX_CELLS = 1 << 18
 LONGEST_ROW = 256
 
 
@@ -205,6 +205,7 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
                 names=[*batch.schema.names[:-1], "ids"])
+        codec.units.clear()
 
     schema = rows.drop("_clean").withColumn("ids", F.lit(None).cast("array<int>")).schema
     return rows.mapInArrow(run, schema)

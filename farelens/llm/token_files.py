@@ -31,7 +31,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 MAGIC = b"DACIDS1\n"
 BLOCK = 512
-IDS_PER_FILE = 4_000_000
+IDS_PER_FILE = 2_000_000
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
 
@@ -154,6 +154,7 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> D
             if sum(len(h[0]) for h in held) >= IDS_PER_FILE:
                 yield flush()
                 number += 1
+        encoder.clear()
         if held:
             yield flush()
 

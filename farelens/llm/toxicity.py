@@ -26,7 +26,7 @@ MIN_RATIO = 0.7
 STEPS = 80
 PENALTY = 1e-4
 TOXIC_AT = 0.7
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 150_000
 
 
 def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
