@@ -13,7 +13,7 @@ from farelens import session
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 HASH_BITS = 31
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
