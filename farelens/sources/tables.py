@@ -19,6 +19,10 @@ CATALOGUE_SHEET_TABLE = "hoja_catalogo"
 REGULARITY_TABLE = "promedio_diario_operacion"
 REGULARITY_BACKUP_TABLE = "promedio_diario_operacion_backup"
 SERVICES_TABLE = "servicios_diarios"
+STOPS_TABLE = "paradas"
+ROUTE_STOPS_TABLE = "paradas_ruta"
+ARRIVALS_TABLE = "llegadas_paradas"
+HOLIDAYS_TABLE = "feriados"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 
 TABLES = ["c_transacciones", "catalogo_rutas", "eots", "gremios", "hoja_catalogo",
-          "promedio_diario_operacion"]
+          "promedio_diario_operacion", "paradas", "paradas_ruta", "llegadas_paradas", "feriados"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

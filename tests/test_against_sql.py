@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import analytics, catalog, feed, regularity, services, validations
+from farelens.plans import analytics, catalog, feed, movement, regularity, services, validations
 
 from .oracle import assert_same_rows, duck
 
@@ -86,6 +86,13 @@ CASES = {
     "route_fleet_components": (analytics.route_fleet_components,
                                analytics.ROUTE_FLEET_COMPONENTS_SQL),
     "route_demand_forecast": (analytics.route_demand_forecast, analytics.ROUTE_DEMAND_FORECAST_SQL),
+    "bus_runs": (movement.bus_runs, movement.BUS_RUNS_SQL),
+    "route_headways": (movement.route_headways, movement.ROUTE_HEADWAYS_SQL),
+    "card_transfers": (movement.card_transfers, movement.CARD_TRANSFERS_SQL),
+    "stop_boardings": (movement.stop_boardings, movement.STOP_BOARDINGS_SQL),
+    "stop_od_matrix": (movement.stop_od_matrix, movement.STOP_OD_MATRIX_SQL),
+    "holiday_service_levels": (movement.holiday_service_levels, movement.HOLIDAY_SERVICE_LEVELS_SQL),
+    "company_fare_settlement": (movement.company_fare_settlement, movement.COMPANY_FARE_SETTLEMENT_SQL),
 }
 
 ORDERED = {"daily_services", "daily_services_half_open"}
