@@ -32,6 +32,7 @@ END_ID = 2
 MAGIC = b"DACIDS1\n"
 BLOCK = 512
 IDS_PER_FILE = 2_000_000
+CACHED_UNITS = 400_000
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
 
@@ -109,8 +110,11 @@ def _encoder(definition: str) -> UnitEncoder:
 
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
+        space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        opens = np.zeros(tokenizer.get_vocab_size(), bool)
+        opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(space)]] = True
         _encoders[definition] = UnitEncoder(
-            lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], opens, CACHED_UNITS)
     return _encoders[definition]
 
 
