@@ -18,7 +18,7 @@ daily rows) and with its route's usual validations per device. Flags:
 
 Features are aggregated per device-day, device baselines per device (bounded
 by the number of days), and joined back by device key. Route baselines hold
-one row per route and day type and are broadcast after a size check.
+one row per route and day type; adaptive execution broadcasts them when small.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from ..functions.calendar import day_type, event_date
 from ..functions.predicates import VALIDATION
 from ..schemas import UPLOAD_TIME
-from .dimensions import bounded_broadcast
 
 TS = "fechahoraevento"
 OPERATING_MARK = 8
@@ -60,9 +59,8 @@ def low_on_route(taps: DataFrame, low_share: float = 0.1,
                  .groupBy("idsam", event_date(TS).alias("fecha"), "idrutaestacion")
                  .agg(F.count(F.when(F.col("tipoevento") == VALIDATION, 1)).alias("v"))
                  .withColumn("tipo_dia", day_type("fecha")))
-    medians = bounded_broadcast(
-        per_route.groupBy("idrutaestacion", "tipo_dia")
-        .agg(F.expr("percentile_approx(v, 0.5)").alias("mediana_ruta")))
+    medians = (per_route.groupBy("idrutaestacion", "tipo_dia")
+               .agg(F.expr("percentile_approx(v, 0.5)").alias("mediana_ruta")))
     return (per_route.join(medians, ["idrutaestacion", "tipo_dia"])
             .where((F.col("mediana_ruta") >= min_median)
                    & (F.col("v") < F.lit(low_share) * F.col("mediana_ruta")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import day_of_week, event_date, event_hour, restrict_event_days
@@ -112,16 +112,21 @@ def route_hourly_devices(taps: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
             .agg(F.count_distinct("idsam").alias("dispositivos")))
 
 
+def _hour_bit(hour: Column) -> Column:
+    """A number with one bit set for the hour, so that OR collects hours; NULL sets none."""
+    return F.coalesce(F.call_function("shiftleft", F.lit(1), hour), F.lit(0))
+
+
 def route_service_span(taps: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
     """Per route and date: first and last operating event, hours with service, devices.
 
-    Distinct hours come from a set of at most 24 values per group, which keeps
-    the plan to a single distinct aggregation (devices).
+    Distinct hours are counted as the bits of one number, which keeps the plan
+    to a single distinct aggregation (devices).
     """
     return (operating_rows(taps, codes)
             .groupBy("idrutaestacion", event_date(TS).alias("fecha"))
             .agg(F.min(TS).alias("primera"), F.max(TS).alias("ultima"),
-                 F.size(F.collect_set(event_hour(TS))).cast("long").alias("horas"),
+                 F.bit_count(F.bit_or(_hour_bit(event_hour(TS)))).cast("long").alias("horas"),
                  F.count_distinct("idsam").alias("dispositivos")))
 
 
@@ -145,7 +150,7 @@ def company_service_hours(taps: DataFrame, hierarchy: DataFrame,
 
     Each operating row is attributed map-side (broadcast join) to every company
     listing its code, NULL when none. The hours of each (company, date, device)
-    are collected as a set of at most 24 values, then summed per company and
+    are the bits of one number, whose counts are then summed per company and
     date: two shuffles, none keyed by the company alone before partial
     aggregation.
     """
@@ -154,9 +159,9 @@ def company_service_hours(taps: DataFrame, hierarchy: DataFrame,
     attributed = attribute_routes(rows, hierarchy, "eot")
     per_device = (attributed.where(F.col("idsam").isNotNull())
                   .groupBy("eot", "fecha", "idsam")
-                  .agg(F.collect_set("hora").alias("horas")))
+                  .agg(F.bit_or(_hour_bit(F.col("hora"))).alias("horas")))
     return (per_device.groupBy("eot", "fecha")
-            .agg(F.sum(F.size("horas")).cast("long").alias("horas_servicio"),
+            .agg(F.sum(F.bit_count("horas")).cast("long").alias("horas_servicio"),
                  F.count(F.lit(1)).alias("dispositivos")))
 
 

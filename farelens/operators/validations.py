@@ -143,11 +143,15 @@ def product_mix(taps: DataFrame, event_type: int = VALIDATION) -> DataFrame:
 
 
 def riders(taps: DataFrame, event_type: int = VALIDATION,
-           approx_rsd: float | None = None) -> DataFrame:
-    """Distinct cards per (route, date) among events of ``event_type`` with a card."""
+           sketch_bits: int | None = None) -> DataFrame:
+    """Distinct cards per (route, date) among events of ``event_type`` with a card.
+
+    With ``sketch_bits`` b the count comes from a sketch of up to 2**b registers,
+    which stays small for small groups (b = 12: about 1.6% standard error).
+    """
     rows = taps.where((F.col("tipoevento") == event_type) & F.col("serialmediopago").isNotNull())
-    agg = (F.approx_count_distinct("serialmediopago", approx_rsd) if approx_rsd is not None
-           else F.count_distinct("serialmediopago"))
+    agg = (F.count_distinct("serialmediopago") if sketch_bits is None else
+           F.hll_sketch_estimate(F.hll_sketch_agg("serialmediopago", F.lit(sketch_bits))))
     return (rows.groupBy("idrutaestacion", event_date(TS).alias("fecha"))
             .agg(agg.cast("long").alias("tarjetas")))
 
@@ -165,35 +169,35 @@ def daily_validation_quantiles(daily: DataFrame, accuracy: int = 10_000) -> Data
 
 
 
-def weekly_trend(taps: DataFrame, first_monday: dt.date, end_monday: dt.date, **kw) -> DataFrame:
-    """Validations per route and Monday-based week, with the change from the previous week.
+def weekly_trend(taps: DataFrame, end_monday: dt.date, **kw) -> DataFrame:
+    """Validations per route and Monday-based week before ``end_monday``, with the change from the previous week.
 
-    Weeks start from ``first_monday`` and end before ``end_monday``. A week
-    with no validations counts 0 for the change. ``anterior`` is the previous
-    week's count (0 when none, NULL for the first week of the range) and
-    ``variacion`` the relative change (NULL when ``anterior`` is 0 or NULL).
-    The lag window is partitioned by route over its weekly rows only, which
-    is bounded by the number of weeks.
+    A week without validations has a row with 0 where it follows a week with
+    some, so that a route falling silent shows; further silent weeks have none.
+    ``anterior`` is the previous week's count (NULL for the route's first week)
+    and ``variacion`` the relative change (NULL when ``anterior`` is 0 or NULL).
+    The window is partitioned by route over its weekly rows only, which is
+    bounded by the number of weeks.
     """
-    ts = F.col(TS)
-    rows = validation_rows(restrict_event_days(taps, first_monday,
-                                               end_monday - dt.timedelta(days=1)), **kw)
-    weekly = (rows.where((ts >= ts_literal(first_monday)) & (ts < ts_literal(end_monday)))
-              .withColumn("fecha", event_date(TS))
-              .groupBy("idrutaestacion",
-                       F.expr("date_sub(fecha, (dayofweek(fecha) + 5) % 7)").alias("semana"))
-              .agg(F.count(F.lit(1)).alias("validaciones")))
+    weekly = (validation_rows(taps, **kw).where(F.col(TS) < ts_literal(end_monday))
+              .groupBy("idrutaestacion", event_date(TS).alias("fecha")).agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("idrutaestacion", F.expr("date_sub(fecha, weekday(fecha))").alias("semana"))
+              .agg(F.sum("n").alias("n")))
     by_route = Window.partitionBy("idrutaestacion").orderBy("semana")
-    prev_week = F.lag("semana").over(by_route)
-    prev_count = F.lag("validaciones").over(by_route)
-    anterior = (F.when(F.col("semana") == F.lit(first_monday), F.lit(None))
-                .when(prev_week == F.date_sub("semana", 7), prev_count)
-                .otherwise(F.lit(0)).cast("long"))
-    return (weekly.withColumn("anterior", anterior)
+    following = F.date_add("semana", 7)
+    falls_silent = ((following < F.lit(end_monday))
+                    & ~F.lead("semana").over(by_route).eqNullSafe(following))
+    before = (F.when(F.lag("semana").over(by_route) == F.date_sub("semana", 7), F.lag("n").over(by_route))
+              .when(F.lag("semana").over(by_route).isNotNull(), F.lit(0)))
+    own = F.struct("semana", F.col("n").alias("validaciones"), before.cast("long").alias("anterior"))
+    silent = F.struct(following.alias("semana"), F.lit(0).cast("long").alias("validaciones"),
+                      F.col("n").alias("anterior"))
+    return (weekly.select("idrutaestacion", F.when(falls_silent, F.array(own, silent))
+                          .otherwise(F.array(own)).alias("semanas"))
+            .select("idrutaestacion", F.inline("semanas"))
             .withColumn("variacion", F.when(F.col("anterior") > 0,
                                             (F.col("validaciones") - F.col("anterior"))
-                                            / F.col("anterior")).cast("double"))
-            .select("idrutaestacion", "semana", "validaciones", "anterior", "variacion"))
+                                            / F.col("anterior")).cast("double")))
 
 
 def hourly_profile(taps: DataFrame, first: dt.date, end: dt.date, **kw) -> DataFrame:

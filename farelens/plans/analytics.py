@@ -37,9 +37,9 @@ def route_fleet_components(spark: SparkSession, tables_dir: str,
 
 
 def route_demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_DATE,
-                          weeks: int = 8) -> DataFrame:
+                          half_life_weeks: float = 4.0) -> DataFrame:
     """Forecast of daily validations per route for the week starting on ``as_of``."""
-    return weekday_mean_forecast(tables.read_transactions(spark, tables_dir), as_of, weeks)
+    return weekday_mean_forecast(tables.read_transactions(spark, tables_dir), as_of, half_life_weeks)
 
 
 def device_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,27 +68,25 @@ FROM reach GROUP BY a
 """
 
 
-def route_demand_forecast_sql(as_of: dt.date = REPORT_DATE, weeks: int = 8) -> str:
-    start = as_of - dt.timedelta(days=7 * weeks)
+def route_demand_forecast_sql(as_of: dt.date = REPORT_DATE, half_life_weeks: float = 4.0) -> str:
     return f"""
-WITH w AS (SELECT * FROM c_transacciones
-           WHERE fechahoraevento >= TIMESTAMP '{start} 00:00:00'
-             AND fechahoraevento < TIMESTAMP '{as_of} 00:00:00'),
-op AS (SELECT dayofweek(fechahoraevento) AS dow,
-              COUNT(DISTINCT CAST(fechahoraevento AS DATE)) AS semanas FROM w GROUP BY 1),
-v AS (SELECT idrutaestacion, dayofweek(fechahoraevento) AS dow, count(*) AS total FROM w
+WITH h AS (SELECT *, CAST(fechahoraevento AS DATE) AS dia FROM c_transacciones
+           WHERE fechahoraevento < TIMESTAMP '{as_of} 00:00:00'),
+op AS (SELECT dia, pow(0.5, date_diff('day', dia, DATE '{as_of}') / {7 * half_life_weeks}) AS peso
+       FROM (SELECT DISTINCT dia FROM h)),
+v AS (SELECT idrutaestacion, dia, count(*) AS n FROM h
       WHERE tipoevento = 4 AND idproducto IN ('4d4f', '4553') GROUP BY 1, 2),
-routes AS (SELECT DISTINCT idrutaestacion FROM v),
-days AS (SELECT CAST(d AS DATE) AS fecha
-         FROM range(TIMESTAMP '{as_of} 00:00:00', TIMESTAMP '{as_of + dt.timedelta(days=7)} 00:00:00',
-                    INTERVAL 1 DAY) t(d))
+r AS (SELECT DISTINCT idrutaestacion FROM v),
+d AS (SELECT DATE '{as_of}' + CAST(i AS INTEGER) AS fecha FROM range(7) t(i))
 SELECT r.idrutaestacion, d.fecha,
        CASE WHEN dayofweek(d.fecha) BETWEEN 1 AND 5 THEN 'lun_vie'
             WHEN dayofweek(d.fecha) = 6 THEN 'sab' ELSE 'dom' END AS tipo_dia,
-       CAST(coalesce(v.total, 0) AS DOUBLE) / op.semanas AS pronostico, op.semanas AS semanas
-FROM routes r CROSS JOIN days d
-JOIN op ON op.dow = dayofweek(d.fecha)
-LEFT JOIN v ON v.idrutaestacion IS NOT DISTINCT FROM r.idrutaestacion AND v.dow = dayofweek(d.fecha)
+       round(coalesce(sum(coalesce(v.n, 0) * op.peso) / sum(op.peso), 0), 4) AS pronostico,
+       count(op.dia) AS semanas
+FROM r CROSS JOIN d
+LEFT JOIN op ON dayofweek(op.dia) = dayofweek(d.fecha)
+LEFT JOIN v ON v.dia = op.dia AND v.idrutaestacion IS NOT DISTINCT FROM r.idrutaestacion
+GROUP BY r.idrutaestacion, d.fecha
 """
 
 

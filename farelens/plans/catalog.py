@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.text import lowercase_columns, map_string_columns, scrub_utf8
 from ..operators import catalog as cat
 from ..schemas import CATALOGUE_COLUMNS
-from ..sources import tables
+from ..sources import tables, workbooks
 from ..sources.catalog_tables import replace_table
 from . import inputs
 
 
+# Columns of the catalogue sheet whose cells hold numbers.
+SHEET_NUMBERS = ("ruta_dec", "id_eot_catalogo")
+
+
 def clean_catalogue_sheet(sheet: DataFrame) -> DataFrame:
     """Lower-case the headers and remove ill-formed UTF-8 bytes from every text cell.
 
@@ -34,6 +38,18 @@ def publish_catalogue(spark: SparkSession, sheet: DataFrame, target: str) -> Dat
     return spark.table(target)
 
 
+def publish_catalogue_workbook(spark: SparkSession, workbook: str, target: str) -> DataFrame:
+    """Replace catalog table ``target`` with the first sheet of the ``workbook`` file, cleaned.
+
+    Columns keep the sheet's order. Route and company numbers are read as
+    numbers; every other column stays text, digits and outer blanks included.
+    """
+    rows = workbooks.read_workbooks(spark, workbook).drop("archivo", "fila")
+    return publish_catalogue(spark, lowercase_columns(rows).withColumns(
+        {name: F.col(name).try_cast("double") for name in SHEET_NUMBERS
+         if name in map(str.lower, rows.columns)}), target)
+
+
 def route_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route -> company -> association hierarchy with the trunk corridor."""
     return inputs.route_hierarchy(spark, tables_dir)

@@ -88,10 +88,10 @@ def top_routes_by_validations(spark: SparkSession, tables_dir: str, as_of: dt.da
     return val.top_routes(tables.read_transactions(spark, tables_dir), first, end, n)
 
 
-def weekly_validation_trend(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2023, 1, 2),
+def weekly_validation_trend(spark: SparkSession, tables_dir: str,
                             as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Validations per route and complete Monday-based week, with the change from the week before."""
-    return val.weekly_trend(tables.read_transactions(spark, tables_dir), first, week_start(as_of))
+    return val.weekly_trend(tables.read_transactions(spark, tables_dir), week_start(as_of))
 
 
 def company_daily_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +107,8 @@ def riders_by_route_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return val.riders(tables.read_transactions(spark, tables_dir))
 
 
-def approx_riders_by_route_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    return val.riders(tables.read_transactions(spark, tables_dir), approx_rsd=rsd)
+def approx_riders_by_route_day(spark: SparkSession, tables_dir: str, sketch_bits: int = 12) -> DataFrame:
+    return val.riders(tables.read_transactions(spark, tables_dir), sketch_bits=sketch_bits)
 
 
 def approx_daily_validation_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,16 +198,21 @@ ORDER BY validaciones DESC, idrutaestacion LIMIT 10
 
 WEEKLY_VALIDATION_TREND_SQL = f"""
 WITH w AS (SELECT idrutaestacion, CAST(date_trunc('week', fechahoraevento) AS DATE) AS semana,
-                  count(*) AS validaciones
+                  count(*) AS n
            FROM c_transacciones
-           WHERE {_VALIDATION_SQL} AND fechahoraevento >= TIMESTAMP '2023-01-02 00:00:00'
-             AND fechahoraevento < TIMESTAMP '2024-07-01 00:00:00'
+           WHERE {_VALIDATION_SQL} AND fechahoraevento < TIMESTAMP '{week_start(REPORT_DATE)} 00:00:00'
            GROUP BY 1, 2),
-l AS (SELECT *, lag(semana) OVER (PARTITION BY idrutaestacion ORDER BY semana) AS ps,
-             lag(validaciones) OVER (PARTITION BY idrutaestacion ORDER BY semana) AS pv FROM w),
-a AS (SELECT idrutaestacion, semana, validaciones,
-             CAST(CASE WHEN semana = DATE '2023-01-02' THEN NULL
-                       WHEN ps = semana - 7 THEN pv ELSE 0 END AS BIGINT) AS anterior FROM l)
+rows AS (SELECT * FROM w
+         UNION ALL
+         SELECT idrutaestacion, semana + 7, 0 FROM w
+         WHERE semana + 7 < DATE '{week_start(REPORT_DATE)}'
+           AND NOT EXISTS (SELECT 1 FROM w x WHERE x.semana = w.semana + 7
+                           AND x.idrutaestacion IS NOT DISTINCT FROM w.idrutaestacion)),
+a AS (SELECT r.idrutaestacion, r.semana, r.n AS validaciones,
+             CASE WHEN r.semana > min(r.semana) OVER (PARTITION BY r.idrutaestacion)
+                  THEN coalesce(p.n, 0) END AS anterior
+      FROM rows r LEFT JOIN w p ON p.semana = r.semana - 7
+                               AND p.idrutaestacion IS NOT DISTINCT FROM r.idrutaestacion)
 SELECT idrutaestacion, semana, validaciones, anterior,
        CASE WHEN anterior > 0 THEN (validaciones - anterior) / anterior END AS variacion
 FROM a

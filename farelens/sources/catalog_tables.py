@@ -3,14 +3,17 @@
 A Spark overwrite is not atomic (it drops the table before writing the new
 rows) and Spark refuses to overwrite a table that the new rows are read from,
 so every replacement stages the rows in a new table first and then swaps names
-with ``ALTER TABLE ... RENAME TO``; a failed write leaves the old table intact. The previous table becomes
-the backup. One writer per table is assumed; between the two renames there is
-a short moment in which the table name does not resolve.
+with ``ALTER TABLE ... RENAME TO``. Nothing is dropped before every rename has
+succeeded: if the write or a rename fails, each table has its old name and rows
+again and the staging table is gone. One writer per table is assumed; between
+two renames there is a short moment in which the table name does not resolve.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,20 +31,6 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Replace a table's rows and schema with ``df``; errors propagate.
-
-    The rows are written to a staging table first, so a failed write leaves
-    the current table untouched; only then is the current table dropped and
-    the staging table renamed into its place. ``df`` may read from ``name``.
-    """
-    spark = df.sparkSession
-    staging = _sibling(name, "staging")
-    df.write.format(fmt).saveAsTable(staging)
-    _drop(spark, name)
-    _rename(spark, staging, name)
-
-
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     spark.sql(f"ALTER TABLE {_quote(old)} RENAME TO {_quote(new)}")
 
@@ -50,62 +39,86 @@ def _drop(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
+def _rename_all(spark: SparkSession, renames: list[tuple[str, str]]) -> None:
+    """Rename tables in the given order; if one fails, undo the earlier ones and raise."""
+    done: list[tuple[str, str]] = []
+    try:
+        for old, new in renames:
+            _rename(spark, old, new)
+            done.append((old, new))
+    except Exception:
+        for old, new in reversed(done):
+            _rename(spark, new, old)
+        raise
+
+
+def _take_name(spark: SparkSession, source: str, name: str) -> None:
+    """Rename ``source`` to ``name``; a table already called that is dropped once it is replaced."""
+    if not table_exists(spark, name):
+        _rename(spark, source, name)
+        return
+    replaced = _sibling(name, "replaced")
+    _rename_all(spark, [(name, replaced), (source, name)])
+    _drop(spark, replaced)
+
+
+@contextmanager
+def _staged(df: DataFrame, name: str, fmt: str = "parquet") -> Iterator[str]:
+    """Write ``df`` to a new table beside ``name``; it is dropped if the write or the block fails."""
+    staging = _sibling(name, "staging")
+    try:
+        df.write.format(fmt).saveAsTable(staging)
+        yield staging
+    except Exception:
+        _drop(df.sparkSession, staging)
+        raise
+
+
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Replace a table's rows and schema with ``df``, which may read from ``name``; errors propagate."""
+    with _staged(df, name, fmt) as staging:
+        _take_name(df.sparkSession, staging, name)
+
+
 def snapshot_table(spark: SparkSession, name: str, backup: str, refresh: bool = False) -> bool:
     """Copy ``name`` to ``backup`` unless the backup exists.
 
-    With ``refresh=True`` an existing backup is replaced by the current rows:
-    the copy is written to a staging table first, so a failed copy leaves the
-    old backup in place. Returns True when a copy was written.
+    With ``refresh=True`` an existing backup is replaced by the current rows.
+    Returns True when a copy was written.
     """
     if table_exists(spark, backup) and not refresh:
         return False
-    staging = _sibling(backup, "copy")
-    spark.table(name).write.format("parquet").saveAsTable(staging)
-    if table_exists(spark, backup):
-        _drop(spark, backup)
-    _rename(spark, staging, backup)
+    with _staged(spark.table(name), backup) as staging:
+        _take_name(spark, staging, backup)
     return True
 
 
 def restore_from_backup(spark: SparkSession, name: str, backup: str) -> None:
     """Put ``backup`` back in place of ``name``.
 
-    Checks that the backup exists before anything is dropped and raises
-    ``FileNotFoundError`` otherwise. Afterwards the backup no longer exists
-    separately.
+    Raises ``FileNotFoundError`` when there is no backup. Afterwards the backup
+    no longer exists separately.
     """
     if not table_exists(spark, backup):
         raise FileNotFoundError(f"no backup table {backup}; {name} left unchanged")
-    _drop(spark, name)
-    _rename(spark, backup, name)
+    _take_name(spark, backup, name)
 
 
 def publish_with_backup(spark: SparkSession, df: DataFrame, name: str, backup: str,
                         fmt: str = "parquet") -> None:
     """Replace table ``name`` with ``df`` and keep the previous rows as ``backup``.
 
-    1. ``df`` is written to a staging table; a failure here changes nothing.
-    2. The previous backup is set aside, the current table becomes the backup
-       and the staging table takes the name.
-    3. If a rename fails, the names are put back (the old rows return to
-       ``name``) and the error is raised.
+    The backup of an earlier publish is dropped last, when all tables have
+    their new names.
     """
-    staging = _sibling(name, "staging")
-    df.write.format(fmt).saveAsTable(staging)
-    had_table = table_exists(spark, name)
-    old_backup = None
-    try:
-        if had_table:
+    older_backup = None
+    with _staged(df, name, fmt) as staging:
+        renames = [(staging, name)]
+        if table_exists(spark, name):
+            renames.insert(0, (name, backup))
             if table_exists(spark, backup):
-                old_backup = _sibling(backup, "previous")
-                _rename(spark, backup, old_backup)
-            _rename(spark, name, backup)
-        _rename(spark, staging, name)
-    except Exception:
-        if had_table and not table_exists(spark, name) and table_exists(spark, backup):
-            restore_from_backup(spark, name, backup)
-            if old_backup is not None:
-                _rename(spark, old_backup, backup)
-        raise
-    if old_backup is not None:
-        _drop(spark, old_backup)
+                older_backup = _sibling(backup, "previous")
+                renames.insert(0, (backup, older_backup))
+        _rename_all(spark, renames)
+    if older_backup is not None:
+        _drop(spark, older_backup)

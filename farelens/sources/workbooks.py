@@ -1,17 +1,18 @@
 """Bulk loading a folder of spreadsheet workbooks (``.xlsx``) into one table.
 
-Each file is read as bytes with the ``binaryFile`` source; a vectorised
-``mapInPandas`` step opens the zip container of every file in its batch and
-emits the first sheet's cells as (file, row, column, text) records. The rest
-is Spark: the first row of each sheet gives that file's column names, cells
-are pivoted into rows, and optional types are applied with ``try_cast``.
-A workbook is a zip archive that must be read whole, so each file is handled
-by one task; a folder of many workbooks spreads across the cluster.
+Each file is read as bytes with the ``binaryFile`` source, and a ``mapInPandas``
+step emits its first sheet row by row, as a map from column name to text. The
+first row with a cell gives a sheet's column names. The parsed rows are staged
+below the shared checkpoint folder, so that finding the columns and reading the
+values parse each file once. A workbook is a zip archive that must be read
+whole, so each file is handled by one task; a folder of many workbooks spreads
+across the cluster.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import zipfile
 import xml.etree.ElementTree as ET
@@ -22,17 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CELLS = T.StructType([
+from ..session import scratch_path
+
+ROWS = T.StructType([
     T.StructField("archivo", T.StringType(), False),
     T.StructField("fila", T.IntegerType(), False),
-    T.StructField("columna", T.IntegerType(), False),
-    T.StructField("valor", T.StringType(), True),
+    T.StructField("columnas", T.ArrayType(T.StringType(), False), False),
+    T.StructField("valores", T.MapType(T.StringType(), T.StringType()), False),
 ])
+ROWS_PER_BATCH = 5_000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_REF = re.compile(r"([A-Z]+)(\d+)")
+_REF = re.compile(r"([A-Z]+)\d+")
 
 
 def _column_number(letters: str) -> int:
@@ -58,67 +62,99 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def sheet_cells(name: str, content: bytes) -> Iterator[tuple[str, int, int, str | None]]:
-    """(file, row, column, text) of every non-empty cell of the first sheet."""
+def _cell_text(cell, shared: list[str]) -> str | None:
+    if cell.get("t") == "inlineStr":
+        return _text(cell)
+    value = cell.findtext(f"{_MAIN}v")
+    return shared[int(value)] if cell.get("t") == "s" and value is not None else value
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """(row number, {column number: text}) of every row of the first sheet.
+
+    Rows and cells without a position follow the one before them, as the file
+    format has it. Cells without a value are left out.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml"))
                       .iter(f"{_MAIN}si")]
         sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-        for row in sheet.iter(f"{_MAIN}row"):
-            for cell in row.iter(f"{_MAIN}c"):
-                match = _REF.fullmatch(cell.get("r", ""))
-                if not match:
-                    continue
-                kind = cell.get("t")
-                if kind == "inlineStr":
-                    value = _text(cell)
-                else:
-                    v = cell.find(f"{_MAIN}v")
-                    value = None if v is None else v.text
-                    if kind == "s" and value is not None:
-                        value = shared[int(value)]
-                yield name, int(match.group(2)), _column_number(match.group(1)), value
-
-
-def _cells_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [cell for path, content in zip(batch["path"], batch["content"])
-                for cell in sheet_cells(path, bytes(content))]
-        yield pd.DataFrame(rows, columns=[f.name for f in CELLS.fields])
+    number = 0
+    for row in sheet.iter(f"{_MAIN}row"):
+        number = int(row.get("r", number + 1))
+        column, cells = 0, {}
+        for cell in row.iter(f"{_MAIN}c"):
+            match = _REF.fullmatch(cell.get("r", ""))
+            column = _column_number(match.group(1)) if match else column + 1
+            value = _cell_text(cell, shared)
+            if value is not None:
+                cells[column] = value
+        yield number, cells
+
+
+def column_names(header: dict[int, str], width: int) -> list[str]:
+    """One name for each of ``width`` columns.
+
+    A blank or missing header becomes ``columna_<number>``. A name already given
+    to an earlier column, or to the file and row columns, gets a suffix ``_2``, ``_3``, ...
+    """
+    names = ["archivo", "fila"]
+    for column in range(1, width + 1):
+        own = header.get(column, "")
+        base = own if own.strip() else f"columna_{column}"
+        suffixed = (f"{base}_{n}" for n in itertools.count(2))
+        names.append(next(name for name in itertools.chain([base], suffixed) if name not in names
+                          and (name == own or name not in header.values())))
+    return names[2:]
+
 
+def table_rows(content: bytes) -> Iterator[tuple[int, list[str], dict[str, str]]]:
+    """(row number, column names, values by column name) of each row below the header.
 
-def workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Cells of the first sheet of every workbook under ``folder``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInPandas(_cells_of_batches, CELLS)
+    Blank rows between filled ones are kept; those after the last filled row are not.
+    """
+    filled = [(number, cells) for number, cells in sheet_rows(content) if cells]
+    if not filled:
+        return
+    names = column_names(filled[0][1], max(max(cells) for _, cells in filled))
+    previous = filled[0][0]
+    for number, cells in filled[1:]:
+        for blank in range(previous + 1, number):
+            yield blank, names, {}
+        yield number, names, {names[column - 1]: value for column, value in cells.items()}
+        previous = number
+
+
+def _rows_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            rows = ((path, *row) for row in table_rows(bytes(content)))
+            while chunk := list(itertools.islice(rows, ROWS_PER_BATCH)):
+                yield pd.DataFrame(chunk, columns=ROWS.names)
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType | None = None,
                    pattern: str = "*.xlsx") -> DataFrame:
-    """One table from the first sheet of every workbook, first row as header.
+    """One table from the first sheet of every workbook under ``folder`` (or of one file).
 
-    Columns are the union of all header names (missing ones NULL) plus
-    ``archivo``, the source file of each row, and ``fila``, its sheet row.
-    Values are text unless ``schema`` gives a type, applied with ``try_cast``
-    so that a bad cell becomes NULL instead of failing the load.
+    ``archivo`` is the source file of each row and ``fila`` its sheet row. The
+    other columns are those of all sheets in sheet order, NULL where a file
+    lacks one; see :func:`column_names` for blank and repeated headers. Values
+    are text unless ``schema`` names the columns and their types, applied with
+    ``try_cast`` so that a bad cell becomes NULL instead of failing the load.
     """
-    cells = workbook_cells(spark, folder, pattern)
-    first_row = cells.groupBy("archivo").agg(F.min("fila").alias("cabecera"))
-    with_header = cells.join(first_row, "archivo")
-    names = (with_header.where(F.col("fila") == F.col("cabecera"))
-             .select("archivo", "columna", F.col("valor").alias("nombre")))
-    values = (with_header.where(F.col("fila") > F.col("cabecera"))
-              .join(names, ["archivo", "columna"]))
-    # Header names are few (one per column); collecting them fixes the output schema.
-    header = sorted({r.nombre for r in names.select("nombre").distinct().collect()
-                     if r.nombre is not None})
-    wide = values.groupBy("archivo", "fila").pivot("nombre", header).agg(F.first("valor"))
-    if schema is not None:
-        wide = wide.select("archivo", "fila", *[
-            F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
-            if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema.fields])
-    return wide
+    staged = scratch_path(spark, "libros")
+    (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+     .option("recursiveFileLookup", "true").load(folder).select("path", "content")
+     .mapInPandas(_rows_of_files, ROWS).write.parquet(staged))
+    rows = spark.read.schema(ROWS).parquet(staged)
+    if schema is None:
+        # One row per distinct column name: the sheets' widths bound it, not their rows.
+        header = (rows.select(F.posexplode("columnas").alias("posicion", "nombre"))
+                  .groupBy("nombre").agg(F.min("posicion").alias("posicion"))
+                  .orderBy("posicion", "nombre").collect())
+        schema = T.StructType([T.StructField(r.nombre, T.StringType()) for r in header])
+    return rows.select("archivo", "fila", *[
+        F.col("valores")[F.lit(f.name)].try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,7 +1,7 @@
 """Streaming jobs over the transaction feed.
 
-Every job is one stateful aggregation in update mode followed by a
-``foreachBatch`` writer:
+All jobs but deduplication are one stateful aggregation in update mode
+followed by a ``foreachBatch`` writer:
 
 * **First arrivals.** Rows are stamped with their micro-batch's timestamp and
   grouped by the job's key (an event, a device-hour, a route-date-device).
@@ -19,25 +19,30 @@ Running counts are stored as a change log: the new value of each changed
 group (:func:`current_counts` keeps the latest), or the increment each batch
 adds (:func:`current_totals` sums them).
 
-No watermark is set by default: a row arriving months after its event still
-updates its own date, so state covers the whole history; see :func:`dedup_to`
-for a bounded variant.
+No watermark is set: a row arriving months after its event still updates its
+own date. Deduplication, whose keys are the events themselves, keeps no state
+and looks events up in its own output instead; see :func:`dedup_to`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.calendar import event_date, event_hour
 from ..functions.predicates import OPERATING_EVENTS, fare_validation, operating_event
 from ..operators.presence import enrich_services, is_small
-from ..schemas import EVENT_COLUMNS, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
+from ..schemas import EVENT_COLUMNS, EVENT_DAY, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
 
 TS = "fechahoraevento"
 BATCH_COLUMN = "lote"
 PRESENCE_KEYS = ["idsam", "idrutaestacion", "fecha", "hora"]
+CLEAN_TABLE = T.StructType([*TRANSACTIONS_WITH_UPLOAD.fields, T.StructField(EVENT_DAY, T.DateType()),
+                            T.StructField(BATCH_COLUMN, T.LongType())])
 
 
 def transaction_stream(spark: SparkSession, source_dir: str,
@@ -67,11 +72,14 @@ def new_in_batch(batch: DataFrame) -> DataFrame:
             .drop("primer_lote", "ultimo_lote"))
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``lote=batch_id``, replacing it on replay."""
+def write_batch(df: DataFrame, sink: str, batch_id: int, *outer: str) -> None:
+    """Write one micro-batch's rows as partition ``lote=batch_id``, replacing it on replay.
+
+    Partition columns ``outer`` come before it.
+    """
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(sink))
+     .partitionBy(*outer, BATCH_COLUMN).parquet(sink))
 
 
 def _start(df: DataFrame, checkpoint: str, emit, available_now: bool,
@@ -131,36 +139,31 @@ def read_appended(spark: SparkSession, sink: str, columns: list[str]) -> DataFra
 # --------------------------------------------------------------------------
 
 def dedup_to(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-             retention: str | None = None,
              processing_time: str | None = None) -> StreamingQuery:
     """Append each event the first time it arrives to the clean table at ``sink``.
 
-    By default the state keeps every event ever seen, so a re-upload is
-    recognised however late it comes, and the row passed on carries the
-    event's earliest upload time (the minimum within its first micro-batch;
-    later batches only hold later uploads). State then grows with the history.
-
-    With ``retention`` (e.g. ``"120 days"``, longer than the longest re-upload
-    delay) the state keeps only events first seen within that span of upload
-    time (``dropDuplicatesWithinWatermark`` on the upload time), which bounds
-    it; the row passed on is then one copy from the event's first micro-batch.
+    The clean table itself is the memory of what has been passed on, so no
+    streaming state grows with the history and a re-upload is recognised however
+    late it comes. Each micro-batch is reduced to one row per event, with its
+    earliest upload time, and compared with earlier batches' rows of the same
+    event dates. Its own partitions are left out, so a replay gives the same rows.
     """
-    if retention is not None:
-        # Watermarks need a zoned timestamp; the upload time only has to
-        # order rows here, and a zone shift is small against the retention.
-        bounded = (stream.withColumn("marca_carga", F.col(UPLOAD_TIME).cast("timestamp"))
-                   .withWatermark("marca_carga", retention)
-                   .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
-                   .select(*EVENT_COLUMNS, UPLOAD_TIME))
-        return _start(bounded, checkpoint,
-                      lambda batch, batch_id: write_batch(batch, sink, batch_id),
-                      available_now, processing_time)
-
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_in_batch(batch).select(*EVENT_COLUMNS, UPLOAD_TIME), sink, batch_id)
-
-    arrivals = first_arrivals(stream, EVENT_COLUMNS, F.min(UPLOAD_TIME).alias(UPLOAD_TIME))
-    return _start(arrivals, checkpoint, emit, available_now, processing_time)
+        events = (batch.groupBy(*EVENT_COLUMNS).agg(F.min(UPLOAD_TIME).alias(UPLOAD_TIME))
+                  .withColumn(EVENT_DAY, event_date(TS)))
+        if batch_id > 0:
+            # Calendar dates in one batch: few, whatever the number of events.
+            dates = [row[0] for row in batch.select(event_date(TS)).distinct().collect()]
+            passed = (batch.sparkSession.read.schema(CLEAN_TABLE).parquet(sink)
+                      .where((F.col(BATCH_COLUMN) < batch_id)
+                             & (F.col(EVENT_DAY).isin(dates) | F.col(EVENT_DAY).isNull()))
+                      .select(*[F.col(c).alias(f"{c}_previo") for c in EVENT_COLUMNS]))
+            same = [F.col(c).eqNullSafe(F.col(f"{c}_previo")) for c in EVENT_COLUMNS]
+            events = events.join(passed, reduce(Column.__and__, same), "left_anti")
+        write_batch(events, sink, batch_id, EVENT_DAY)
+
+    return _start(stream.select(*EVENT_COLUMNS, UPLOAD_TIME), checkpoint, emit, available_now,
+                  processing_time)
 
 
 def read_clean(spark: SparkSession, sink: str) -> DataFrame:

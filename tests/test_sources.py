@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import re
+import zipfile
 from collections import Counter
 
 import pytest
@@ -77,3 +80,22 @@ def test_workbook_folder_round_trip(spark, sf_dir, tmp_path):
     per_file = {os.path.basename(r.archivo): r.n for r in
                 back.groupBy("archivo").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_file == {"a.xlsx": len(thirds[0]), "b.xlsx": len(thirds[1]), "c.xlsx": len(thirds[2])}
+
+
+def test_workbook_keeps_cells_under_odd_headers_and_blank_rows(spark, tmp_path):
+    write_xlsx(str(tmp_path / "a.xlsx"), ["k", "k", None, "fila", " "],
+               [["1", "2", "3", "4", "5", "6"], [None], ["01", None, None, None, None, None], [None]])
+    table = workbooks.read_workbooks(spark, str(tmp_path / "a.xlsx")).orderBy("fila")
+    assert table.columns == ["archivo", "fila", "k", "k_2", "columna_3", "fila_2", "columna_5", "columna_6"]
+    assert [tuple(r)[1:] for r in table.collect()] == [
+        (2, "1", "2", "3", "4", "5", "6"), (3, *[None] * 6), (4, "01", *[None] * 5)]
+
+
+def test_cells_without_a_position_follow_the_one_before(tmp_path):
+    path = tmp_path / "a.xlsx"
+    write_xlsx(str(path), ["a", "b"], [["1", "2"]])
+    bare = io.BytesIO()
+    with zipfile.ZipFile(path) as source, zipfile.ZipFile(bare, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, re.sub(rb' r="[A-Z]*\d+"', b"", source.read(name)))
+    assert list(workbooks.sheet_rows(bare.getvalue())) == [(1, {1: "a", 2: "b"}), (2, {1: "1", 2: "2"})]

@@ -14,6 +14,7 @@ from farelens.schemas import REGULARITY_COLUMNS
 from farelens.sources import catalog_tables, tables
 
 from .oracle import assert_same_rows, duck
+from .xlsx_files import write_xlsx
 
 
 @pytest.fixture()
@@ -208,3 +209,46 @@ def test_failed_replace_keeps_old_rows(spark, sf_dir, db):
     # A replacement may read the table it replaces.
     catalog_tables.replace_table(spark.table(target).where("hora < 12"), target)
     assert spark.table(target).where("hora >= 12").count() == 0
+
+
+@pytest.mark.parametrize("failing", [1, 2, 3])
+@pytest.mark.parametrize("job", ["replace", "publish", "refresh", "restore"])
+def test_a_failed_rename_leaves_every_table_as_it_was(spark, db, monkeypatch, job, failing):
+    name, backup = f"{db}.actual", f"{db}.respaldo"
+    spark.range(1).write.saveAsTable(name)
+    spark.range(2).write.saveAsTable(backup)
+    jobs = {
+        "replace": (2, lambda: catalog_tables.replace_table(spark.range(3), name)),
+        "publish": (3, lambda: catalog_tables.publish_with_backup(spark, spark.range(3), name, backup)),
+        "refresh": (2, lambda: catalog_tables.snapshot_table(spark, name, backup, refresh=True)),
+        "restore": (2, lambda: catalog_tables.restore_from_backup(spark, name, backup)),
+    }
+    renames, run = jobs[job]
+    if failing > renames:
+        pytest.skip("the job has fewer renames")
+    rename, calls = catalog_tables._rename, []
+
+    def fail_once(session, old, new):
+        calls.append(new)
+        if len(calls) == failing:
+            raise OSError("rename failed")
+        rename(session, old, new)
+
+    monkeypatch.setattr(catalog_tables, "_rename", fail_once)
+    with pytest.raises(OSError, match="rename failed"):
+        run()
+    assert {t.name for t in spark.catalog.listTables(db)} == {"actual", "respaldo"}
+    assert (spark.table(name).count(), spark.table(backup).count()) == (1, 2)
+
+
+def test_publish_catalogue_workbook(spark, sf_dir, db, tmp_path):
+    from farelens.plans import catalog
+    sheet = catalog.import_catalog(spark, sf_dir)
+    write_xlsx(str(tmp_path / "catalogo.xlsx"), sheet.columns, [list(r) for r in sheet.collect()])
+    out = catalog.publish_catalogue_workbook(spark, str(tmp_path / "catalogo.xlsx"), f"{db}.catalogo_rutas")
+    assert out.dtypes == sheet.dtypes
+    assert _multiset(out) == _multiset(sheet)
+    write_xlsx(str(tmp_path / "choque.xlsx"), ["EOT", "eot"], [["a", "b"]])
+    with pytest.raises(ValueError):
+        catalog.publish_catalogue_workbook(spark, str(tmp_path / "choque.xlsx"), f"{db}.catalogo_rutas")
+    assert _multiset(spark.table(f"{db}.catalogo_rutas")) == _multiset(sheet)

@@ -61,13 +61,16 @@ def test_dedup_stream(spark, sf_dir, feed_parts, tmp_path):
     assert _multiset(jobs.read_clean(spark, sink)) == _multiset(feed.dedup_transactions(spark, sf_dir))
 
 
-def test_dedup_stream_with_retention(spark, sf_dir, feed_parts, tmp_path):
-    """A retention longer than any re-upload delay passes every distinct event once."""
-    sink, ckpt = str(tmp_path / "clean"), str(tmp_path / "ckpt")
-    _run_in_two_stops(spark, feed_parts, tmp_path,
-                      lambda s: jobs.dedup_to(s, sink, ckpt, retention="400 days"))
-    got = spark.read.parquet(sink).select(*EVENT_COLUMNS)
-    assert _multiset(got) == _multiset(feed.dedup_transactions(spark, sf_dir).select(*EVENT_COLUMNS))
+def test_replayed_dedup_batch_writes_the_same_rows(spark, sf_dir, feed_parts, tmp_path):
+    """A batch that was written but not yet committed runs again after a stop."""
+    sink, ckpt = str(tmp_path / "clean"), tmp_path / "ckpt"
+    _run_in_two_stops(spark, feed_parts, tmp_path, lambda s: jobs.dedup_to(s, sink, str(ckpt)))
+    before = _multiset(jobs.read_clean(spark, sink))
+    last = max((f for f in (ckpt / "commits").iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+    last.unlink()
+    (ckpt / "commits" / f".{last.name}.crc").unlink(missing_ok=True)
+    jobs.dedup_to(jobs.transaction_stream(spark, str(tmp_path / "source")), sink, str(ckpt)).awaitTermination()
+    assert _multiset(jobs.read_clean(spark, sink)) == before
 
 
 def test_hourly_presence_stream(spark, sf_dir, feed_parts, tmp_path):

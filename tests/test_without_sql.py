@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from farelens.operators.validations import weekly_trend
 from farelens.plans import analytics, catalog, regularity, validations
 from farelens.schemas import CATALOGUE_COLUMNS
 
@@ -53,26 +54,33 @@ def test_fleet_components_match_union_find(spark, sf_dir):
     assert got == expected
 
 
-def test_forecast_matches_weekday_means(spark, sf_dir):
-    as_of, weeks = dt.date(2024, 7, 3), 8
-    start = as_of - dt.timedelta(days=7 * weeks)
-    rows = [r for r in _taps(sf_dir)
-            if dt.datetime.combine(start, dt.time()) <= r["fechahoraevento"]
-            < dt.datetime.combine(as_of, dt.time())]
+def test_forecast_weighs_the_whole_history(spark, sf_dir):
+    as_of = dt.date(2024, 7, 3)
+    rows = [r for r in _taps(sf_dir) if r["fechahoraevento"].date() < as_of]
     op_days = {r["fechahoraevento"].date() for r in rows}
-    per_weekday = Counter(d.weekday() for d in op_days)
-    totals = Counter((r["idrutaestacion"], r["fechahoraevento"].date().weekday()) for r in rows
+    counts = Counter((r["idrutaestacion"], r["fechahoraevento"].date()) for r in rows
                      if r["tipoevento"] == 4 and r["idproducto"] in ("4d4f", "4553"))
-    routes = {k[0] for k in totals}
     expected = {}
-    for route in routes:
-        for i in range(7):
-            d = as_of + dt.timedelta(days=i)
-            expected[(route, d)] = totals[(route, d.weekday())] / per_weekday[d.weekday()]
+    for i in range(7):
+        target = as_of + dt.timedelta(days=i)
+        weights = {d: 0.5 ** ((as_of - d).days / 28) for d in op_days if d.weekday() == target.weekday()}
+        for route in {route for route, _ in counts}:
+            expected[(route, target)] = (sum(counts[(route, d)] * w for d, w in weights.items())
+                                         / sum(weights.values()))
     got = {(r.idrutaestacion, r.fecha): r.pronostico
            for r in analytics.route_demand_forecast(spark, sf_dir).collect()}
     assert got.keys() == expected.keys()
-    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
+    assert all(abs(got[k] - expected[k]) <= 0.5001e-4 for k in expected)
+
+
+def test_weekly_trend_shows_a_route_falling_silent(spark):
+    taps = spark.createDataFrame(
+        [(4, "4d4f", "00a1", dt.datetime(2021, 3, day, 12)) for day in (1, 2, 8, 29)],
+        "tipoevento int, idproducto string, idrutaestacion string, fechahoraevento timestamp_ntz")
+    got = [tuple(r)[1:] for r in weekly_trend(taps, dt.date(2021, 4, 12)).orderBy("semana").collect()]
+    assert got == [(dt.date(2021, 3, 1), 2, None, None), (dt.date(2021, 3, 8), 1, 2, -0.5),
+                   (dt.date(2021, 3, 15), 0, 1, -1.0), (dt.date(2021, 3, 29), 1, 0, None),
+                   (dt.date(2021, 4, 5), 0, 1, -1.0)]
 
 
 def test_anomalies_flag_clock_faults(spark, sf_dir):
