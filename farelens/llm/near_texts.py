@@ -4,7 +4,8 @@ A shingle is five consecutive words; its weight is its count in the text times a
 falls for shingles in more than a thousandth of all documents. Improved consistent weighted
 sampling (a sampled shingle with its quantized weight) draws 64 samples per text whose
 chance to agree is the texts' weighted Jaccard similarity. Texts that agree on a band of four
-samples are candidates; the similarity of candidate pairs is then computed exactly.
+samples share a bucket; similarities within a bucket are then computed exactly, until every
+two of its texts are connected or compared.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import common
-from farelens.llm.batches import chunks, clean_text
+from farelens.llm.batches import chunks, clean_text, ragged
 from farelens.operators.graph import connected_components
 
 SHINGLE = 5
@@ -33,6 +35,8 @@ LEAST_WEIGHT = 0.5
 FAN_IN = 64
 # Hashing needs some dozens of bytes of memory for every byte of text.
 CHUNK_BYTES = 1_000_000
+# Large buckets are compared in pairs of blocks of about this many bytes of text.
+BLOCK_BYTES = 4_000_000
 
 _random = np.random.Generator(np.random.PCG64(20))
 _BYTES = _random.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -173,7 +177,7 @@ def samples(doc: np.ndarray, hashes: np.ndarray, weight: np.ndarray) -> tuple[np
 
 
 def _signatures(texts: DataFrame, frequent) -> DataFrame:
-    """``doc_id, copy, bands``: a digest of the whole text and the hashed bands (null without words)."""
+    """``doc_id, copy, bytes, bands``: a digest and the length of the text, and its hashed bands (none without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", CHUNK_BYTES):
@@ -183,10 +187,10 @@ def _signatures(texts: DataFrame, frequent) -> DataFrame:
             has = np.zeros(batch.num_rows, np.int64)
             has[found] = BANDS
             offsets = pa.array(np.concatenate([[0], np.cumsum(has)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"),
-                                              pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))], names=["doc_id", "copy", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), pc.binary_length(batch.column("text")).cast(pa.int64()),
+                                              pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))], names=["doc_id", "copy", "bytes", "bands"])
 
-    return texts.select("doc_id", "text", F.md5("text").alias("copy")).mapInArrow(run, "doc_id long, copy string, bands array<long>")
+    return texts.select("doc_id", "text", F.md5("text").alias("copy")).mapInArrow(run, "doc_id long, copy string, bytes long, bands array<long>")
 
 
 def similarities(left: list[bytes], right: list[bytes], frequent) -> np.ndarray:
@@ -201,10 +205,94 @@ def similarities(left: list[bytes], right: list[bytes], frequent) -> np.ndarray:
     return shared / np.maximum(np.bincount(doc, weight, len(left)) - shared, 1e-12)
 
 
+def connections(doc: np.ndarray, hashes: np.ndarray, weight: np.ndarray, component: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Pairs of texts, at most one per text, that connect all texts linked by their similarity.
+
+    Takes the shingles of all texts in text order. Texts of one component are connected already.
+    With two blocks, only texts of different blocks are compared. A text just connected is the
+    next to be compared, so the texts around a common original are soon joined.
+    """
+    n, component, across = len(component), component.copy(), block.min() != block.max()
+    order = np.argsort(hashes, kind="stable")
+    holders, held = doc[order], weight[order]
+    starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    lengths = np.diff(starts, append=len(order))
+    shingle = np.empty(len(order), np.int64)
+    shingle[order] = np.repeat(np.arange(len(starts)), lengths)
+    rows, total, places = np.searchsorted(doc, np.arange(n + 1)), np.bincount(doc, weight, n), np.arange(len(order))
+    waiting, pairs = np.ones(n, bool), [np.zeros((0, 2), np.int64)]
+    for first in range(n):
+        following = [first]
+        while following:
+            text = following.pop()
+            others = waiting & (component != component[text])
+            if across:
+                others &= block != block[text]
+            if not waiting[text] or not others.any():
+                waiting[text] = False
+                continue
+            waiting[text] = False
+            own = slice(rows[text], rows[text + 1])
+            at = ragged(places, starts[shingle[own]], lengths[shingle[own]])
+            shared = np.bincount(holders[at], np.minimum(held[at], np.repeat(weight[own], lengths[shingle[own]])), n)
+            near = np.flatnonzero(others & (shared / np.maximum(total + total[text] - shared, 1e-12) >= SIMILARITY))
+            joined, one = np.unique(component[near], return_index=True)
+            component[np.isin(component, joined)] = component[text]
+            pairs.append(np.stack([np.full(len(one), text), near[one]], axis=1))
+            following.extend(near.tolist())
+    return np.concatenate(pairs)
+
+
+def _held(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return common.staged(texts.join(wanted.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-candidates")
+
+
+def _connected_in_buckets(members: DataFrame, texts: DataFrame, frequent) -> DataFrame:
+    """Links ``a, b`` that connect the similar texts of every bucket.
+
+    ``members`` has ``band, key, doc_id, bytes, component``. A bucket needs work if it has more
+    than two texts and not all are in the component of its first text. The texts outside that
+    component are compared with all others, in pairs of blocks.
+    """
+    digests = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"digest_{i}") for i in range(2)]
+    buckets = (members.groupBy("band", "key").agg(F.min_by("component", "doc_id").alias("settled"), F.min("component").alias("least"),
+                                                  F.max("component").alias("most"), F.count(F.lit(1)).alias("n"), *digests)
+               .filter("n > 2 AND least != most")
+               .groupBy("n", "digest_0", "digest_1", "settled").agg(F.min(F.struct("band", "key")).alias("bucket"))  # equal buckets once
+               .select("bucket.*", "settled"))
+    outside = F.col("component") != F.col("settled")
+    chosen = common.staged(members.join(buckets, ["band", "key"]).withColumn("outside", outside).drop("settled"), "near-buckets")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(F.sum(F.when(rows, F.col("bytes")).otherwise(0)) / BLOCK_BYTES).cast("int")
+
+    sizes = chosen.groupBy("band", "key").agg(blocks(F.lit(True)).alias("all"), blocks(F.col("outside")).alias("out"), blocks(~F.col("outside")).alias("in"))
+    small, place = F.col("all") == 1, F.xxhash64("doc_id")
+    dealt = (chosen.join(sizes, ["band", "key"])
+             .withColumn("block", F.when(small, 0).when(F.col("outside"), F.pmod(place, "out")).otherwise(F.col("out") + F.pmod(place, "in")).cast("int"))
+             .withColumn("last", F.when(small, 0).otherwise(F.col("out") + F.col("in") - 1)))
+    block = F.col("block")
+    later = F.transform(F.filter(F.sequence("block", "last"), lambda j: block < F.col("out")), lambda j: F.struct(block.alias("i"), j.alias("j")))
+    earlier = F.transform(F.filter(F.sequence(F.lit(0), F.col("out") - 1), lambda i: i < block), lambda i: F.struct(i.alias("i"), block.alias("j")))
+    rows = (dealt.select("band", "key", "doc_id", "component", "block", F.explode(F.concat(later, earlier)).alias("pair"))
+            .select("band", "key", "pair.*", "doc_id", "component", "block").join(_held(texts, chosen.select("doc_id")), "doc_id"))
+
+    def connect(table: pa.Table) -> pa.Table:
+        found, done = [], 0
+        for part in chunks(iter(table.to_batches()), "text", CHUNK_BYTES):
+            doc, hashes, counts = shingles(part.column("text").cast(pa.binary()).to_pylist())
+            found.append((doc + done, hashes, weights(hashes, counts, frequent.value)))
+            done += part.num_rows
+        pairs = connections(*map(np.concatenate, zip(*found)), table.column("component").to_numpy(), table.column("block").to_numpy())
+        ids = table.column("doc_id").to_numpy()
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    return common.staged(rows.groupBy("band", "key", "i", "j").applyInArrow(connect, "a long, b long"), "near-connections")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     """Add ``similarity`` to pairs ``a, b`` of document ids."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    held = common.staged(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-candidates")
+    held = _held(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
     left, right = (held.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,30 +308,26 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id``: the smallest id among the documents linked by near-duplicate texts.
 
-    Equal texts are one text. The others of a band's bucket are compared with its first text;
-    those that differ from it are compared again in the finer buckets of two bands. Every
-    step is linear in the documents, however large a group is. Null texts and texts without a
-    word stay alone; rows with the same ``doc_id`` count as one document.
+    Equal texts are one text. The others of a band's bucket are compared with its first text,
+    which settles most buckets in linear time. In the rest, all texts not yet connected are
+    compared with each other. Null texts and texts without a word stay alone; rows with the
+    same ``doc_id`` count as one document.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
     frequent = spark.sparkContext.broadcast(common_shingles(texts.select("text"), docs.count()))
     signed = common.staged(_signatures(texts, frequent), "near-signatures")
     worded = signed.filter(F.size("bands") > 0)
-    first = worded.groupBy("copy").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
+    first = worded.groupBy("copy").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("bytes").alias("bytes"))
     first = common.staged(first.filter("first is not null"), "near-texts")
 
-    def stars(keyed: DataFrame) -> DataFrame:
-        heads = keyed.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-        return keyed.join(heads, ["band", "key"]).filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-
-    single = first.select(F.col("first").alias("doc_id"), F.posexplode("bands").alias("band", "key"))
-    links = _verified(stars(single), texts, frequent)
-    doubtful = links.filter(F.col("similarity") < SIMILARITY).select(F.col("b").alias("first")).distinct()
-    double = F.transform("bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + 1) % BANDS)))
-    finer = first.join(doubtful, "first", "left_semi").select(F.col("first").alias("doc_id"), F.posexplode(double).alias("band", "key"))
-    more = _verified(stars(finer).join(links, ["a", "b"], "left_anti"), texts, frequent)
-    near = connected_components(links.unionByName(more).filter(F.col("similarity") >= SIMILARITY))
+    single = first.select(F.col("first").alias("doc_id"), "bytes", F.posexplode("bands").alias("band", "key"))
+    heads = single.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    stars = single.join(heads, ["band", "key"]).filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    near = connected_components(_verified(stars, texts, frequent).filter(F.col("similarity") >= SIMILARITY))
+    members = single.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    more = _connected_in_buckets(members, texts, frequent)
+    near = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     classes = first.join(near, first["first"] == near["node"], "left").select("copy", F.coalesce("component", "first").alias("class_id"))
     return (signed.withColumn("copy", F.when(F.size("bands") > 0, F.col("copy"))).join(classes, "copy", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))

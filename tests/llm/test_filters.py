@@ -79,6 +79,20 @@ def test_near_texts(spark):
     assert near_texts.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def edited_copies(count: int) -> tuple[str, list[str]]:
+    """A made-up text and copies near to it but not to each other."""
+    words = prose(5, 400).split()
+    return " ".join(words), [" ".join(f"edit{i}" if k % 100 == 5 * i else w for k, w in enumerate(words)) for i in range(count)]
+
+
+@pytest.mark.parametrize("block_bytes", [4_000_000, 20_000])
+def test_copies_are_joined_by_an_original_that_is_not_first(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_texts, "BLOCK_BYTES", block_bytes)
+    original, copies = edited_copies(20)
+    table = spark.createDataFrame([*enumerate(copies), (99, original), (100, prose(6, 400))], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_texts.near_duplicate_classes(table).collect()} == {**dict.fromkeys([*range(20), 99], 0), 100: 100}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     agree, exact, none = [], [], (np.zeros(0, np.int64), np.zeros(0))
     for seed in range(40):
