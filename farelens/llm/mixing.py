@@ -3,7 +3,8 @@
 The schedule has 2^16 slots of equally many words. Slot ``i`` goes to the source whose share
 of the cumulative targets holds the ``i``-th van der Corput point, so every stretch of the
 schedule has nearly the same mix. Each source's shuffled documents, laid end to end, are cut
-into blocks of one slot's words; the source's ``k``-th slot takes its ``k``-th block.
+into blocks of one slot's words; the source's ``k``-th slot takes its ``k``-th block. The last
+block ends at the source's target, so small sources share slots and none is left out.
 """
 
 from __future__ import annotations
@@ -51,10 +52,12 @@ def schedule(targets: DataFrame, block: float) -> DataFrame:
     """Slots in order with the source and the block each one takes: ``source_id, block, slot``.
 
     The van der Corput points of a full power of two are its equally spaced fractions in
-    bit-reversed order, so a source's points are the fractions inside its interval.
+    bit-reversed order, so a source's points are the fractions from the start of its interval,
+    as many as its target has blocks, the last one counted whole.
     """
-    first, end = F.ceil(F.col("before") / block), F.ceil((F.col("before") + F.col("target")) / block)
-    last = F.least(end, F.lit(1 << SCHEDULE_BITS)) - 1
+    final = F.lit((1 << SCHEDULE_BITS) - 1)
+    first = F.least(F.floor(F.col("before") / block), final)
+    last = F.least(first + F.ceil(F.col("target") / block) - 1, final)
     points = (targets.filter(last >= first)
               .select("source_id", F.explode(F.sequence(first, last)).alias("point")))
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), SCHEDULE_BITS, "0")), 2, 10).cast("long")
@@ -66,7 +69,7 @@ def mix(docs: DataFrame) -> DataFrame:
     """Pieces of documents with the slots that take them.
 
     Returns ``doc_id, place, size, source_size, target, copy, words, slot``: at least one row
-    per input row, ``words`` counting the piece and ``slot`` null where the mix leaves it out.
+    per input row, ``words`` counting the piece up to the source's target and ``slot`` null where the mix leaves it out.
     ``place`` tells repeated rows apart. Null texts have no words, null sources form one
     source, an empty table gives no rows. A document is taken at most twice.
     """
@@ -85,7 +88,7 @@ def mix(docs: DataFrame) -> DataFrame:
               .withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(
                   F.ceil((F.col("_from") + 1) / block) - 1, F.ceil(F.col("_to") / block) - 1))
                   .otherwise(F.array(F.lit(-1).cast("long"))))))
-    overlap = (F.least(F.col("_to"), F.floor((F.col("block") + 1) * F.lit(block)))
+    overlap = (F.least(F.col("_to"), F.ceil("target"), F.floor((F.col("block") + 1) * F.lit(block)))
                - F.greatest(F.col("_from"), F.floor(F.col("block") * F.lit(block))))
     return (pieces.withColumn("words", F.greatest(overlap, F.lit(0)).cast("long"))
             .join(schedule(targets, block), ["source_id", "block"], "left")
