@@ -17,8 +17,12 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the base rules or the learned decision list reject."""
-    return rules.kept_documents(docs, common.read_table(spark, tables_dir, "labels"))
+    """Drop documents that the base rules or the learned decision list reject.
+
+    The list is learned from the whole table: earlier stages leave too few bad examples.
+    """
+    labels, examples = (common.read_table(spark, tables_dir, name) for name in ("labels", "documents"))
+    return rules.kept_documents(docs, labels, examples)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -179,15 +179,15 @@ def verdict(rules: list[Rule]) -> Column:
     return F.lit(True) if decision is None else decision.otherwise(True)
 
 
-def judge(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, examples: DataFrame | None = None) -> DataFrame:
     """Add ``_stats``, ``_base_failed`` and ``_kept`` to every document.
 
-    The list is learned from at most ``limit`` labelled documents outside the held-out third
-    that pass the base rules. Null and empty texts have no words and fail; without labels of
+    The list is learned from at most ``limit`` labelled documents of ``examples`` (by default
+    ``docs``) outside the held-out third that pass the base rules. Null and empty texts have no words and fail; without labels of
     both kinds the base rules decide alone.
     """
     chosen = training_labels(labels, "quality", limit)
-    sample = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).filter(~base_failed())
+    sample = with_statistics((docs if examples is None else examples).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).filter(~base_failed())
     rules = learn_rules(common.staged(sample.select("doc_id", "_label", *[c.alias(n) for n, c in ratios().items()]), "rule-sample"))
     rows = with_statistics(docs).withColumn("_base_failed", base_failed()).withColumns(ratios())
     return rows.withColumn("_kept", ~F.col("_base_failed") & verdict(rules)).drop(*RATIOS)
@@ -200,8 +200,8 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.col(f"_stats.{name}") for name in COUNTS], F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"))
 
 
-def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
+def kept_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The documents that pass rules learned from ``examples``, with their columns unchanged."""
     names = [f"_c{i}" for i in range(len(docs.columns))]
     carried = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)], "doc_id", "text")
-    return judge(carried, labels).filter("_kept").select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names)])
+    return judge(carried, labels, examples=examples).filter("_kept").select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names)])

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from farelens.llm import near_texts, near_vectors, quality, rules, toxicity
 
 WORDS = "river stone market window letter garden winter copper silver bridge candle forest".split()
@@ -122,3 +123,12 @@ def test_near_vectors_match_brute_force(spark):
         label = np.where(near, label, len(rows)).min(axis=1)
     assert [found[i].component_id for i in range(len(rows))] == label.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
+
+
+def test_rules_are_learned_from_documents_that_earlier_stages_dropped(spark, scratch_dir):
+    docs = spark.createDataFrame([(i, junk(i) if i % 4 == 0 else prose(i)) for i in range(400)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.filter("doc_id < 300").selectExpr("doc_id", "int(doc_id % 4 != 0) AS quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    left = docs.filter("doc_id % 4 != 0 OR doc_id >= 300")
+    kept = corpus_pipeline.keep_by_rules(spark, left, scratch_dir)
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(400) if i % 4}
