@@ -2,16 +2,15 @@
 
 Sequential covering: a rule grows by the threshold that best separates the bad documents it
 still covers from the good ones, is pruned on rows it did not grow on, and takes its documents
-out before the next rule grows. Every step reads one small histogram per statistic. The result
+out before the next rule grows. Every step tries all thresholds of a bounded sample. The result
 is an ordered Spark conditional expression that people can read and edit.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import common
@@ -32,7 +31,6 @@ RATIOS = {
     "distinct_word_share": ("n_distinct", "n_words"),
     "chars_per_word": ("word_chars", "n_words"),
 }
-QUANTILES = 40
 MAX_RULES = 8
 MAX_CONDITIONS = 3
 MIN_COVERED = 4
@@ -107,31 +105,26 @@ def ratios(stats: str = "_stats") -> dict[str, Column]:
     return {name: F.col(f"{stats}.{a}") / F.greatest(F.col(f"{stats}.{b}"), F.lit(1)) for name, (a, b) in RATIOS.items()}
 
 
-def _gain(bad: int, good: int, all_bad: int, all_good: int) -> float:
-    """FOIL's information gain of narrowing a rule to these rows."""
-    if not bad:
-        return 0.0
-    return bad * (math.log2(bad / (bad + good)) - math.log2(all_bad / (all_bad + all_good)))
+def _best_condition(rows: DataFrame) -> Condition | None:
+    """The threshold with the largest information gain (FOIL's) over the rows a rule covers.
 
-
-def _best_condition(rows: DataFrame, edges: dict[str, list[float]]) -> Condition | None:
-    """The threshold with the largest gain over the rows a rule covers, from one histogram."""
-    def passed(name: str) -> Column:
-        return F.size(F.filter(F.lit(edges[name]), lambda end: end < F.col(name)))
-
-    bins = F.explode(F.array(*[F.struct(F.lit(name).alias("ratio"), passed(name).alias("bin")) for name in edges]))
-    table = rows.select("_label", bins.alias("b")).groupBy("b.ratio", "b.bin", "_label").count().collect()
-    totals = {label: sum(r["count"] for r in table if r["_label"] == label) // len(edges) for label in (0, 1)}
-    best, choice = 0.0, None
-    for name, ends in edges.items():
-        for k, end in enumerate(ends):
-            low = {label: sum(r["count"] for r in table if r["ratio"] == name and r["_label"] == label and r["bin"] <= k) for label in (0, 1)}
-            for above in (False, True):
-                bad, good = (totals[label] - low[label] if above else low[label] for label in (0, 1))
-                gain = _gain(bad, good, totals[0], totals[1]) if bad + good < sum(totals.values()) else 0.0
-                if gain > best:
-                    best, choice = gain, Condition(name, above, end)
-    return choice
+    Every midpoint between neighbouring values is tried. The windows run over the distinct
+    values of the labelled sample, whose size is bounded.
+    """
+    names = list(RATIOS)
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.col(name).alias("value")) for i, name in enumerate(names)]))
+    counts = (rows.select("_label", pairs.alias("r")).groupBy("r.place", "r.value")
+              .agg(*[F.count_if(F.col("_label") == label).alias(name) for label, name in ((0, "bad"), (1, "good"))]))
+    upward, whole = Window.partitionBy("place").orderBy("value"), Window.partitionBy("place")
+    cuts = counts.select("place", ((F.col("value") + F.lead("value").over(upward)) / 2).alias("threshold"),
+                         *[f(name).over(w).alias(f"{prefix}{name}") for name in ("bad", "good") for f, w, prefix in ((F.sum, upward, ""), (F.sum, whole, "all_"))])
+    sides = F.array(*[F.struct(F.lit(above).alias("above"), *[(F.col(f"all_{n}") - F.col(n) if above else F.col(n)).alias(n) for n in ("bad", "good")])
+                      for above in (False, True)])
+    bad, all_bad = F.col("side.bad"), F.col("all_bad")
+    gain = F.when(bad > 0, bad * (F.log2(bad / (bad + F.col("side.good"))) - F.log2(all_bad / (all_bad + F.col("all_good")))))
+    best = (cuts.filter("threshold is not null").withColumn("side", F.explode(sides)).withColumn("gain", gain).filter("gain > 0")
+            .orderBy(F.desc("gain"), "place", "threshold", "side.above").select("place", "side.above", "threshold").first())
+    return Condition(names[best["place"]], best["above"], best["threshold"]) if best else None
 
 
 def learn_rules(labelled: DataFrame) -> list[Rule]:
@@ -141,13 +134,11 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     covers enough bad documents; the list ends with the first that isn't.
     """
     grow = F.pmod(F.xxhash64("doc_id", F.lit("grow")), F.lit(3)) > 0
-    quantiles = labelled.agg(*[F.percentile_approx(name, [i / QUANTILES for i in range(1, QUANTILES)], 10_000) for name in RATIOS]).first()
-    edges = {name: sorted(set(values)) for name, values in zip(RATIOS, quantiles) if values}
     rules: list[Rule] = []
     rest = labelled.withColumn("_grow", grow)
-    while edges and len(rules) < MAX_RULES:
+    while len(rules) < MAX_RULES:
         rule: Rule = ()
-        while len(rule) < MAX_CONDITIONS and (found := _best_condition(rest.filter(_matches(rule) & F.col("_grow")), edges)):
+        while len(rule) < MAX_CONDITIONS and (found := _best_condition(rest.filter(_matches(rule) & F.col("_grow")))):
             rule += (found,)
         if not rule:
             break

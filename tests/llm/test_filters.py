@@ -132,3 +132,10 @@ def test_rules_are_learned_from_documents_that_earlier_stages_dropped(spark, scr
     left = docs.filter("doc_id % 4 != 0 OR doc_id >= 300")
     kept = corpus_pipeline.keep_by_rules(spark, left, scratch_dir)
     assert {r.doc_id for r in kept.collect()} == {i for i in range(400) if i % 4}
+
+
+def test_rules_find_rare_junk_with_one_extreme_value(spark):
+    columns = [f"double({'if(id % 100 = 0, 0.5, id % 997 / 10000)' if name == 'capitals_per_word' else 0}) AS {name}" for name in rules.RATIOS]
+    rows = spark.range(4000).selectExpr("id AS doc_id", "int(id % 100 != 0) AS _label", *columns)
+    learned = rules.learn_rules(rows)
+    assert {r.doc_id for r in rows.filter(~rules.verdict(learned)).collect()} == set(range(0, 4000, 100))
