@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
@@ -33,6 +34,22 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             begin = end
 
 
+def texts_of(column: pa.Array) -> list[str]:
+    """Texts of a string column: empty where null, ill-formed bytes as the replacement character."""
+    try:
+        return [text or "" for text in column.to_pylist()]
+    except UnicodeDecodeError:
+        return [(data or b"").decode("utf-8", "replace") for data in column.cast(pa.binary()).to_pylist()]
+
+
+def hand_back_memory() -> None:
+    """Return freed memory to the system: worker processes live on after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the slices ``values[starts[i]:starts[i] + lengths[i]]``."""
     total = int(lengths.sum())
