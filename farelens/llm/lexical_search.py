@@ -193,7 +193,9 @@ def _search_block(docs: DataFrame, items: Items, top: int) -> DataFrame:
     weights = np.zeros(len(items.vocabulary), np.int64)
     for row in holders:
         weights[row["term"]] = math.floor(1000 * math.log((2 * documents + 2) / (2 * row["count"] + 1)))
-    ordered = common.staged(_vectors(counted, weights, documents, all_terms).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "term-vectors")
+    ordered = common.staged(_vectors(counted, weights, documents, all_terms)
+                            .repartitionByRange(F.desc("length"), F.xxhash64("doc_id"))  # copies have equal lengths
+                            .sortWithinPartitions(F.desc("length")), "term-vectors")
     bars = np.ones(len(items.ids), np.int64)
     cut = ordered.agg(F.percentile_approx("length", 1 - FIRST_SHARE)).first()[0] or 0.0
     first = common.staged(_found(ordered.filter(F.col("length") >= cut), items, weights, bars, top), "longest-found")
