@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import common
-from farelens.llm.batches import UnitEncoder, chunks, clean_text, ragged
+from farelens.llm.batches import UnitEncoder, chunks, hand_back_memory, ragged, texts_of
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The published split pattern of the rank files.
@@ -28,6 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_RANK = np.iinfo(np.int32).max
 MATRIX_CELLS = 1 << 18
 LONGEST_ROW = 256
+QUEUED = 100_000
 
 
 class PairTable:
@@ -114,26 +116,40 @@ class BytePairCodec:
             ranks[every[inner], at[inner]] = self.pairs.find(best[inner], ids[every[inner], at[inner] + 1])
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
-        """The same merges for one very long piece, with a heap of pairs in place of a matrix row."""
-        ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-        first = self.pairs.find(ids[:-1], ids[1:])
-        heap = [(int(first[i]), int(i), int(ids[i]), int(ids[i + 1])) for i in np.flatnonzero(first < NO_RANK)]
-        heapq.heapify(heap)
-        while heap:
-            merged, i, left, right = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != left or j >= len(ids) or ids[j] != right:
-                continue
-            ids[i], ids[j], after[i] = merged, -1, after[j]
-            if after[j] < len(ids):
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(ids):
-                    rank = int(self.pairs.find(ids[a:a + 1], ids[b:b + 1])[0])
-                    if rank < NO_RANK:
-                        heapq.heappush(heap, (rank, int(a), int(ids[a]), int(ids[b])))
-        return ids[ids >= 0]
+        """The same merges for one very long piece, with a queue of pairs in place of a matrix row.
+
+        Pairs of the piece's own bytes are sorted once; only pairs made by merges enter a heap.
+        """
+        first = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        ranks = self.pairs.find(first[:-1], first[1:]).astype(np.int64)
+        waiting = ranks * len(first) + np.arange(len(ranks))
+        waiting = np.sort(waiting[ranks < NO_RANK])
+        ids, after, before = (array("q", values.astype(np.int64).tobytes()) for values in (first, np.arange(1, len(first) + 1), np.arange(-1, len(first) - 1)))
+        known: dict[tuple[int, int], int] = {}
+
+        def rank(left: int, right: int) -> int:
+            if (left, right) not in known:
+                known[left, right] = int(self.pairs.find(np.array([left]), np.array([right]))[0])
+            return known[left, right]
+
+        made: list[int] = []
+        for start in range(0, len(waiting) + 1, QUEUED):
+            queue = waiting[start:start + QUEUED].tolist()
+            queue.reverse()
+            more = start + QUEUED < len(waiting)
+            while queue or made and not more:
+                merged, i = divmod(queue.pop() if queue and (not made or queue[-1] <= made[0]) else heapq.heappop(made), len(first))
+                j = after[i]
+                if ids[i] < 0 or j >= len(first) or rank(ids[i], ids[j]) != merged:
+                    continue
+                ids[i], ids[j], after[i] = merged, -1, after[j]
+                if after[j] < len(first):
+                    before[after[j]] = i
+                for a, b in ((before[i], i), (i, after[i])):
+                    if a >= 0 and b < len(first) and (found := rank(ids[a], ids[b])) < NO_RANK:
+                        heapq.heappush(made, found * len(first) + a)
+        done = np.frombuffer(ids, np.int64)
+        return done[done >= 0].astype(np.int32)
 
     def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
         out: list = [None] * len(pieces)
@@ -195,20 +211,19 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     other columns, repeated rows and their values pass through.
     """
     shared = _rank_file(docs.sparkSession, ranks)
-    rows = docs.drop("ids").withColumn("_clean", clean_text())
+    rows = docs.drop("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in chunks(batches, "_clean"):
-            ids, counts = codec.units(batch.column("_clean").to_pylist())
+        for batch in chunks(batches, "text"):
+            ids, counts = codec.units(texts_of(batch.column("text")))
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                names=[*batch.schema.names[:-1], "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
+                                             names=[*batch.schema.names, "ids"])
         codec.units.clear()
+        hand_back_memory()
 
-    schema = rows.drop("_clean").withColumn("ids", F.lit(None).cast("array<int>")).schema
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, rows.withColumn("ids", F.lit(None).cast("array<int>")).schema)
 
 
 def decode(rows: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -227,6 +242,7 @@ def decode(rows: DataFrame, ranks: str | None = None) -> DataFrame:
                 data, ends = codec.decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
                 binary = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], binary], names=[*part.schema.names[:-1], "decoded"])
+        hand_back_memory()
 
     return rows.mapInArrow(run, rows.drop("ids").withColumn("decoded", F.lit(None).cast("binary")).schema)
 

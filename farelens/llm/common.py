@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens import session
+from farelens.session import scratch_path
 
 # A word is a run of characters other than ASCII white space.
 BLANKS = r"\x20\x09-\x0D"
@@ -16,15 +14,6 @@ HASH_BITS = 31
 ROWS_PER_BUCKET = 2_000
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the session's checkpoint folder; a local one only where none is set."""
-    try:
-        return session.scratch_path(spark, label)
-    except ValueError:
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="farelens-"))
-        return session.scratch_path(spark, label)
-
-
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` below the shared checkpoint folder and read them back.
 

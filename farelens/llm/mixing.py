@@ -1,20 +1,23 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The schedule has 2^16 slots of equally many words. Slot ``i`` goes to the source whose share
-of the cumulative targets holds the ``i``-th van der Corput point, so every stretch of the
-schedule has nearly the same mix. Each source's shuffled documents, laid end to end, are cut
-into blocks of one slot's words; the source's ``k``-th slot takes its ``k``-th block. The last
+The schedule has slots of equally many words, about a thousand. Slot ``i`` goes to the source
+whose share of the cumulative targets holds the ``i``-th van der Corput point, so every stretch
+of the schedule has nearly the same mix. Each source's shuffled documents, laid end to end, are
+cut into blocks of one slot's words; the source's ``k``-th slot takes its ``k``-th block. A
+document belongs where its first word falls, and the mix is written in slot order. The last
 block ends at the source's target, so small sources share slots and none is left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import common
 
-SCHEDULE_BITS = 16
+SLOT_WORDS = 1_000
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_PASSES = 2
@@ -48,74 +51,73 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
             .select("source", "source_size", "source_id", "target", "before"))
 
 
-def schedule(targets: DataFrame, block: float) -> DataFrame:
-    """Slots in order with the source and the block each one takes: ``source_id, block, slot``.
+def slot_of_block(first: Column, last: Column, block: Column, bits: int) -> Column:
+    """The slot that takes a source's ``block``-th block of words.
 
     The van der Corput points of a full power of two are its equally spaced fractions in
-    bit-reversed order, so a source's points are the fractions from the start of its interval,
-    as many as its target has blocks, the last one counted whole.
+    bit-reversed order. The source owns the fractions from ``first`` to ``last``; its blocks go to
+    them in slot order. The wanted fraction is found from its lowest bit up, by counting how many
+    of the source's fractions end in the bits so far.
     """
-    final = F.lit((1 << SCHEDULE_BITS) - 1)
-    first = F.least(F.floor(F.col("before") / block), final)
-    last = F.least(first + F.ceil(F.col("target") / block) - 1, final)
-    points = (targets.filter(last >= first)
-              .select("source_id", F.explode(F.sequence(first, last)).alias("point")))
-    slot = F.conv(F.reverse(F.lpad(F.bin("point"), SCHEDULE_BITS, "0")), 2, 10).cast("long")
-    taken = Window.partitionBy("source_id").orderBy("slot")
-    return points.select("source_id", slot.alias("slot")).withColumn("block", F.row_number().over(taken).cast("long") - 1)
-
-
-def mix(docs: DataFrame) -> DataFrame:
-    """Pieces of documents with the slots that take them.
-
-    Returns ``doc_id, place, size, source_size, target, copy, words, slot``: at least one row
-    per input row, ``words`` counting the piece up to the source's target and ``slot`` null where the mix leaves it out.
-    ``place`` tells repeated rows apart. Null texts have no words, null sources form one
-    source, an empty table gives no rows. A document is taken at most twice.
+    def step(state: Column, bit: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(2).cast("long"), bit)
+        ending = state["ending"]
+        count = F.floor((last - ending) / size) - F.floor((first - 1 - ending) / size)
+        later = state["left"] >= count
+        return F.struct(F.when(later, state["left"] - count).otherwise(state["left"]).alias("left"),
+                        F.when(later, ending + (size / 2).cast("long")).otherwise(ending).alias("ending"),
+                        (state["slot"] * 2 + later.cast("long")).alias("slot"))
+
+    zero = F.lit(0).cast("long")
+    start = F.struct(block.cast("long").alias("left"), zero.alias("ending"), zero.alias("slot"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(bits - 1)), start, step, lambda state: state["slot"])
+
+
+def mix(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Copies of documents in the mix, with the slot at which each one begins.
+
+    Returns ``doc_id, place, size, source_size, target, copy, ahead, words, slot`` and the columns
+    ``carried``: ``MAX_PASSES`` rows per input row, ``ahead`` counting the source's words before
+    the copy and ``words`` those of the copy up to the source's target; ``slot`` is null where the
+    mix leaves the copy out. ``place`` tells repeated rows apart. Null texts have no words, null
+    sources form one source, an empty table gives no rows.
     """
-    points = common.staged(docs.select(
-        "doc_id", "source", F.regexp_count(common.text_or_empty(), F.lit(common.WORD)).cast("long").alias("size"),
-        common.hash31("doc_id", "text").alias("_order"), F.monotonically_increasing_id().alias("place")), "mix-points")
-    targets = common.staged(source_targets(points.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
-    count = points.count()
-    words = targets.agg(F.sum("target")).first()[0] or 0.0
-    block = max(words, 1.0) / (1 << SCHEDULE_BITS)
-    known = points.join(targets.drop("before"), points["source"].eqNullSafe(targets["source"])).drop("source")
-    lined = common.running_sum(known, "source_id", "_order", ["doc_id", "place"], F.col("size"), "_start", count)
-    begin = F.col("_start") + F.col("copy") * F.col("source_size")
-    pieces = (lined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
-              .withColumn("_from", begin).withColumn("_to", F.col("_from") + F.col("size"))
-              .withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(
-                  F.ceil((F.col("_from") + 1) / block) - 1, F.ceil(F.col("_to") / block) - 1))
-                  .otherwise(F.array(F.lit(-1).cast("long"))))))
-    overlap = (F.least(F.col("_to"), F.ceil("target"), F.floor((F.col("block") + 1) * F.lit(block)))
-               - F.greatest(F.col("_from"), F.floor(F.col("block") * F.lit(block))))
-    return (pieces.withColumn("words", F.greatest(overlap, F.lit(0)).cast("long"))
-            .join(schedule(targets, block), ["source_id", "block"], "left")
-            .select("doc_id", "place", "size", "source_size", "target", "copy", "words", "slot"))
+    known = docs.select(F.col("doc_id").alias("doc_id"), F.col("source").alias("_source"), *carried,
+                        F.regexp_count(common.text_or_empty(), F.lit(common.WORD)).cast("long").alias("size"),
+                        common.hash31("doc_id", "text").alias("_order"), F.monotonically_increasing_id().alias("place"))
+    sums = common.staged(known.groupBy(F.col("_source").alias("source")).agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows")), "mix-sources")
+    targets = common.staged(source_targets(sums.drop("_rows")), "mix-targets")
+    count = sums.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+    words = max(targets.agg(F.sum("target")).first()[0] or 0.0, 1.0)
+    bits = max(1, math.ceil(math.log2(words / SLOT_WORDS))) if words > SLOT_WORDS else 1
+    block, final = words / (1 << bits), F.lit((1 << bits) - 1).cast("long")
+    lined = common.running_sum(known.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("_source", "source"),
+                               "source_id", "_order", ["doc_id", "place"], F.col("size"), "_start", count)
+    first = F.least(F.floor(F.col("before") / block), final)
+    last = F.least(first + F.greatest(F.ceil(F.col("target") / block), F.lit(1)) - 1, final)
+    copies = (lined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
+              .withColumn("ahead", F.col("_start") + F.col("copy") * F.col("source_size"))
+              .withColumn("words", F.greatest(F.least(F.col("size"), F.ceil("target") - F.col("ahead")), F.lit(0)).cast("long")))
+    slot = slot_of_block(first, last, F.least(F.floor(F.col("ahead") / block), last - first), bits)
+    return (copies.withColumn("slot", F.when(F.col("words") > 0, slot))
+            .select("doc_id", "place", *carried, "size", "source_size", "target", "copy", "ahead", "words", "slot"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document, repeats counted."""
-    pieces = mix(common.read_table(spark, tables_dir, "documents"))
-    return (pieces.groupBy("doc_id", "place", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0)).alias("taken"))
-            .drop("place"))
+    """How many words the mix takes of every document, repeats counted, and the first slot that takes it."""
+    copies = mix(common.read_table(spark, tables_dir, "documents"))
+    return (copies.groupBy("doc_id", "place", "size", "source_size", "target")
+            .agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot")).drop("place"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents the mix takes, with the columns of ``docs``; one taken twice comes twice.
+    """The documents the mix takes, whole and in slot order, with the columns of ``docs``.
 
-    The document at which a source reaches its target is cut after its last taken word, and
-    its ``n_chars`` follows the cut text. ``doc_id`` must identify the rows.
+    Any stretch of the result has nearly the target mix. A document taken twice comes twice; the
+    one at which a source meets its target is taken if that brings the source nearer to it.
     """
-    taken = (mix(docs).filter(F.col("slot").isNotNull())
-             .groupBy("doc_id", "copy", "size").agg(F.sum("words").alias("_words")).filter("_words > 0"))
-    words = F.split("text", f"(?<=[{common.BLANKS}])(?=[^{common.BLANKS}])")
-    leading = F.when(F.col("text").rlike(f"^[{common.BLANKS}]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(words, F.lit(1), (F.col("_words") + leading).cast("int")), "")
-    rows = docs.join(taken.withColumnRenamed("size", "_all").drop("copy"), "doc_id").withColumn("_cut", F.col("_words") < F.col("_all"))
-    changed = {"text": F.when(F.col("_cut"), cut).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_cut"), F.char_length(cut).cast("long")).otherwise(F.col("n_chars"))
-    return rows.withColumns(changed).select(*docs.columns)
+    names = [f"_c{i}" for i in range(len(docs.columns))]
+    rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)], "doc_id", "source", "text")
+    nearer = (F.col("words") > 0) & (2 * F.col("ahead") + F.col("size") <= 2 * F.col("target"))
+    return (mix(rows, tuple(names)).filter(nearer).orderBy("slot", "ahead", "place")
+            .select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names)]))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import common
-from farelens.llm.batches import chunks, clean_text, ragged
+from farelens.llm.batches import chunks, clean_text, hand_back_memory, ragged
 from farelens.operators.graph import connected_components
 
 SHINGLE = 5
@@ -109,6 +109,7 @@ def _document_counts(texts: DataFrame) -> DataFrame:
         part = TaskContext.get().partitionId()
         rows = [packed(i, part, row) for i, row in enumerate(totals.reshape(-1, width)) if row.any()]
         yield pa.RecordBatch.from_pylist(rows, schema)
+        hand_back_memory()
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(width, np.int64)
@@ -189,6 +190,7 @@ def _signatures(texts: DataFrame, frequent) -> DataFrame:
             offsets = pa.array(np.concatenate([[0], np.cumsum(has)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("copy"), pc.binary_length(batch.column("text")).cast(pa.int64()),
                                               pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))], names=["doc_id", "copy", "bytes", "bands"])
+        hand_back_memory()
 
     return texts.select("doc_id", "text", F.md5("text").alias("copy")).mapInArrow(run, "doc_id long, copy string, bytes long, bands array<long>")
 
@@ -300,6 +302,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
             for part in chunks(iter([batch]), "text_b", CHUNK_BYTES):
                 found = similarities(*(part.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")), frequent.value)
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(found)], names=["a", "b", "similarity"])
+        hand_back_memory()
 
     rows = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return common.staged(rows.mapInArrow(run, "a long, b long, similarity double"), "near-links")

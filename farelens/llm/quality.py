@@ -186,5 +186,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score reaches ``GOOD_AT``, with their columns unchanged."""
-    scored = score_quality(docs, labels, "_quality_score")
-    return scored.filter(F.col("_quality_score") >= GOOD_AT).select(*docs.columns)
+    score = "_quality_score"
+    while score in docs.columns:
+        score += "_"
+    return score_quality(docs, labels, score).filter(F.col(score) >= GOOD_AT).drop(score)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm import common
-from farelens.llm.batches import chunks, clean_text
+from farelens.llm.batches import chunks, hand_back_memory, texts_of
 from farelens.llm.labelled import TRAINING_DOCUMENTS, training_texts
 
 SIZES = (3, 4, 5, 6)
@@ -114,14 +114,15 @@ def score_texts(docs: DataFrame, model, name: str = "score") -> DataFrame:
     Null texts count as empty; an existing column of that name is replaced, others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.drop(name).withColumn("_clean", clean_text())
+    rows = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "_clean"):
-            scores = shared.value.scores(batch.column("_clean").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=[*batch.schema.names[:-1], name])
+        for batch in chunks(batches, "text"):
+            scores = shared.value.scores(texts_of(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, name])
+        hand_back_memory()
 
-    return rows.mapInArrow(run, rows.drop("_clean").withColumn(name, F.lit(0.0)).schema)
+    return rows.mapInArrow(run, rows.withColumn(name, F.lit(0.0)).schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:

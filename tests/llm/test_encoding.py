@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelens.llm import bpe, chat, mixing, sharding, token_files
+from farelens.llm import bpe, chat, sharding, token_files
 
 TEXTS = ["", " ", "a  b", "foo\n bar ", "x" * 3000, "don't we'll  \t ok", "日本語 текст 123 4567!!??   x", "\x1c a \x1f", "a b c " * 300,
          *["".join(random.Random(i).choices("ab  \n\t'é1.,sT ", k=i % 60)) for i in range(400)]]
@@ -33,6 +33,21 @@ def test_byte_pairs_match_the_library_and_decode(docs):
     assert all(bytes(row.decoded).decode() == (row.text or "") for row in bpe.decode(rows).collect())
 
 
+def test_one_long_unbroken_piece_is_merged_as_the_library_does():
+    with open(bpe.rank_path(), "rb") as file:
+        data = file.read()
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, special_tokens={}, mergeable_ranks={base64.b64decode(t): int(r) for t, r in map(bytes.split, data.splitlines())})
+    codec = bpe.BytePairCodec(data)
+    for text in ("a" * 300_000, "".join(random.Random(1).choices("thenaio", k=200_000))):
+        assert codec.encode_pieces([text.encode()])[0].tolist() == library.encode_ordinary(text)
+
+
+def test_columns_named_like_helpers_keep_their_values(docs):
+    clashing = docs.selectExpr("'mine' AS _clean", "*", "'own' AS _words")
+    assert {(r["_clean"], r["_words"]) for r in bpe.encode(clashing).collect()} == {("mine", "own")}
+    assert bpe.encode(docs.limit(0)).count() == 0
+
+
 def test_direct_ids_give_any_position():
     ids = np.random.default_rng(0).integers(0, 1 << 18, 5000)
     ids[::3] %= 200
@@ -88,17 +103,3 @@ def test_shards_have_nearly_equal_bytes_and_gapless_slots(sources):
     assert max(total) - min(total) < 4 * max(r.size for r in rows)
     assert all(sorted(r.slot for r in shard) == list(range(len(shard))) for shard in shards)
     assert sharding.shard_by_metadata(sources.limit(0)).count() == 0
-
-
-def test_mix_meets_its_targets(sources):
-    pieces = mixing.mix(sources).toPandas()
-    taken = pieces[pieces.slot.notna()].groupby(["source_size", "target"]).words.sum().reset_index()
-    assert (abs(taken.words - taken.target) <= 0.01 * taken.target + 5).all()
-    assert abs(taken.target.sum() - 1.5 * taken.source_size.sum()) < 1
-    per_document = pieces[pieces.slot.notna()].groupby(["place", "size"]).words.sum().reset_index()
-    assert (per_document.words <= 2 * per_document["size"]).all()
-    mixed = mixing.mixed_documents(sources)
-    assert mixed.columns == sources.columns
-    words = sum(len((r.text or "").split()) for r in mixed.collect())
-    assert abs(words - taken.words.sum()) <= 2
-    assert mixing.mix(sources.limit(0)).count() == 0

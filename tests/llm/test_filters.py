@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from farelens.llm import labelled as labelled_module
 from farelens.llm import near_texts, near_vectors, quality, rules, toxicity
 
 WORDS = "river stone market window letter garden winter copper silver bridge candle forest".split()
@@ -40,6 +41,22 @@ def test_held_out_documents_are_told_apart(labelled, score, label, expected):
     assert np.mean([(r.score >= 0.5) == expected(r.doc_id) for r in rows if r.doc_id < 400]) > 0.97
 
 
+def test_classifiers_keep_columns_named_like_helpers(labelled):
+    docs, labels = labelled
+    clashing = docs.selectExpr("*", "'mine' AS _clean", "'own' AS _quality_score")
+    kept = quality.good_documents(clashing, labels)
+    assert kept.columns == clashing.columns
+    assert {(r["_clean"], r["_quality_score"]) for r in kept.collect()} == {("mine", "own")}
+
+
+def test_training_texts_stay_below_their_bound(labelled, monkeypatch):
+    docs, labels = labelled
+    whole = labelled_module.training_texts(docs, labels, "quality")[0]
+    monkeypatch.setattr(labelled_module, "TRAINING_BYTES", 20_000)
+    some = labelled_module.training_texts(docs, labels, "quality")[0]
+    assert 0 < sum(len(t.encode()) for t in some) <= 20_000 and set(some) < set(whole)
+
+
 def test_classifiers_without_labels_or_rows(spark, labelled):
     docs, labels = labelled
     assert len({r.score for r in quality.score_quality(docs, labels.limit(0)).collect()}) == 1
