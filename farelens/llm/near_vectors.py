@@ -9,6 +9,7 @@ connection per vector, never its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -109,8 +110,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = COSINE) ->
     """``vec_id, n_links, component_id, kept`` for every row.
 
     Equal vectors are compared once and counted with their copies. Vectors that are null,
-    zero or empty or hold null or non-finite components link with nothing; vectors of another
-    length than most are compared only when equal. Repeated ids count as separate rows.
+    zero or empty or hold null or non-finite components link with nothing; vectors link only with
+    others of their length. Repeated ids count as separate rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -118,9 +119,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = COSINE) ->
     good = common.staged(rows.filter(usable), "vectors")
     distinct = common.staged(good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
                              .select("vec_id", "copies", "embedding"), "distinct-vectors")
-    size = distinct.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length = size["size"] if size else 0
-    links = _links(distinct.filter(F.size("embedding") == length), length, threshold)
+    # One comparison per vector length, of which there are as many as embedding models.
+    lengths = sorted(row[0] for row in distinct.select(F.size("embedding")).distinct().collect())
+    links = reduce(DataFrame.unionByName, [_links(distinct.filter(F.size("embedding") == length), length, threshold) for length in lengths or [0]])
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
     known = (distinct.join(counts, "vec_id", "left").join(roots, "vec_id", "left")

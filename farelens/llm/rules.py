@@ -41,7 +41,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add ``_stats``, a struct of counts over the whole text, by column expressions alone.
 
     Repeated windows are found by sorting 64-bit values that hold the hash of three words above
-    their position, so neighbours with equal hashes are the repeats.
+    their position. Neighbours with equal hashes are repeats if their words are equal too.
     """
     text = common.text_or_empty()
     rows = docs.withColumn("_words", F.array_remove(F.split(text, f"[{common.BLANKS}]+"), ""))
@@ -51,11 +51,15 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "shiftleft", F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2)), F.col("_bits")).bitwiseOR(i.cast("long")))
     rows = rows.withColumn("_sorted", F.sort_array(packed))
 
+    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
+
     def same(a: Column, b: Column) -> Column:
-        return F.coalesce(F.call_function("shiftright", a.bitwiseXOR(b), F.col("_bits")) == 0, F.lit(False))
+        equal = F.call_function("shiftright", a.bitwiseXOR(b), F.col("_bits")) == 0
+        for k in range(WINDOW):
+            equal = equal & (F.get("_words", (a.bitwiseAND(place) + k).cast("int")) == F.get("_words", (b.bitwiseAND(place) + k).cast("int")))
+        return F.coalesce(equal, F.lit(False))
 
     repeats = F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i - 1)) | same(x, F.get("_sorted", i + 1)))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
     rows = rows.withColumn("_places", F.sort_array(F.transform(repeats, lambda x: x.bitwiseAND(place))))
     covered = F.aggregate(F.transform("_places", lambda p, i: F.least(F.lit(WINDOW).cast("long"), F.coalesce(
         p - F.get("_places", i - 1), F.lit(WINDOW).cast("long")))), F.lit(0).cast("long"), lambda total, x: total + x)

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from farelens.llm import labelled as labelled_module
@@ -78,6 +79,13 @@ def test_statistics_match_brute_force(spark):
     assert {r[0]: tuple(r[1:]) for r in rows} == {i: brute_counts(t) for i, t in enumerate(texts)}
 
 
+def test_millions_of_different_words_are_not_repeats(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda i: i.cast("string")), " ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    stats = rules.with_statistics(docs).select("_stats.n_words", "_stats.n_repeat_words").first()
+    assert tuple(stats) == (4_000_000, 0)
+
+
 def test_rules_drop_junk_and_keep_columns(spark, labelled):
     docs, labels = labelled
     clashing = docs.selectExpr("*", "'mine' AS _kept", "1 AS n_words")
@@ -142,6 +150,14 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_near_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.1]), (2, [1.0, 0.01, 0.1]), (3, [0.0, 1.0]), (4, [0.01, 1.0]), (5, [1.0, 0.0]), (6, [0.0, 1.0, 0.0]), (7, [0.0, 1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicate_vectors(table)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 6)}
+    assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_rules_are_learned_from_documents_that_earlier_stages_dropped(spark, scratch_dir):
     docs = spark.createDataFrame([(i, junk(i) if i % 4 == 0 else prose(i)) for i in range(400)], "doc_id long, text string")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
