@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast on request; a catalogue has a few hundred rows.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -39,8 +39,8 @@ def route_hierarchy(catalogue: DataFrame, companies: DataFrame, associations: Da
     if with_trunk:
         cols.append(F.col("c.identificador_troncal").alias("troncal"))
     cols.append(F.col("c.ruta_hex").alias("ruta_hex"))
-    return (c.join(F.broadcast(e), F.col("c.id_eot_catalogo") == F.col("e.cod_catalogo"))
-             .join(F.broadcast(g), F.col("e.gre_id") == F.col("g.gre_id"))
+    return (c.join(bounded_broadcast(e), F.col("c.id_eot_catalogo") == F.col("e.cod_catalogo"))
+             .join(bounded_broadcast(g), F.col("e.gre_id") == F.col("g.gre_id"))
              .select(*cols))
 
 

@@ -36,12 +36,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.calendar import event_date, event_hour
 from ..functions.predicates import OPERATING_EVENTS, fare_validation, operating_event
 from ..operators.presence import enrich_services, is_small
-from ..schemas import EVENT_COLUMNS, EVENT_DAY, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
+from ..schemas import EVENT_COLUMNS, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
 
 TS = "fechahoraevento"
 BATCH_COLUMN = "lote"
 PRESENCE_KEYS = ["idsam", "idrutaestacion", "fecha", "hora"]
-CLEAN_TABLE = T.StructType([*TRANSACTIONS_WITH_UPLOAD.fields, T.StructField(EVENT_DAY, T.DateType()),
+EVENT_MONTH = "mes_evento"
+CLEAN_TABLE = T.StructType([*TRANSACTIONS_WITH_UPLOAD.fields, T.StructField(EVENT_MONTH, T.DateType()),
                             T.StructField(BATCH_COLUMN, T.LongType())])
 
 
@@ -146,21 +147,23 @@ def dedup_to(stream: DataFrame, sink: str, checkpoint: str, available_now: bool
     streaming state grows with the history and a re-upload is recognised however
     late it comes. Each micro-batch is reduced to one row per event, with its
     earliest upload time, and compared with earlier batches' rows of the same
-    event dates. Its own partitions are left out, so a replay gives the same rows.
+    event months. Its own partitions are left out, so a replay gives the same rows.
+    A batch writes few files per event month, however many tasks and dates it has.
     """
     def emit(batch: DataFrame, batch_id: int) -> None:
+        month = F.trunc(event_date(TS), "month")
         events = (batch.groupBy(*EVENT_COLUMNS).agg(F.min(UPLOAD_TIME).alias(UPLOAD_TIME))
-                  .withColumn(EVENT_DAY, event_date(TS)))
+                  .withColumn(EVENT_MONTH, month))
         if batch_id > 0:
-            # Calendar dates in one batch: few, whatever the number of events.
-            dates = [row[0] for row in batch.select(event_date(TS)).distinct().collect()]
+            # Calendar months in one batch: few, whatever the number of events.
+            months = [row[0] for row in batch.select(month).distinct().collect()]
             passed = (batch.sparkSession.read.schema(CLEAN_TABLE).parquet(sink)
                       .where((F.col(BATCH_COLUMN) < batch_id)
-                             & (F.col(EVENT_DAY).isin(dates) | F.col(EVENT_DAY).isNull()))
+                             & (F.col(EVENT_MONTH).isin(months) | F.col(EVENT_MONTH).isNull()))
                       .select(*[F.col(c).alias(f"{c}_previo") for c in EVENT_COLUMNS]))
             same = [F.col(c).eqNullSafe(F.col(f"{c}_previo")) for c in EVENT_COLUMNS]
             events = events.join(passed, reduce(Column.__and__, same), "left_anti")
-        write_batch(events, sink, batch_id, EVENT_DAY)
+        write_batch(events.hint("rebalance", EVENT_MONTH), sink, batch_id, EVENT_MONTH)
 
     return _start(stream.select(*EVENT_COLUMNS, UPLOAD_TIME), checkpoint, emit, available_now,
                   processing_time)
