@@ -8,11 +8,13 @@ source columns (NULL equal to NULL); the upload time is not part of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import event_key
+from ..functions.calendar import event_date
+from ..functions.text import event_key, upper_code
 from ..schemas import EVENT_COLUMNS, UPLOAD_TIME
+from .dimensions import bounded_broadcast
 
 
 def dedup_events(taps: DataFrame) -> DataFrame:
@@ -56,3 +58,32 @@ def route_conflicts(taps: DataFrame) -> DataFrame:
             .withColumn("rutas", (F.size("lista") + F.col("con_nulo")).cast("long"))
             .where(F.col("rutas") > 1)
             .select("idsam", "consecutivoevento", "rutas", "filas", "lista"))
+
+
+def recovered_routes(taps: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The likely route of events with a copy whose route is missing or not catalogued.
+
+    ``fuente`` is ``copia`` where another copy has a known route (the one uploaded last, then the
+    smallest code), and ``vecinos`` where the bus's nearest events before and after, on the same
+    date, all have one route. Otherwise both columns are NULL.
+    """
+    event, ts = ["idsam", "consecutivoevento", "fechahoraevento"], "fechahoraevento"
+    known = bounded_broadcast(catalogue.select(upper_code("ruta_hex").alias("_code")).where("_code IS NOT NULL").distinct().withColumn("_known", F.lit(True)))
+    rows = (taps.select(*event, UPLOAD_TIME, upper_code("idrutaestacion").alias("_code")).join(known, "_code", "left")
+            .groupBy(*event, "_code", "_known").agg(F.max(UPLOAD_TIME).alias(UPLOAD_TIME)))
+    last = F.max(F.when(F.col("_known"), F.col(UPLOAD_TIME)))
+    events = (rows.groupBy(*event).agg(last.alias("_last"), F.count_if(F.col("_known").isNull()).alias("_lacking")))
+    own = (rows.where("_known").join(events.where("_last IS NOT NULL"), event).where(F.col(UPLOAD_TIME) == F.col("_last"))
+           .groupBy(*event).agg(F.min("_code").alias("_own")))
+    events = events.join(own, event, "left").withColumn("_date", event_date(ts))
+    # Events at one instant are neighbours together: their smallest and largest route tell whether they agree.
+    instants = events.groupBy("idsam", "_date", ts).agg(F.min("_own").alias("low"), F.max("_own").alias("high"))
+    order = Window.partitionBy("idsam", "_date").orderBy(ts)
+    seen = F.when(F.col("low").isNotNull(), F.struct("low", "high"))
+    around = instants.select("idsam", ts, F.last(seen, True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_before"),
+                             F.first(seen, True).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("_after"))
+    agreed = ((F.col("_before.low") == F.col("_before.high")) & (F.col("_before.low") == F.col("_after.low")) & (F.col("_after.low") == F.col("_after.high")))
+    neighbour = F.when(agreed, F.col("_before.low"))
+    return (events.where("_lacking > 0").join(around, ["idsam", ts])
+            .select(*event, F.coalesce("_own", neighbour).alias("idrutaestacion"),
+                    F.when(F.col("_own").isNotNull(), "copia").when(neighbour.isNotNull(), "vecinos").alias("fuente")))

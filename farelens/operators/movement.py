@@ -77,15 +77,16 @@ def route_headways(taps: DataFrame) -> DataFrame:
                  F.min("_gap").alias("intervalo_min_seg"), F.max("_gap").alias("intervalo_max_seg")))
 
 
-def card_transfers(taps: DataFrame, limit_minutes: int = 60) -> DataFrame:
-    """Successive validations of one card on two routes, at most the limit apart, per date and route pair.
-
-    A card has one validation per instant: the one uploaded last, then the smallest route.
-    """
+def card_validations(taps: DataFrame) -> DataFrame:
+    """One validation per card and instant: the one uploaded last, then the smallest route."""
     chosen = F.min(F.struct(latest_first("fechahoracarga").alias("late"), upper_code(ROUTE).alias(ROUTE)))
-    taps = (taps.where(fare_validation() & F.col(CARD).isNotNull() & F.col(ROUTE).isNotNull())
+    return (taps.where(fare_validation() & F.col(CARD).isNotNull() & F.col(ROUTE).isNotNull())
             .groupBy(CARD, TS).agg(chosen.alias("_row")).select(CARD, TS, F.col(f"_row.{ROUTE}").alias(ROUTE)))
-    return (with_previous(taps, CARD, ROUTE)
+
+
+def card_transfers(taps: DataFrame, limit_minutes: int = 60) -> DataFrame:
+    """Successive validations of one card on two routes, at most the limit apart, per date and route pair."""
+    return (with_previous(card_validations(taps), CARD, ROUTE)
             .where((F.col(f"anterior.{ROUTE}") != F.col(ROUTE))
                    & (F.col(TS) <= F.col(f"anterior.{TS}") + minutes(limit_minutes)))
             .groupBy("fecha", F.col(f"anterior.{ROUTE}").alias("ruta_origen"), F.col(ROUTE).alias("ruta_destino"), CARD)
@@ -190,26 +191,62 @@ def holiday_levels(taps: DataFrame, holidays: DataFrame) -> DataFrame:
                     F.try_divide("_on_weekdays", "_weekdays").alias("buses_laborable")))
 
 
-def fare_settlement(taps: DataFrame, catalogue: DataFrame, companies: DataFrame) -> DataFrame:
-    """Charges and reversals per company and date, each event once.
+def fare_copies(taps: DataFrame) -> DataFrame:
+    """Rows that move money: ``idsam``, ``consecutivoevento``, ``fechahoracarga`` and ``_copy``, smallest for the copy that counts.
 
-    The copy of an event uploaded last counts. Money on routes with no company or
-    several is kept under a NULL company, so the totals add up to all events.
+    Of an event's copies the one uploaded last counts, then the largest amount.
     """
-    amount, money = F.col("montoevento"), "decimal(28,2)"
+    amount = F.col("montoevento")
     copy = F.struct(latest_first("fechahoracarga").alias("late"), (-amount).alias("less"),
                     F.col(ROUTE).isNull().alias("none"), F.col(ROUTE), F.col(TS))
-    events = (taps.where((amount < 0) | ((F.col("tipoevento") == 4) & amount.isNotNull()))
-              .groupBy("idsam", "consecutivoevento").agg(F.min(copy).alias("_copy"))
+    return (taps.where((amount < 0) | ((F.col("tipoevento") == 4) & amount.isNotNull()))
+            .select("idsam", "consecutivoevento", "fechahoracarga", copy.alias("_copy")))
+
+
+def route_owners(catalogue: DataFrame, companies: DataFrame) -> DataFrame:
+    """``_route`` (upper case), ``cod_catalogo`` and ``eot_nombre`` of routes that belong to one company."""
+    names = companies.where("cod_catalogo IS NOT NULL").groupBy("cod_catalogo").agg(F.min("eot_nombre").alias("eot_nombre"))
+    return (catalogue.select(upper_code("ruta_hex").alias("_route"), F.col("id_eot_catalogo").alias("cod_catalogo"))
+            .join(names, "cod_catalogo").groupBy("_route")
+            .agg(F.min("cod_catalogo").alias("cod_catalogo"), F.max("cod_catalogo").alias("_other"), F.min("eot_nombre").alias("eot_nombre"))
+            .where("cod_catalogo = _other").drop("_other"))
+
+
+def fare_settlement(taps: DataFrame, catalogue: DataFrame, companies: DataFrame) -> DataFrame:
+    """Charges and reversals per company and date, each event once.
+
+    Money on routes with no company or several is kept under a NULL company, so the totals add
+    up to all events.
+    """
+    money = "decimal(28,2)"
+    events = (fare_copies(taps).groupBy("idsam", "consecutivoevento").agg(F.min("_copy").alias("_copy"))
               .select(event_date(F.col(f"_copy.{TS}")).alias("fecha"), upper_code(F.col(f"_copy.{ROUTE}")).alias("_route"),
                       (-F.col("_copy.less")).alias("_amount")))
-    names = companies.where("cod_catalogo IS NOT NULL").groupBy("cod_catalogo").agg(F.min("eot_nombre").alias("eot_nombre"))
-    owners = (catalogue.select(upper_code("ruta_hex").alias("_route"), F.col("id_eot_catalogo").alias("cod_catalogo"))
-              .join(names, "cod_catalogo").groupBy("_route")
-              .agg(F.min("cod_catalogo").alias("cod_catalogo"), F.max("cod_catalogo").alias("_other"), F.min("eot_nombre").alias("eot_nombre"))
-              .where("cod_catalogo = _other").drop("_other"))
     charged = F.sum(F.when(F.col("_amount") >= 0, F.col("_amount")).otherwise(0)).cast(money)
     reversed_ = F.sum(F.when(F.col("_amount") < 0, F.col("_amount")).otherwise(0)).cast(money)
-    return (events.join(bounded_broadcast(owners), "_route", "left").groupBy("fecha", "cod_catalogo", "eot_nombre")
+    return (events.join(bounded_broadcast(route_owners(catalogue, companies)), "_route", "left").groupBy("fecha", "cod_catalogo", "eot_nombre")
             .agg(charged.alias("cobros"), reversed_.alias("reversos"))
             .withColumn("neto", (F.col("cobros") + F.col("reversos")).cast(money)))
+
+
+def settlement_changes(taps: DataFrame, catalogue: DataFrame, companies: DataFrame, closing_day: int = 6) -> DataFrame:
+    """Each month's net fares per company as known when the month was settled, and as known now.
+
+    A month is settled at the start of a day of the next month, from the rows uploaded by then. A
+    later copy can move an event to another company or month, so the copy that counted is
+    chosen for every month in which the event has one.
+    """
+    event = ["idsam", "consecutivoevento"]
+    month = F.trunc(event_date(F.col(f"_copy.{TS}")), "month")
+    copies = fare_copies(taps)
+    now = copies.groupBy(*event).agg(F.min("_copy").alias("_copy")).select(month.alias("mes"), "_copy", F.lit(False).alias("_settled"))
+    closing = F.date_add(F.add_months("mes", 1), closing_day - 1).cast("timestamp_ntz")
+    settled = (copies.join(copies.select(*event, month.alias("mes")).distinct(), event).where(F.col("fechahoracarga") < closing)
+               .groupBy(*event, "mes").agg(F.min("_copy").alias("_copy")).where(month == F.col("mes"))
+               .select("mes", "_copy", F.lit(True).alias("_settled")))
+    amount, money = -F.col("_copy.less"), "decimal(28,2)"
+    net = [F.coalesce(F.sum(F.when(F.col("_settled") == flag, amount)), F.lit(0)).cast(money).alias(name) for flag, name in ((True, "neto_cierre"), (False, "neto_actual"))]
+    return (now.unionByName(settled).withColumn("_route", upper_code(F.col(f"_copy.{ROUTE}")))
+            .join(bounded_broadcast(route_owners(catalogue, companies)), "_route", "left")
+            .groupBy("mes", "cod_catalogo", "eot_nombre").agg(*net)
+            .withColumn("ajuste", (F.col("neto_actual") - F.col("neto_cierre")).cast(money)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.calendar import add_months, month_start, week_start
-from ..operators import devices, events, quality
+from ..operators import clocks, devices, events, quality
 from ..sources import tables
 from .defaults import HISTORY_START, LATE_UPLOAD_SECONDS, REPORT_DATE
 
@@ -71,6 +71,16 @@ def operating_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.operating_calendar(read_transactions(spark, tables_dir))
 
 
+def device_clock_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely true times of events stamped by a wrong clock, so that reports count them on the right date."""
+    return clocks.corrected_times(read_transactions(spark, tables_dir))
+
+
+def recover_event_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes of events sent without a usable one, so that their fares and service find a company."""
+    return events.recovered_routes(read_transactions(spark, tables_dir), tables.read_catalogue(spark, tables_dir))
+
+
 def device_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.device_daily_summary(read_transactions(spark, tables_dir))
 
@@ -231,3 +241,32 @@ FROM spans s JOIN op ON op.fecha BETWEEN s.primera AND s.ultima
 WHERE NOT EXISTS (SELECT 1 FROM served v WHERE v.idrutaestacion = s.idrutaestacion
                   AND v.fecha = op.fecha)
 """
+
+DEVICE_CLOCK_CORRECTION_SQL = """
+WITH e AS (SELECT idsam, consecutivoevento, fechahoraevento, min(fechahoracarga) AS carga,
+                  date_diff('microsecond', fechahoraevento, min(fechahoracarga)) AS delay
+           FROM c_transacciones GROUP BY 1, 2, 3),
+good AS (SELECT * FROM e WHERE delay BETWEEN 0 AND 90 * 86400000000),
+usual AS (SELECT idsam, quantile_disc(delay, 0.5) AS usual FROM good GROUP BY 1),
+wrong AS (SELECT e.*, coalesce(usual, (SELECT quantile_disc(delay, 0.5) FROM good)) AS usual
+          FROM e LEFT JOIN usual USING (idsam) WHERE NOT delay BETWEEN 0 AND 90 * 86400000000)
+SELECT idsam, consecutivoevento, fechahoraevento, carga, carga - to_microseconds(usual) AS hora_estimada,
+       (usual - delay) / 1e6 AS desfase_seg
+FROM wrong
+"""
+
+RECOVER_EVENT_ROUTES_SQL = """
+WITH rows AS (SELECT idsam AS i, consecutivoevento AS c, fechahoraevento AS t, fechahoracarga AS up, upper(idrutaestacion) AS r,
+                     coalesce(upper(idrutaestacion) IN (SELECT upper(ruta_hex) FROM catalogo_rutas WHERE ruta_hex IS NOT NULL), false) AS known
+              FROM c_transacciones),
+own AS (SELECT i, c, t, r FROM rows WHERE known QUALIFY row_number() OVER (PARTITION BY i, c, t ORDER BY up DESC, r) = 1),
+lacking AS (SELECT DISTINCT i, c, t FROM rows WHERE NOT known),
+near AS (SELECT l.i, l.c, l.t,
+                (SELECT list(DISTINCT r) FROM own WHERE own.i = l.i AND own.t = (SELECT max(o.t) FROM own o WHERE o.i = l.i AND o.t::DATE = l.t::DATE AND o.t <= l.t)) AS b,
+                (SELECT list(DISTINCT r) FROM own WHERE own.i = l.i AND own.t = (SELECT min(o.t) FROM own o WHERE o.i = l.i AND o.t::DATE = l.t::DATE AND o.t >= l.t)) AS a
+         FROM lacking l)
+SELECT i AS idsam, c AS consecutivoevento, t AS fechahoraevento,
+       coalesce(own.r, CASE WHEN len(a) = 1 AND a = b THEN a[1] END) AS idrutaestacion,
+       CASE WHEN own.r IS NOT NULL THEN 'copia' WHEN len(a) = 1 AND a = b THEN 'vecinos' END AS fuente
+FROM near LEFT JOIN own USING (i, c, t)
+"""

@@ -51,6 +51,13 @@ def company_fare_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     tables.read_companies(spark, tables_dir))
 
 
+def settlement_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late uploads and late route corrections add to or take from months already settled."""
+    return movement.settlement_changes(tables.read_transactions(spark, tables_dir),
+                                       tables.read_catalogue(spark, tables_dir),
+                                       tables.read_companies(spark, tables_dir))
+
+
 BUS_RUNS_SQL = """
 WITH marks AS (SELECT DISTINCT idsam, fechahoraevento AS t, upper(idrutaestacion) AS r FROM c_transacciones
                WHERE tipoevento IN (4, 8) AND idrutaestacion IS NOT NULL),
@@ -146,3 +153,21 @@ SELECT fecha, cod_catalogo, eot_nombre, sum(greatest(a, 0))::DECIMAL(28, 2) AS c
        sum(least(a, 0))::DECIMAL(28, 2) AS reversos, sum(a)::DECIMAL(28, 2) AS neto
 FROM money LEFT JOIN owners USING (r) GROUP BY ALL
 """
+
+SETTLEMENT_ADJUSTMENTS_SQL = """
+WITH money AS (
+  SELECT idsam, consecutivoevento AS c, fechahoracarga AS up, fechahoraevento AS t, idrutaestacion AS r, montoevento AS a,
+         date_trunc('month', fechahoraevento)::DATE AS mes
+  FROM c_transacciones WHERE a < 0 OR tipoevento = 4 AND a IS NOT NULL),
+months AS (SELECT DISTINCT mes AS m FROM money),
+closed AS (SELECT m, mes, r, a FROM months JOIN money ON up < m + INTERVAL 1 MONTH + INTERVAL 5 DAY
+           QUALIFY row_number() OVER (PARTITION BY m, idsam, c ORDER BY up DESC, a DESC, r NULLS LAST, t) = 1),
+latest AS (SELECT mes, r, a FROM money QUALIFY row_number() OVER (PARTITION BY idsam, c ORDER BY up DESC, a DESC, r NULLS LAST, t) = 1),
+parts AS (SELECT mes, upper(r) AS r, a AS then_, 0 AS now_ FROM closed WHERE m = mes UNION ALL SELECT mes, upper(r), 0, a FROM latest),
+owners AS (SELECT upper(ruta_hex) AS r, min(cod_catalogo) AS cod_catalogo, min(eot_nombre) AS eot_nombre
+           FROM catalogo_rutas JOIN eots ON id_eot_catalogo = cod_catalogo
+           GROUP BY 1 HAVING count(DISTINCT cod_catalogo) = 1)
+SELECT mes, cod_catalogo, eot_nombre, sum(then_)::DECIMAL(28, 2) AS neto_cierre, sum(now_)::DECIMAL(28, 2) AS neto_actual,
+       (sum(now_) - sum(then_))::DECIMAL(28, 2) AS ajuste
+FROM parts LEFT JOIN owners USING (r) GROUP BY ALL
+"""

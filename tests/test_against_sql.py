@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import analytics, catalog, feed, movement, regularity, services, validations
+from farelens.plans import analytics, catalog, feed, movement, network, regularity, services, validations
 
 from .oracle import assert_same_rows, duck
 
@@ -93,6 +93,10 @@ CASES = {
     "stop_od_matrix": (movement.stop_od_matrix, movement.STOP_OD_MATRIX_SQL),
     "holiday_service_levels": (movement.holiday_service_levels, movement.HOLIDAY_SERVICE_LEVELS_SQL),
     "company_fare_settlement": (movement.company_fare_settlement, movement.COMPANY_FARE_SETTLEMENT_SQL),
+    "settlement_adjustments": (movement.settlement_adjustments, movement.SETTLEMENT_ADJUSTMENTS_SQL),
+    "impossible_card_travel": (network.impossible_card_travel, network.IMPOSSIBLE_CARD_TRAVEL_SQL),
+    "device_clock_correction": (feed.device_clock_correction, feed.DEVICE_CLOCK_CORRECTION_SQL),
+    "recover_event_routes": (feed.recover_event_routes, feed.RECOVER_EVENT_ROUTES_SQL),
 }
 
 ORDERED = {"daily_services", "daily_services_half_open"}
