@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import event_date, event_hour, restrict_event_days, ts_literal
 from ..operators import presence, quality
+from ..session import scratch_path
 from ..sources import tables
 from ..sources.catalog_tables import replace_table
 from .defaults import HISTORY_START, REPORT_DATE
@@ -87,14 +88,11 @@ def company_service_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Backfill: daily services for every run date of the history.
 # --------------------------------------------------------------------------
 
-def services_for_run_dates(taps: DataFrame, catalogue: DataFrame, first: dt.date,
-                           last: dt.date, catalogue_is_small: bool | None = None) -> DataFrame:
-    """Daily services for every run date in ``[first, last]`` in one pass.
+def presence_by_run_date(taps: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Distinct device-hours of every run date in ``[first, last]`` in one pass, ``as_of`` first.
 
     Run date A covers ``[A - 1 day 00:00, A 00:00]`` inclusive, so a row belongs
-    to run date ``fecha + 1``, and also to ``fecha`` when it is at exactly
-    midnight. The distinct is keyed by run date and tuple, the catalogue join
-    is a broadcast, and the result carries ``as_of`` as its first column.
+    to run date ``fecha + 1``, and also to ``fecha`` when it is at exactly midnight.
     """
     ts = F.col("fechahoraevento")
     lo = dt.datetime.combine(first - dt.timedelta(days=1), dt.time())
@@ -106,12 +104,10 @@ def services_for_run_dates(taps: DataFrame, catalogue: DataFrame, first: dt.date
                     (ts == F.to_date(ts).cast("timestamp_ntz")).alias("medianoche")))
     run_dates = F.when(F.col("medianoche"), F.array(F.date_add("fecha", 1), F.col("fecha"))) \
         .otherwise(F.array(F.date_add("fecha", 1)))
-    tuples = (rows.select(F.explode(run_dates).alias("as_of"), "idsam", "idrutaestacion",
-                          "fecha", "hora")
-              .where((F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last)))
-              .distinct())
-    return presence.enrich_services(tuples, catalogue, extra=["as_of"],
-                                    catalogue_is_small=catalogue_is_small)
+    return (rows.select(F.explode(run_dates).alias("as_of"), "idsam", "idrutaestacion",
+                        "fecha", "hora")
+            .where((F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last)))
+            .distinct())
 
 
 def written_run_dates(spark: SparkSession, target: str) -> set[dt.date]:
@@ -125,6 +121,9 @@ def backfill_daily_services(spark: SparkSession, tables_dir: str, target: str,
                             redo: list[dt.date] | None = None) -> list[dt.date]:
     """Write daily services for every run date in ``[first, last]``, partitioned by ``as_of``.
 
+    The feed is read once: the device-hours of all wanted dates are staged below the
+    shared checkpoint folder, in date order, and the jobs read their dates from there.
+
     Resumable: run dates already written are skipped, and each job of up to
     ``days_per_job`` consecutive dates commits its partitions together, so a
     stop loses at most the job in flight. ``redo`` recomputes exactly those
@@ -147,8 +146,14 @@ def backfill_daily_services(spark: SparkSession, tables_dir: str, target: str,
             chunks.append([d])
     # The catalogue is the same for every job, so its size is checked once.
     small = presence.is_small(catalogue) if chunks else None
+    if chunks:
+        staged = scratch_path(spark, "device-hours")
+        hours = presence_by_run_date(taps, todo[0], todo[-1])
+        hours.repartitionByRange("as_of", "idsam").sortWithinPartitions("as_of").write.parquet(staged)
+        hours = spark.read.schema(hours.schema).parquet(staged)
     for chunk in chunks:
-        rows = services_for_run_dates(taps, catalogue, chunk[0], chunk[-1], small)
+        wanted = hours.where(F.col("as_of").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        rows = presence.enrich_services(wanted, catalogue, extra=["as_of"], catalogue_is_small=small)
         # Rebalancing by run date groups each date's rows into few files, and
         # lets adaptive execution split a date that holds many rows.
         (rows.hint("rebalance", "as_of").write.mode("overwrite")

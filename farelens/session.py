@@ -35,17 +35,13 @@ def build_session(app_name: str = "farelens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or set on the Spark context.
 
     Jobs that cut lineage or stage intermediate tables write below it, so the
     files live on storage every executor can reach.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; set it to a folder on shared storage")
     return root.rstrip("/")
