@@ -127,7 +127,9 @@ def score_texts(docs: DataFrame, model, name: str = "score") -> DataFrame:
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Fit on the training third's complement and score all documents in [0, 1]."""
-    return score_texts(docs, fit(*training_texts(docs, labels, "toxic", limit)))
+    model = fit(*training_texts(docs, labels, "toxic", limit))
+    hand_back_memory()
+    return score_texts(docs, model)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
