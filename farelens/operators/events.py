@@ -48,16 +48,20 @@ def route_conflicts(taps: DataFrame) -> DataFrame:
     """(idsam, consecutivoevento) groups whose rows carry more than one route value.
 
     NULL counts as a value in ``rutas``; ``lista`` holds the distinct non-NULL
-    codes sorted by code point (bounded by the number of route codes).
+    codes sorted by code point (bounded by the number of route codes). Most
+    events have one route: their smallest and largest code tell, and only the
+    others' codes are listed.
     """
-    return (taps.where(F.col("idsam").isNotNull() & F.col("consecutivoevento").isNotNull())
-            .groupBy("idsam", "consecutivoevento")
-            .agg(F.array_sort(F.collect_set("idrutaestacion")).alias("lista"),
-                 F.max(F.col("idrutaestacion").isNull().cast("int")).alias("con_nulo"),
-                 F.count(F.lit(1)).alias("filas"))
-            .withColumn("rutas", (F.size("lista") + F.col("con_nulo")).cast("long"))
-            .where(F.col("rutas") > 1)
-            .select("idsam", "consecutivoevento", "rutas", "filas", "lista"))
+    event, route = ["idsam", "consecutivoevento"], F.col("idrutaestacion")
+    rows = taps.where(F.col("idsam").isNotNull() & F.col("consecutivoevento").isNotNull())
+    several = (rows.groupBy(*event)
+               .agg(F.min(route).alias("_low"), F.max(route).alias("_high"),
+                    F.max(route.isNull().cast("int")).alias("con_nulo"), F.count(F.lit(1)).alias("filas"))
+               .where((F.col("_low") != F.col("_high")) | ((F.col("con_nulo") == 1) & F.col("_low").isNotNull()))
+               .select(*event, "con_nulo", "filas"))
+    lists = (rows.select(*event, "idrutaestacion").join(several, event)
+             .groupBy(*event, "con_nulo", "filas").agg(F.array_sort(F.collect_set("idrutaestacion")).alias("lista")))
+    return lists.select(*event, (F.size("lista") + F.col("con_nulo")).cast("long").alias("rutas"), "filas", "lista")
 
 
 def recovered_routes(taps: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -137,8 +137,9 @@ def multi_route_devices(taps: DataFrame, codes=OPERATING_EVENTS) -> DataFrame:
     """
     return (operating_rows(taps, codes)
             .where(F.col("idrutaestacion").isNotNull())
-            .groupBy("idsam", event_date(TS).alias("fecha"))
-            .agg(F.array_sort(F.collect_set("idrutaestacion")).alias("lista"))
+            .select("idsam", event_date(TS).alias("fecha"), "idrutaestacion").distinct()
+            .groupBy("idsam", "fecha")
+            .agg(F.array_sort(F.collect_list("idrutaestacion")).alias("lista"))
             .withColumn("rutas", F.size("lista").cast("long"))
             .where(F.col("rutas") >= 2)
             .select("idsam", "fecha", "rutas", "lista"))
