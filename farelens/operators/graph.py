@@ -1,4 +1,4 @@
-"""Connected components, and groups of routes linked through shared devices.
+"""Connected components, groups of routes linked through shared devices, and the importance of linked nodes.
 
 Components are found by alternating two steps on the links. The large star points every
 larger neighbour of a node at the smallest node around it; the small star does the same for
@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .dimensions import MAX_BROADCAST_ROWS
+
+# Steps of the importance search that run as one job.
+STEPS_PER_JOB = 10
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -64,3 +68,35 @@ def route_components(edges: DataFrame, node: str = "idrutaestacion", via: str =
               .select(node, F.coalesce("component", node).alias("componente")))
     sizes = labels.groupBy("componente").agg(F.count(F.lit(1)).alias("rutas"))
     return labels.join(sizes, "componente").select(node, "componente", "rutas")
+
+
+def importance(links: DataFrame, origin: str, target: str, weight: str, follow: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+    """(node, importancia): the long-run share of steps an endless traveller spends at each node.
+
+    At a node with outgoing links the traveller follows one with probability ``follow``, in
+    proportion to ``weight``; otherwise any node is equally likely. What does not come along a link
+    thus reaches all nodes alike, so the shares are proportional to the visits v = 1 + follow * (v
+    passed along the links), which only grow when this is repeated from v = 1. As v is at least 1,
+    the search may stop once all visits still to come add up to less than ``tolerance``: each
+    share is then that close to the exact one, relative to its size.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    pairs = (links.groupBy(F.col(origin).alias("u"), F.col(target).alias("v")).agg(F.sum(weight).alias("_w"))
+             .where("u IS NOT NULL AND v IS NOT NULL AND _w > 0").checkpoint())
+    total = pairs.groupBy("u").agg(F.sum("_w").alias("_all"))
+    shares = pairs.join(total, "u").select("u", "v", (F.lit(follow) * F.col("_w") / F.col("_all")).alias("_share")).checkpoint()
+    nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct().checkpoint()
+    small = nodes.count() <= MAX_BROADCAST_ROWS
+    once = nodes.select("node", F.lit(1.0).alias("visits"))
+    visits = once
+    while True:
+        for _ in range(STEPS_PER_JOB):
+            before = visits
+            passed = shares.join(F.broadcast(before) if small else before, F.col("u") == F.col("node"))
+            visits = (passed.select(F.col("v").alias("node"), (F.col("_share") * F.col("visits")).alias("visits"))
+                      .unionByName(once).groupBy("node").agg(F.sum("visits").alias("visits")))
+        state = visits.join(before.withColumnRenamed("visits", "_before"), "node").checkpoint()
+        visits = state.select("node", "visits")
+        found, grown = state.agg(F.sum("visits"), F.sum(F.col("visits") - F.col("_before"))).first()
+        if found is None or grown * follow / (1 - follow) <= tolerance:
+            return visits.select("node", (F.col("visits") / F.lit(found)).alias("importancia"))

@@ -129,14 +129,14 @@ def stop_boardings(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, limit
             .select("fecha", "id_parada", "sentido", "nombre", "subidas"))
 
 
-def stop_trips(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, route_stops: DataFrame,
-               limit_minutes: int = 10, walk_metres: int = 2_000) -> DataFrame:
-    """Trips between boarding stop and inferred alighting stop per day type.
+def inferred_rides(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, route_stops: DataFrame, *periods: Column,
+                   limit_minutes: int = 10, walk_metres: int = 2_000) -> DataFrame:
+    """Boardings per period, route and stop with ``_from``, the stop's place on the route, and ``_end``, where the rider got off.
 
     A card's boardings on one date form a chain whose last is followed by the first. A rider
-    gets off at the later stop of the route that is nearest to the next boarding's stop.
-    Trips are counted per route and pair of stops before the search, which then works on
-    combinations of the fixed network only.
+    gets off at the later stop of the route that is nearest to the next boarding's stop; where no
+    stop fits, ``_end`` is NULL. Boardings are counted per route and pair of stops before the
+    search, which then works on combinations of the fixed network only.
     """
     rows = (taps.where(fare_validation() & F.col(CARD).isNotNull() & F.col(ROUTE).isNotNull())
             .groupBy("idsam", TS, CARD, upper_code(ROUTE).alias(ROUTE)).agg(F.max("fechahoracarga").alias("_loaded")))
@@ -149,7 +149,7 @@ def stop_trips(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, route_sto
     whole = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     following = F.when(F.count("*").over(whole) > 1, F.coalesce(F.lead("origen").over(chain), F.first("origen").over(whole)))
     legs = (boardings.withColumn("_next", following)
-            .groupBy(day_type("fecha").alias("tipo_dia"), ROUTE, "origen", "_next").agg(F.count("*").alias("viajes")))
+            .groupBy(*periods, ROUTE, "origen", "_next").agg(F.count("*").alias("viajes")))
 
     places = stops.groupBy("id_parada").agg(F.min(F.struct("x_m", "y_m")).alias("_place"))
     line = route_stops.select(upper_code("ruta_hex").alias(ROUTE), "orden", "id_parada").distinct()
@@ -161,11 +161,47 @@ def stop_trips(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, route_sto
             .join(line.join(places, "id_parada"), ROUTE)
             .withColumn("_far", across * across + up * up)
             .where((F.col("orden") > F.col("_from")) & (F.col("_far") <= walk_metres ** 2))
-            .groupBy(ROUTE, "origen", "_next").agg(F.min(F.struct("_far", "orden", "id_parada")).alias("_end")))
-    return (legs.join(ends, [ROUTE, "origen", "_next"], "left")
+            .groupBy(ROUTE, "origen", "_next", "_from").agg(F.min(F.struct("_far", "orden", "id_parada")).alias("_end")))
+    return legs.join(ends, [ROUTE, "origen", "_next"], "left")
+
+
+def stop_trips(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, route_stops: DataFrame,
+               limit_minutes: int = 10, walk_metres: int = 2_000) -> DataFrame:
+    """Trips between boarding stop and inferred alighting stop per day type."""
+    return (inferred_rides(taps, arrivals, stops, route_stops, day_type("fecha").alias("tipo_dia"),
+                           limit_minutes=limit_minutes, walk_metres=walk_metres)
             .groupBy("tipo_dia", "origen", F.col("_end.id_parada").alias("destino")).agg(F.sum("viajes").alias("viajes")))
 
 
+def route_loads(taps: DataFrame, arrivals: DataFrame, stops: DataFrame, route_stops: DataFrame, limit_minutes: int = 10) -> DataFrame:
+    """Riders who get on, get off and stay aboard at every stop of a route, per day type and hour of boarding.
+
+    Only rides with an inferred end count. ``carga_media`` is the mean load over the dates of the day
+    type that have a boarding placed at a stop.
+    """
+    rides = (inferred_rides(taps, arrivals, stops, route_stops, day_type("fecha").alias("tipo_dia"), event_hour(TS).alias("hora"),
+                            limit_minutes=limit_minutes).where("_end IS NOT NULL"))
+    group = [ROUTE, "tipo_dia", "hora"]
+    none = F.lit(0).cast("long")
+    ends = F.inline(F.array(F.struct(F.col("_from").alias("orden"), F.col("viajes").alias("_on"), none.alias("_off")),
+                            F.struct(F.col("_end.orden").alias("orden"), none.alias("_on"), F.col("viajes").alias("_off"))))
+    moves = (rides.select(*group, ends).groupBy(*group, "orden")
+             .agg(F.sum("_on").alias("subidas"), F.sum("_off").alias("bajadas")))
+    line = route_stops.groupBy(upper_code("ruta_hex").alias(ROUTE), "orden").agg(F.min("id_parada").alias("id_parada"))
+    # Every stop of the route joins as a row without riders.
+    served = moves.select(*group).distinct().join(bounded_broadcast(line), ROUTE)
+    stops_served = (served.unionByName(moves, allowMissingColumns=True).groupBy(*group, "orden")
+                    .agg(F.min("id_parada").alias("id_parada"), F.coalesce(F.sum("subidas"), none).alias("subidas"),
+                         F.coalesce(F.sum("bajadas"), none).alias("bajadas")))
+    placed = place_at_stops(taps.where(fare_validation()).select("idsam", TS).distinct(), arrivals, limit_minutes)
+    dates = (placed.where("id_parada IS NOT NULL").select(event_date(TS).alias("fecha")).distinct()
+             .groupBy(day_type("fecha").alias("tipo_dia")).agg(F.count("*").alias("_dates")))
+    so_far = Window.partitionBy(*group).orderBy("orden")
+    return (stops_served.withColumn("a_bordo", F.sum(F.col("subidas") - F.col("bajadas")).over(so_far))
+            .join(F.broadcast(dates), "tipo_dia")  # three day types at most
+            .select(*group, "orden", "id_parada", "subidas", "bajadas", "a_bordo", (F.col("a_bordo") / F.col("_dates")).alias("carga_media")))
+
+
 def holiday_levels(taps: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each route's buses on holidays beside its mean on the month's other Sundays and weekdays.
 

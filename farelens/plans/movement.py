@@ -38,6 +38,14 @@ def stop_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
                                tables.read_table(spark, tables_dir, tables.ROUTE_STOPS_TABLE))
 
 
+def route_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Riders aboard after every stop of a route, per day type and hour, to match frequencies and bus sizes to demand."""
+    return movement.route_loads(tables.read_transactions(spark, tables_dir),
+                                tables.read_table(spark, tables_dir, tables.ARRIVALS_TABLE),
+                                tables.read_table(spark, tables_dir, tables.STOPS_TABLE),
+                                tables.read_table(spark, tables_dir, tables.ROUTE_STOPS_TABLE))
+
+
 def holiday_service_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buses on public holidays beside the usual Sunday and weekday service, for holiday timetables."""
     return movement.holiday_levels(tables.read_transactions(spark, tables_dir),
@@ -105,8 +113,7 @@ SELECT t::DATE AS fecha, id_parada, sentido,
 FROM placed GROUP BY ALL
 """
 
-STOP_OD_MATRIX_SQL = f"""
-WITH {_ARRIVALS},
+_RIDES = f"""{_ARRIVALS},
 taps AS (SELECT idsam, fechahoraevento AS t, serialmediopago AS card, upper(idrutaestacion) AS r, fechahoracarga AS up
          FROM c_transacciones WHERE tipoevento = 4 AND idproducto IN ('4d4f', '4553')
            AND serialmediopago IS NOT NULL AND idrutaestacion IS NOT NULL),
@@ -114,17 +121,32 @@ placed AS (SELECT card, t, r, id_parada AS o FROM taps ASOF JOIN visits ON taps.
            WHERE t - a <= INTERVAL 10 MINUTE
            QUALIFY row_number() OVER (PARTITION BY card, t ORDER BY up DESC, r, taps.idsam) = 1),
 legs AS (SELECT row_number() OVER () AS leg, t, r, o, CASE WHEN count(*) OVER (PARTITION BY card, t::DATE) > 1 THEN
-           coalesce(lead(o) OVER w, first_value(o) OVER w) END AS n
+           coalesce(lead(o) OVER w, first_value(o) OVER w) END AS n,
+           CASE dayofweek(t) WHEN 0 THEN 'dom' WHEN 6 THEN 'sab' ELSE 'lun_vie' END AS tipo_dia,
+           (SELECT min(orden) FROM paradas_ruta AS p WHERE upper(p.ruta_hex) = r AND p.id_parada = o) AS first_orden
          FROM placed WINDOW w AS (PARTITION BY card, t::DATE ORDER BY t)),
 line AS (SELECT DISTINCT upper(ruta_hex) AS r, orden, id_parada, x_m, y_m FROM paradas_ruta JOIN paradas USING (id_parada)),
-ends AS (SELECT leg, line.id_parada AS d FROM legs JOIN line USING (r)
+ends AS (SELECT leg, line.id_parada AS d, orden AS last_orden FROM legs JOIN line USING (r)
          JOIN (SELECT DISTINCT id_parada AS n, x_m AS x, y_m AS y FROM paradas) AS aim USING (n)
-         WHERE orden > (SELECT min(orden) FROM paradas_ruta AS p WHERE upper(p.ruta_hex) = legs.r AND p.id_parada = legs.o)
-           AND (x_m - x) ** 2 + (y_m - y) ** 2 <= 4000000
-         QUALIFY row_number() OVER (PARTITION BY leg ORDER BY (x_m - x) ** 2 + (y_m - y) ** 2, orden, line.id_parada) = 1)
-SELECT CASE dayofweek(t) WHEN 0 THEN 'dom' WHEN 6 THEN 'sab' ELSE 'lun_vie' END AS tipo_dia, o AS origen, d AS destino,
-       count(*) AS viajes
-FROM legs LEFT JOIN ends USING (leg) GROUP BY ALL
+         WHERE orden > first_orden AND (x_m - x) ** 2 + (y_m - y) ** 2 <= 4000000
+         QUALIFY row_number() OVER (PARTITION BY leg ORDER BY (x_m - x) ** 2 + (y_m - y) ** 2, orden, line.id_parada) = 1)"""
+
+STOP_OD_MATRIX_SQL = f"""
+WITH {_RIDES}
+SELECT tipo_dia, o AS origen, d AS destino, count(*) AS viajes FROM legs LEFT JOIN ends USING (leg) GROUP BY ALL
+"""
+
+ROUTE_LOAD_PROFILE_SQL = f"""
+WITH {_RIDES},
+rides AS (SELECT r, tipo_dia, hour(t)::INT AS hora, first_orden, last_orden FROM legs JOIN ends USING (leg)),
+dates AS (SELECT CASE dayofweek(t) WHEN 0 THEN 'dom' WHEN 6 THEN 'sab' ELSE 'lun_vie' END AS tipo_dia, count(DISTINCT t::DATE) AS n
+          FROM (SELECT idsam, fechahoraevento AS t FROM c_transacciones WHERE tipoevento = 4 AND idproducto IN ('4d4f', '4553')) AS b
+          ASOF JOIN visits ON b.idsam = visits.idsam AND b.t >= visits.a WHERE t - a <= INTERVAL 10 MINUTE GROUP BY 1),
+places AS (SELECT upper(ruta_hex) AS r, orden, min(id_parada) AS id_parada FROM paradas_ruta GROUP BY 1, 2)
+SELECT r AS idrutaestacion, tipo_dia, hora, orden, id_parada, count(*) FILTER (first_orden = orden) AS subidas,
+       count(*) FILTER (last_orden = orden) AS bajadas, count(*) FILTER (first_orden <= orden AND last_orden > orden) AS a_bordo,
+       count(*) FILTER (first_orden <= orden AND last_orden > orden) / any_value(n) AS carga_media
+FROM rides JOIN places USING (r) JOIN dates USING (tipo_dia) GROUP BY r, tipo_dia, hora, orden, id_parada
 """
 
 HOLIDAY_SERVICE_LEVELS_SQL = """

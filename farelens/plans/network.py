@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import movement, network
+from ..operators import graph, movement, network
 from ..sources import tables
 
 
@@ -21,6 +21,14 @@ def stop_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   for name in (tables.ARRIVALS_TABLE, tables.STOPS_TABLE, tables.ROUTE_STOPS_TABLE)))
 
 
+def stop_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops that observed travel leads to, directly and through other busy stops, to choose places for interchanges."""
+    trips = movement.stop_trips(tables.read_transactions(spark, tables_dir),
+                                *(tables.read_table(spark, tables_dir, name)
+                                  for name in (tables.ARRIVALS_TABLE, tables.STOPS_TABLE, tables.ROUTE_STOPS_TABLE)))
+    return graph.importance(trips, "origen", "destino", "viajes").withColumnRenamed("node", "id_parada")
+
+
 def impossible_card_travel(spark: SparkSession, tables_dir: str, metres_per_second: float = 25.0) -> DataFrame:
     """Cards used at two places too far apart for the time between, a sign of copied cards."""
     return network.impossible_travel(tables.read_transactions(spark, tables_dir), tables.read_table(spark, tables_dir, tables.ARRIVALS_TABLE),

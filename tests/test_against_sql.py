@@ -91,6 +91,7 @@ CASES = {
     "card_transfers": (movement.card_transfers, movement.CARD_TRANSFERS_SQL),
     "stop_boardings": (movement.stop_boardings, movement.STOP_BOARDINGS_SQL),
     "stop_od_matrix": (movement.stop_od_matrix, movement.STOP_OD_MATRIX_SQL),
+    "route_load_profile": (movement.route_load_profile, movement.ROUTE_LOAD_PROFILE_SQL),
     "holiday_service_levels": (movement.holiday_service_levels, movement.HOLIDAY_SERVICE_LEVELS_SQL),
     "company_fare_settlement": (movement.company_fare_settlement, movement.COMPANY_FARE_SETTLEMENT_SQL),
     "settlement_adjustments": (movement.settlement_adjustments, movement.SETTLEMENT_ADJUSTMENTS_SQL),

@@ -7,9 +7,12 @@ import heapq
 import itertools
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from farelens.operators import network
+from farelens.operators import graph, network
+from farelens.plans import movement
 from farelens.plans import network as jobs
 
 T = dt.datetime
@@ -110,3 +113,33 @@ def test_stop_network_of_the_shared_tables(spark, data_root):
     stops = set(pq.read_table(f"{data_root}/sf0.001/paradas_ruta.parquet")["id_parada"].to_pylist())
     assert len(rows) and not rows.duplicated(["origen", "destino"]).any() and set(rows.origen) <= stops
     assert (rows.segundos >= 600 * rows.transbordos).all() and (rows.origen != rows.destino).all()
+
+
+def solved_shares(trips: list[tuple[int, int, int]]) -> dict[int, float]:
+    """The traveller's long-run shares from the full system of equations."""
+    nodes = sorted({n for a, b, _ in trips for n in (a, b)})
+    at = {n: i for i, n in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for a, b, n in trips:
+        weights[at[a], at[b]] += n
+    total = weights.sum(axis=1, keepdims=True)
+    steps = np.where(total > 0, 0.85 * weights / np.maximum(total, 1) + 0.15 / len(nodes), 1 / len(nodes))
+    equations = np.vstack([steps.T - np.eye(len(nodes)), np.ones(len(nodes))])
+    return dict(zip(nodes, np.linalg.lstsq(equations, np.r_[np.zeros(len(nodes)), 1], rcond=None)[0]))
+
+
+def test_importance_solves_the_equations(spark):
+    """Includes links to a node itself, repeated links, a pair that only leads to each other and dead ends."""
+    draw = random.Random(5)
+    links = [(draw.randrange(12), draw.randrange(20), draw.randrange(1, 50)) for _ in range(40)]
+    links += [(3, 3, 500), (30, 31, 1), (31, 30, 9), links[0], (7, 40, 2)]
+    table = spark.createDataFrame([*links, (5, None, 9), (None, 5, 9)], "a long, b long, n long")
+    found = dict(map(tuple, graph.importance(table, "a", "b", "n").collect()))
+    assert found == pytest.approx(solved_shares(links), rel=1e-4) and sum(found.values()) == pytest.approx(1)
+    assert graph.importance(table.limit(0), "a", "b", "n").collect() == []
+
+
+def test_stop_importance_on_the_shared_tables(spark, data_root):
+    trips = movement.stop_od_matrix(spark, f"{data_root}/sf0.01").where("destino IS NOT NULL").drop("tipo_dia")
+    expected = solved_shares([tuple(r) for r in trips.collect()])
+    assert dict(map(tuple, jobs.stop_importance(spark, f"{data_root}/sf0.01").collect())) == pytest.approx(expected, rel=1e-4)
