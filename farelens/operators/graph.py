@@ -10,14 +10,18 @@ the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .dimensions import MAX_BROADCAST_ROWS
 
 # Steps of the importance search that run as one job.
-STEPS_PER_JOB = 10
+STEPS_PER_JOB = 8
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -75,28 +79,43 @@ def importance(links: DataFrame, origin: str, target: str, weight: str, follow:
 
     At a node with outgoing links the traveller follows one with probability ``follow``, in
     proportion to ``weight``; otherwise any node is equally likely. What does not come along a link
-    thus reaches all nodes alike, so the shares are proportional to the visits v = 1 + follow * (v
-    passed along the links), which only grow when this is repeated from v = 1. As v is at least 1,
-    the search may stop once all visits still to come add up to less than ``tolerance``: each
-    share is then that close to the exact one, relative to its size.
+    thus reaches all nodes alike, so the shares are proportional to the visits that solve
+    v = 1 + follow * (v passed along the links).
+
+    Each job applies this equation a few times and keeps every result. The next job starts from
+    the mix of them that changes least (reduced rank extrapolation), which takes far fewer steps
+    than repetition alone. A last step that changes all visits by d in total leaves an error of at most
+    d * follow / (1 - follow), and no exact v is below 1, so the search ends once that bound is
+    below ``tolerance``: each share is then that close to the exact one, relative to its size.
     """
     ensure_checkpoint_dir(links.sparkSession)
     pairs = (links.groupBy(F.col(origin).alias("u"), F.col(target).alias("v")).agg(F.sum(weight).alias("_w"))
              .where("u IS NOT NULL AND v IS NOT NULL AND _w > 0").checkpoint())
     total = pairs.groupBy("u").agg(F.sum("_w").alias("_all"))
-    shares = pairs.join(total, "u").select("u", "v", (F.lit(follow) * F.col("_w") / F.col("_all")).alias("_share")).checkpoint()
     nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct().checkpoint()
     small = nodes.count() <= MAX_BROADCAST_ROWS
-    once = nodes.select("node", F.lit(1.0).alias("visits"))
-    visits = once
+    # A link from every node to itself carries its earlier results along.
+    shares = (pairs.join(total, "u").select("u", "v", (F.lit(follow) * F.col("_w") / F.col("_all")).alias("_share"), F.lit(0.0).alias("_own"))
+              .union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0))).checkpoint())
+    steps = [f"_{i}" for i in range(STEPS_PER_JOB + 1)]
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(steps)]
+    products = [F.sum(a * b) for a in changes for b in changes]
+    start, mixing, last = F.lit(1.0), True, float("inf")
+    visits = nodes
     while True:
-        for _ in range(STEPS_PER_JOB):
-            before = visits
-            passed = shares.join(F.broadcast(before) if small else before, F.col("u") == F.col("node"))
-            visits = (passed.select(F.col("v").alias("node"), (F.col("_share") * F.col("visits")).alias("visits"))
-                      .unionByName(once).groupBy("node").agg(F.sum("visits").alias("visits")))
-        state = visits.join(before.withColumnRenamed("visits", "_before"), "node").checkpoint()
-        visits = state.select("node", "visits")
-        found, grown = state.agg(F.sum("visits"), F.sum(F.col("visits") - F.col("_before"))).first()
-        if found is None or grown * follow / (1 - follow) <= tolerance:
-            return visits.select("node", (F.col("visits") / F.lit(found)).alias("importancia"))
+        visits = visits.select("node", start.alias(steps[0]))
+        for done in range(1, len(steps)):
+            passed = shares.join(F.broadcast(visits) if small else visits, F.col("u") == F.col("node"))
+            visits = passed.groupBy(F.col("v").alias("node")).agg(
+                *[F.sum(F.col("_own") * F.col(step)).alias(step) for step in steps[:done]],
+                F.sum(F.col("_own") + F.col("_share") * F.col(steps[done - 1])).alias(steps[done]))
+        visits = visits.checkpoint()
+        found, change, *inner = visits.agg(F.sum(steps[-1]), F.sum(F.abs(changes[-1])), *products).first()
+        if found is None or change * follow / (1 - follow) <= tolerance:
+            return visits.select("node", (F.col(steps[-1]) / F.lit(found)).alias("importancia"))
+        # Repetition alone always converges; it takes over should a mix ever fail to help.
+        mixing, last = mixing and change < last, change
+        start = F.col(steps[-1])
+        if mixing:
+            parts = np.linalg.lstsq(np.reshape(inner, (STEPS_PER_JOB, -1)), np.ones(STEPS_PER_JOB), rcond=None)[0]
+            start = reduce(Column.__add__, [F.col(step) * float(part) for step, part in zip(steps[1:], parts / parts.sum())])
