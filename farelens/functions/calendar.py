@@ -115,11 +115,14 @@ def restrict_event_days(df, first: dt.date, last: dt.date):
 
 
 def restrict_to_periods(df, periods: list["Period"]):
-    """:func:`restrict_event_days` over the span of ``periods``."""
-    if not periods:
+    """Keep only the event-date partitions inside one of ``periods`` when ``df`` has them.
+
+    Like :func:`restrict_event_days`, but folders between the periods are skipped too.
+    """
+    from ..schemas import EVENT_DAY
+    if not periods or EVENT_DAY not in df.columns:
         return df
-    return restrict_event_days(df, min(p.start for p in periods),
-                               max(p.end for p in periods) - dt.timedelta(days=1))
+    return df.where(_in_any(F.col(EVENT_DAY), periods, F.lit))
 
 
 def covering_filter(ts: Column, periods: list[Period]) -> Column:
@@ -128,6 +131,10 @@ def covering_filter(ts: Column, periods: list[Period]) -> Column:
     Each range becomes a pair of literal comparisons on the raw timestamp, which
     Parquet row-group statistics can use to skip data.
     """
+    return _in_any(ts, periods, ts_literal)
+
+
+def _in_any(value: Column, periods: list[Period], literal) -> Column:
     ranges = sorted((p.start, p.end) for p in periods)
     merged: list[list[dt.date]] = []
     for start, end in ranges:
@@ -137,7 +144,7 @@ def covering_filter(ts: Column, periods: list[Period]) -> Column:
             merged.append([start, end])
     cond = None
     for start, end in merged:
-        part = (ts >= ts_literal(start)) & (ts < ts_literal(end))
+        part = (value >= literal(start)) & (value < literal(end))
         cond = part if cond is None else cond | part
     return cond if cond is not None else F.lit(False)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 
+from farelens.functions.calendar import previous_periods, restrict_to_periods
 from farelens.plans import analytics, feed, regularity, services, validations
 from farelens.sources import tables
 
@@ -51,3 +53,17 @@ def test_partition_filters_reach_the_scan(spark, partitioned):
     plan = services.daily_services(spark, partitioned)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dia_evento" in plan
     assert "dia_evento" in plan and "2024-07-02" in plan
+
+
+def test_regularity_reads_only_the_folders_of_its_periods(spark, partitioned):
+    """The last year, month and week before the report date, without the months between them."""
+    taps = tables.read_transactions(spark, partitioned)
+    periods = previous_periods(dt.date(2024, 7, 2))
+    read = {r.dia_evento for r in restrict_to_periods(taps, periods).select("dia_evento").distinct().collect()}
+    stored = {r.dia_evento for r in taps.select("dia_evento").distinct().collect()}
+    assert read == {day for day in stored if day and (day.year == 2023 or dt.date(2024, 6, 1) <= day < dt.date(2024, 7, 1))}
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = regularity.route_regularity(spark, partitioned)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = [line.split("PartitionFilters: ")[1].split("PushedFilters")[0] for line in plan.splitlines() if "dia_evento" in line and "PartitionFilters" in line]
+    assert filters and all("2024-01-01" in f and "2024-06-01" in f for f in filters)
