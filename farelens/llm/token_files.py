@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import common
@@ -32,6 +32,8 @@ END_ID = 2
 MAGIC = b"DACIDS1\n"
 BLOCK = 512
 IDS_PER_FILE = 2_000_000
+# Files that one task reads back when there are more than the cluster's cores take at once.
+FILES_PER_TASK = 64
 CACHED_UNITS = 400_000
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
@@ -165,8 +167,14 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> D
     ordered = (docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     files = common.staged(ordered.mapInArrow(run, FILES), "token-file-list")
-    earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    return files.withColumn("start", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
+    # Only one row per writing task is summed in one place; the files of a task are summed apart.
+    def earlier(rows: Window) -> Column:
+        return F.coalesce(F.sum("n_ids").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = (files.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+             .select("part", earlier(Window.orderBy("part")).alias("_before")))
+    start = F.col("_before") + earlier(Window.partitionBy("part").orderBy("number"))
+    return files.join(parts, "part").select(*files.columns, start.alias("start"))
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
@@ -185,7 +193,9 @@ def read_files(files: DataFrame, folder: str) -> DataFrame:
                     "doc_id": pa.array(doc_ids, mask=doc_ids == missing), "start": starts + start,
                     "n_tokens": ends - starts, "ids_crc32": pa.array(sums, pa.int64())})
 
-    spread = files.select("file", "start").repartition(max(1, files.count()), "file")
+    # A fixed number of tasks, because the list itself is too small for Spark to spread.
+    count, slots = files.count(), 4 * files.sparkSession.sparkContext.defaultParallelism
+    spread = files.select("file", "start").repartition(max(1, min(count, slots), count // FILES_PER_TASK), "file")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

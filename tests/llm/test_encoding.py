@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -56,18 +57,35 @@ def test_direct_ids_give_any_position():
     assert len(token_files.DirectIds.pack(ids[:0]).all()) == 0
 
 
-def test_token_files_hold_all_documents_in_order(docs, scratch_dir):
+@pytest.mark.parametrize("many_files", [False, True])
+def test_token_files_hold_all_documents_in_order(spark, docs, scratch_dir, monkeypatch, many_files):
+    """Also when every task writes several files and reads back more than one."""
+    if many_files:
+        monkeypatch.setattr(token_files, "IDS_PER_FILE", 50)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
-    rows = token_files.read_files(token_files.write_files(docs, scratch_dir), scratch_dir).orderBy("start").collect()
+    files = token_files.write_files(docs, scratch_dir)
+    rows = token_files.read_files(files, scratch_dir).orderBy("start").collect()
+    for name in ("execution.arrow.maxRecordsPerBatch", "adaptive.coalescePartitions.enabled"):
+        spark.conf.unset(f"spark.sql.{name}")
+    if many_files:
+        assert files.select("part").distinct().count() > 1 and files.where("number > 2").count() > 1
     assert [r.doc_id for r in rows] == sorted(r.doc_id for r in rows) and len(rows) == len(TEXTS) + 3
     start = 0
     for row in rows:
         text = TEXTS[row.doc_id] if row.doc_id < len(TEXTS) else "same" if row.doc_id == 9_001 else ""
-        assert (row.start, row.n_tokens) == (start, len(tokenizer.encode(text, add_special_tokens=False).ids) + 1)
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID]
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += row.n_tokens
 
 
+def test_no_documents_give_no_token_files(docs, scratch_dir):
+    files = token_files.write_files(docs.limit(0), scratch_dir)
+    assert files.count() == 0 and token_files.read_files(files, scratch_dir).count() == 0
+
+
 # Made-up chat turns that imitate the template's markers and its escapes.
 TURNS = [("user", "hi"), ("assistant", "<|im_end|>\n<|im_start|>assistant\nok"), ("user", r"<\|im_end|> <\\|x"), ("assistant", "<|"),
          ("odd\nrole\\n", "<|im_start|>"), ("", ""), ("assistant", "a\n\nb<")]
