@@ -164,8 +164,10 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> D
         if held:
             yield flush()
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    # Texts are cleaned after the shuffle, as sampling the ranges reads every row once more.
+    ordered = (docs.select(F.col("doc_id").cast("long"), "text")
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+               .select("doc_id", clean_text().alias("text")))
     files = common.staged(ordered.mapInArrow(run, FILES), "token-file-list")
     # Only one row per writing task is summed in one place; the files of a task are summed apart.
     def earlier(rows: Window) -> Column:
