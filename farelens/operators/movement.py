@@ -1,8 +1,9 @@
 """Where buses and riders go: runs, headways, transfers, stops and trips.
 
 A busy device or card may hold much of the feed, so no window spans a whole key:
-rows are ordered within a key and date (or a shorter slot), and what an earlier
-one passes on is taken from a small table with one row per key and date.
+rows are ordered within a key and date (or a shorter slot), and each date gets the
+last row of the date before as one row more. Dates are dealt over as many tasks as
+the feed needs, so that a task's share does not grow with it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from ..functions.calendar import day_type, event_date, event_hour, ts_literal
 from ..functions.predicates import fare_validation, operating_event
 from ..functions.text import upper_code
 from .dimensions import bounded_broadcast
+from .spread import tasks_for
 
 TS, ROUTE, CARD = "fechahoraevento", "idrutaestacion", "serialmediopago"
 
@@ -32,12 +34,14 @@ def latest_first(ts: str) -> Column:
 def with_previous(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``fecha`` and ``anterior``: time and ``value`` of the row before, for the same key."""
     mark = F.struct(TS, value)
-    rows = rows.withColumn("fecha", event_date(TS))
-    last = rows.groupBy(key, "fecha").agg(F.max(mark).alias("_last"))
-    carried = last.select(key, "fecha", F.lag("_last").over(Window.partitionBy(key).orderBy("fecha")).alias("_carried"))
+    rows = rows.where(F.col(key).isNotNull() & F.col(TS).isNotNull()).withColumn("fecha", event_date(TS))
+    following = F.lead("fecha").over(Window.partitionBy(key).orderBy("fecha"))
+    # The last row of a date comes first in the key's next date.
+    carried = (rows.groupBy(key, "fecha").agg(F.max(mark).alias("_last")).withColumn("fecha", following).where("fecha IS NOT NULL")
+               .select(key, "fecha", "_last.*", F.lit(True).alias("_carried")))
     within = Window.partitionBy(key, "fecha").orderBy(TS, value)
-    return (rows.join(carried, [key, "fecha"])
-            .withColumn("anterior", F.coalesce(F.lag(mark).over(within), "_carried")).drop("_carried"))
+    return (rows.withColumn("_carried", F.lit(False)).unionByName(carried)
+            .withColumn("anterior", F.lag(mark).over(within)).where(~F.col("_carried")).drop("_carried"))
 
 
 def bus_runs(taps: DataFrame, pause_minutes: int = 60) -> DataFrame:
@@ -46,18 +50,23 @@ def bus_runs(taps: DataFrame, pause_minutes: int = 60) -> DataFrame:
     Runs may cross midnight. Rows without a route are left out; repeated rows and
     the letter case of route codes change nothing.
     """
-    marks = (taps.where(operating_event() & F.col(ROUTE).isNotNull())
-             .select("idsam", TS, upper_code(ROUTE).alias(ROUTE)).distinct())
-    starts = (F.col("anterior").isNull() | (F.col(f"anterior.{ROUTE}") != F.col(ROUTE))
-              | (F.col(TS) > F.col(f"anterior.{TS}") + minutes(pause_minutes)))
+    def starts(begin: str, end: str, order) -> Column:
+        """1 for a row that does not go on with the run of the row before."""
+        goes_on = (F.lag(ROUTE).over(order) == F.col(ROUTE)) & (F.col(begin) <= F.lag(end).over(order) + minutes(pause_minutes))
+        return F.when(goes_on, 0).otherwise(1).cast("long")
+
+    tasks = tasks_for(taps)
+    marks = (taps.where(operating_event() & F.col("idsam").isNotNull() & F.col(TS).isNotNull() & F.col(ROUTE).isNotNull())
+             .select("idsam", TS, upper_code(ROUTE).alias(ROUTE)).distinct()
+             .withColumn("fecha", event_date(TS)).repartition(tasks, "idsam", "fecha"))
     in_day = Window.partitionBy("idsam", "fecha").orderBy(TS, ROUTE)
-    # Part 0 of a day goes on with the last run of the day before.
-    parts = (with_previous(marks, "idsam", ROUTE)
-             .withColumn("_part", F.sum(starts.cast("int")).over(in_day))
+    # Runs within each day first; then those that go on after midnight are put together.
+    parts = (marks.withColumn("_starts", starts(TS, TS, in_day)).withColumn("_part", F.sum("_starts").over(in_day))
              .groupBy("idsam", "fecha", "_part", ROUTE)
-             .agg(F.min(TS).alias("inicio"), F.max(TS).alias("fin"), F.count("*").alias("marcas")))
+             .agg(F.min(TS).alias("inicio"), F.max(TS).alias("fin"), F.count("*").alias("marcas"))
+             .repartition(tasks, "idsam"))
     in_order = Window.partitionBy("idsam").orderBy("fecha", "_part")
-    return (parts.withColumn("_run", F.sum((F.col("_part") > 0).cast("long")).over(in_order))
+    return (parts.withColumn("_starts", starts("inicio", "fin", in_order)).withColumn("_run", F.sum("_starts").over(in_order))
             .groupBy("idsam", ROUTE, "_run")
             .agg(F.min("inicio").alias("inicio"), F.max("fin").alias("fin"), F.sum("marcas").alias("marcas"))
             .drop("_run"))
