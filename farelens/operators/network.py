@@ -19,6 +19,7 @@ from ..functions.predicates import fare_validation
 from .clocks import SECOND, microseconds
 from .dimensions import bounded_broadcast
 from .movement import CARD, ROUTE, TS, minutes, place_at_stops, with_previous
+from .spread import tasks_for
 
 ARRIVAL = "fechahora_llegada"
 # Largest network whose links are sent to every task.
@@ -33,15 +34,16 @@ def route_positions(route_stops: DataFrame) -> DataFrame:
             .withColumn("_place", F.dense_rank().over(order)))
 
 
-def run_arrivals(runs: DataFrame, arrivals: DataFrame, lead_minutes: int) -> DataFrame:
+def run_arrivals(runs: DataFrame, arrivals: DataFrame, lead_minutes: int, tasks: int) -> DataFrame:
     """Distinct arrivals of each run's bus from some minutes before its start to its end; runs may share them."""
     def slot(ts) -> F.Column:
         return F.floor((F.unix_date(event_date(ts)) * 1440 + event_hour(ts) * 60 + F.minute(ts)) / lead_minutes)
 
     begin = F.col("inicio") - minutes(lead_minutes)
     spans = (runs.select("idsam", ROUTE, "inicio", "fin", begin.alias("_begin"))
-             .withColumn("_slot", F.explode(F.sequence(slot("_begin"), slot("fin")))))
-    seen = arrivals.select("idsam", ARRIVAL, "id_parada").distinct().withColumn("_slot", slot(ARRIVAL))
+             .withColumn("_slot", F.explode(F.sequence(slot("_begin"), slot("fin")))).repartition(tasks, "idsam", "_slot"))
+    seen = (arrivals.select("idsam", ARRIVAL, "id_parada").distinct()
+            .withColumn("_slot", slot(ARRIVAL)).repartition(tasks, "idsam", "_slot"))
     return (seen.join(spans, ["idsam", "_slot"]).where(F.col(ARRIVAL).between(F.col("_begin"), F.col("fin")))
             .select("idsam", ROUTE, "inicio", ARRIVAL, "id_parada"))
 
@@ -84,8 +86,9 @@ def align_runs(runs: DataFrame, arrivals: DataFrame, route_stops: DataFrame, lea
     places = line.groupBy(ROUTE, "id_parada").agg(F.array_sort(F.collect_set("_place")).alias("_places"))
     served = runs.join(bounded_broadcast(line.select(ROUTE).distinct()), ROUTE, "left_semi")
     key = ["idsam", ROUTE, "inicio"]
-    rows = (run_arrivals(served, arrivals, lead_minutes).join(bounded_broadcast(places), [ROUTE, "id_parada"], "left")
-            .repartition(*key).sortWithinPartitions(*key, ARRIVAL, "id_parada").select(*key, "_places"))
+    tasks = tasks_for(arrivals)
+    rows = (run_arrivals(served, arrivals, lead_minutes, tasks).join(bounded_broadcast(places), [ROUTE, "id_parada"], "left")
+            .repartition(tasks, *key).sortWithinPartitions(*key, ARRIVAL, "id_parada").select(*key, "_places"))
     schema = rows.select(*key).schema
     for name in ("llegadas", "fuera_de_ruta", "en_orden", "fuera_de_orden", "sin_llegada"):
         schema = schema.add(name, "long")

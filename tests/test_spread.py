@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from farelens import schemas
-from farelens.operators import movement, spread
+from farelens.operators import movement, network, spread
 
 from .builders import tap
 
@@ -26,6 +26,12 @@ def test_bus_runs_are_dealt_by_rows(feed):
     assert movement.bus_runs(feed).rdd.getNumPartitions() == 30
 
 
+def test_alignments_are_dealt_by_rows(spark, feed):
+    arrivals = feed.selectExpr("idsam", "fechahoraevento AS fechahora_llegada", "1L AS id_parada")
+    stops = spark.createDataFrame([("00aa", 1, 1)], "ruta_hex string, orden int, id_parada long")
+    assert network.align_runs(movement.bus_runs(feed), arrivals, stops).rdd.getNumPartitions() == 30
+
+
 def test_rows_before_are_found_across_dates(spark):
     """The row before may lie several dates back; rows without a key have none and are left out."""
     rows = [("A", T(2024, 1, 1, 8), 1), ("A", T(2024, 1, 1, 9), 2), ("A", T(2024, 1, 5, 7), 3), ("B", T(2024, 1, 5, 6), 4), (None, T(2024, 1, 5), 5)]
