@@ -16,28 +16,31 @@ daily rows) and with its route's usual validations per device. Flags:
   day are below ``route_low_share`` of the route's median device-day on that
   day type, where that median is at least ``route_min_median``.
 
-Features are aggregated per device-day, device baselines per device (bounded
-by the number of days), and joined back by device key. Route baselines hold
-one row per route and day type; adaptive execution broadcasts them when small.
+Features are aggregated per device-day, dealt over as many tasks as the feed
+needs. Device baselines are windows over a device's days, so the features are
+computed once. Route baselines hold one row per route and day type; adaptive
+execution broadcasts them when small.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import day_type, event_date
 from ..functions.predicates import VALIDATION
 from ..schemas import UPLOAD_TIME
+from .spread import tasks_for
 
 TS = "fechahoraevento"
 OPERATING_MARK = 8
 
 
-def device_day_features(taps: DataFrame) -> DataFrame:
-    per_instant = (taps.groupBy("idsam", event_date(TS).alias("fecha"), TS)
+def device_day_features(taps: DataFrame, tasks: int) -> DataFrame:
+    per_instant = (taps.select("idsam", event_date(TS).alias("fecha"), TS, "tipoevento", UPLOAD_TIME)
+                   .repartition(tasks, "idsam", "fecha").groupBy("idsam", "fecha", TS)
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.count(F.when(F.col("tipoevento") == VALIDATION, 1)).alias("v"),
                         F.count(F.when(F.col("tipoevento") == OPERATING_MARK, 1)).alias("o"),
@@ -73,15 +76,16 @@ def flag_device_days(taps: DataFrame, min_valid: dt.date = dt.date(2020, 1, 1),
                      silent_min_validations: float = 5.0, route_low_share: float = 0.1,
                      route_min_median: float = 20.0) -> DataFrame:
     """Device-days with at least one flag, with their features, z-score and reasons."""
-    days = device_day_features(taps.where(F.col("idsam").isNotNull()))
-    baseline = (days.groupBy("idsam")
-                .agg(F.avg("filas").alias("media_filas"),
-                     F.stddev_samp("filas").alias("desvio_filas"),
-                     F.expr("percentile_approx(validaciones, 0.5)").alias("mediana_validaciones"),
-                     F.count(F.lit(1)).alias("dias_historia")))
-    joined = (days.join(baseline, "idsam")
+    tasks = tasks_for(taps)
+    history = Window.partitionBy("idsam")
+    joined = (device_day_features(taps.where(F.col("idsam").isNotNull()), tasks)
               .join(low_on_route(taps, route_low_share, route_min_median),
-                    ["idsam", "fecha"], "left"))
+                    ["idsam", "fecha"], "left")
+              .repartition(tasks, "idsam")
+              .withColumns({"media_filas": F.avg("filas").over(history),
+                            "desvio_filas": F.stddev_samp("filas").over(history),
+                            "mediana_validaciones": F.percentile_approx("validaciones", 0.5).over(history),
+                            "dias_historia": F.count(F.lit(1)).over(history)}))
     z = F.when(F.col("desvio_filas") > 0,
                (F.col("filas") - F.col("media_filas")) / F.col("desvio_filas"))
     reasons = F.array(
