@@ -11,6 +11,7 @@ from ..functions.calendar import day_type, event_date, event_hour, restrict_even
 from ..functions.predicates import OPERATING_EVENTS, VALIDATION, operating_event
 from ..schemas import EVENT_COLUMNS, EVENT_DAY, UPLOAD_TIME
 from .dimensions import bounded_broadcast
+from .spread import tasks_for
 
 TS = "fechahoraevento"
 
@@ -41,38 +42,43 @@ def split_quarantine(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def event_copies(taps: DataFrame) -> DataFrame:
+    """Distinct events with ``n``, their rows, and ``tras_carga``, those dated after their upload.
+
+    An event's rows meet in one task before they are grouped, and there are as many tasks as the
+    feed needs, so no task holds more events as the feed grows.
+    """
+    return (taps.repartition(tasks_for(taps), "idsam", "consecutivoevento", TS).groupBy(*EVENT_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(TS) > F.col(UPLOAD_TIME)).alias("tras_carga")))
+
+
 def quality_report(taps: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per control with the number of affected rows (repeats counted).
 
     Controls: filas_totales, repetidas, ruta_nula, ruta_no_catalogada,
     producto_nulo, validacion_sin_tarjeta, monto_nulo, evento_tras_carga.
-    Row flags are counted inside an aggregation keyed by the full event, so
-    one shuffle yields both the per-flag counts and the number of distinct
-    events (``repetidas`` = rows - distinct events); a final global sum adds
-    the per-event partials.
+    One shuffle yields the distinct events and their number of rows
+    (``repetidas`` = rows - distinct events); the other controls depend on the
+    event alone and add up its rows.
     """
     codes = bounded_broadcast(catalogue.where(F.col("ruta_hex").isNotNull())
-                              .select(F.col("ruta_hex").alias("codigo")).distinct()).alias("c")
-    t = taps.alias("t")
-    flagged = t.join(codes, F.col("t.idrutaestacion") == F.col("c.codigo"), "left")
-    route = F.col("t.idrutaestacion")
+                              .select(F.col("ruta_hex").alias("codigo")).distinct())
+    events = event_copies(taps)
+    events = events.join(codes, F.col("idrutaestacion") == F.col("codigo"), "left")
+    route = F.col("idrutaestacion")
     flags = {
         "ruta_nula": route.isNull(),
-        "ruta_no_catalogada": route.isNotNull() & F.col("c.codigo").isNull(),
-        "producto_nulo": F.col("t.idproducto").isNull(),
-        "validacion_sin_tarjeta": (F.col("t.tipoevento") == VALIDATION)
-        & F.col("t.serialmediopago").isNull(),
-        "monto_nulo": F.col("t.montoevento").isNull(),
-        "evento_tras_carga": F.col(f"t.{TS}") > F.col(f"t.{UPLOAD_TIME}"),
+        "ruta_no_catalogada": route.isNotNull() & F.col("codigo").isNull(),
+        "producto_nulo": F.col("idproducto").isNull(),
+        "validacion_sin_tarjeta": (F.col("tipoevento") == VALIDATION) & F.col("serialmediopago").isNull(),
+        "monto_nulo": F.col("montoevento").isNull(),
     }
-    per_event = (flagged.groupBy(*[F.col(f"t.{c}") for c in EVENT_COLUMNS])
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      *[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()]))
-    totals = per_event.agg(
+    totals = events.agg(
         F.sum("n").alias("filas_totales"),
         (F.sum("n") - F.count(F.lit(1))).alias("repetidas"),
-        *[F.sum(name).alias(name) for name in flags])
-    order = ["filas_totales", "repetidas", *flags]
+        *[F.sum(F.when(cond, F.col("n"))).alias(name) for name, cond in flags.items()],
+        F.sum("tras_carga").alias("evento_tras_carga"))
+    order = ["filas_totales", "repetidas", *flags, "evento_tras_carga"]
     stack = ", ".join(f"'{c}', coalesce(cast(`{c}` as bigint), 0L)" for c in order)
     return totals.selectExpr(f"stack({len(order)}, {stack}) as (control, filas)")
 

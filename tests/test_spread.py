@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from farelens import schemas
-from farelens.operators import anomalies, movement, network, spread
+from farelens.operators import anomalies, movement, network, quality, spread
 
 from .builders import tap
 
@@ -36,6 +36,10 @@ def test_device_days_are_dealt_by_rows(feed):
     assert anomalies.flag_device_days(feed).rdd.getNumPartitions() == 30
 
 
+def test_distinct_events_are_dealt_by_rows(feed):
+    assert quality.event_copies(feed).rdd.getNumPartitions() == 30
+
+
 def test_rows_before_are_found_across_dates(spark):
     """The row before may lie several dates back; rows without a key have none and are left out."""
     rows = [("A", T(2024, 1, 1, 8), 1), ("A", T(2024, 1, 1, 9), 2), ("A", T(2024, 1, 5, 7), 3), ("B", T(2024, 1, 5, 6), 4), (None, T(2024, 1, 5), 5)]
