@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1_500_000
 MAX_CACHED_UNITS = 150_000
-JOINED_UNITS = 2_000
 
 
 def clean_text(text: str = "text") -> Column:
@@ -65,14 +64,12 @@ class UnitEncoder:
     Byte-level tokenizers split texts by a pattern whose matches never reach across a single
     space between two other characters, so such spaces cut a text into independent units.
     Texts with other runs of white space around spaces are encoded whole. ``encode`` maps
-    texts to their ids. With ``opens``, true for each id whose token begins with a space, many
-    new units are encoded as one text and told apart by those tokens. The cache is emptied
-    when it holds ``most`` units, and by ``clear``: worker processes live on after a task.
+    texts to their ids. The cache is emptied when it holds ``MAX_CACHED_UNITS``
+    units, and by ``clear``: worker processes live on after a task.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], opens: np.ndarray | None = None,
-                 most: int = MAX_CACHED_UNITS) -> None:
-        self.encode, self.opens, self.most = encode, opens, most
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
+        self.encode = encode
         self.clear()
 
     def clear(self) -> None:
@@ -80,23 +77,9 @@ class UnitEncoder:
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self, keys: list) -> None:
-        if self.opens is not None:
-            units = [key for key in keys if type(key) is str]
-            keys = [key for key in keys if type(key) is tuple]
-            self._learn_joined(units)
         rows = self.encode([key[0] if type(key) is tuple else " " + key for key in keys])
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        self._keep(keys, np.concatenate([np.asarray(row, np.int32) for row in rows]) if len(rows) else self.ids[:0], lengths)
-
-    def _learn_joined(self, units: list[str]) -> None:
-        texts = [" " + " ".join(units[i:i + JOINED_UNITS]) for i in range(0, len(units), JOINED_UNITS)]
-        if texts:
-            ids = np.concatenate([np.asarray(row, np.int32) for row in self.encode(texts)])
-            self._keep(units, ids, np.diff(np.flatnonzero(self.opens[ids]), append=len(ids)))
-
-    def _keep(self, keys: list, ids: np.ndarray, lengths: np.ndarray) -> None:
-        if len(keys) != len(lengths):
-            raise ValueError("the tokenizer joins text across single spaces")
+        ids = np.concatenate([np.asarray(row, np.int32) for row in rows]) if len(rows) else self.ids[:0]
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids])
@@ -104,7 +87,7 @@ class UnitEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
-        if max(len(self.codes), len(self.ids) // 8) > self.most:
+        if max(len(self.codes), len(self.ids) // 8) > MAX_CACHED_UNITS:
             self.clear()
         split, whole = [], []
         for text in texts:

@@ -13,28 +13,46 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.llm import common
-from farelens.llm.batches import UnitEncoder, chunks, clean_text
+from farelens.llm.batches import chunks, clean_text, hand_back_memory, ragged
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 MAGIC = b"DACIDS1\n"
 BLOCK = 512
+# A file is closed once it holds so many ids.
 IDS_PER_FILE = 2_000_000
 # Files that one task reads back when there are more than the cluster's cores take at once.
 FILES_PER_TASK = 64
-CACHED_UNITS = 400_000
+# Bytes of text whose distinct words are encoded once, and words encoded in one call.
+CHUNK_BYTES = 16_000_000
+JOINED_WORDS = 200
+BLANK = r"[\x09-\x0D\x1C-\x1F\x{85}\p{Z}]"
+# White space at either end of a text or beside a space; a text without anything, too.
+LOOSE_SPACE = rf"\A{BLANK}|{BLANK}\z|{BLANK} | {BLANK}|\A\z"
+# Words of Latin letters, digits, line ends and ASCII signs but the apostrophe, which opens contractions.
+PLAIN_WORD = r"\A[\n!-&(-~À-ÖØ-öø-ƺ]+\z"
+# Vocabulary entries that lie within one match of the pattern in such words, after a leading space: letters, digits,
+# signs or one control character. The vocabulary writes control characters as U+0100 to U+0121, and bytes of
+# other letters as U+00A1 to U+00FF and U+0122 to U+0143.
+ONE_MATCH = re.compile("[A-Za-z\u00A1-\u00FF\u0122-\u0143]*|[0-9]+|[!-/:-@\\[-`{-~]+|[\u0100-\u0121]")
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
 
@@ -102,21 +120,91 @@ def load(data: bytes) -> tuple[DirectIds, np.ndarray, np.ndarray]:
     return DirectIds([tuple(arrays[i:i + 3]) for i in range(2, len(arrays), 3)]), arrays[0], arrays[1]
 
 
-_encoders: dict[str, UnitEncoder] = {}
+class WordEncoder:
+    """Token ids of texts under a byte-level tokenizer, encoding each distinct word of a chunk once.
 
+    Byte-level tokenizers split texts by a pattern whose matches never reach across a single
+    space between two other characters, so such spaces cut a text into independent words.
+    Texts with other white space around spaces or at their ends are encoded whole.
 
-def _encoder(definition: str) -> UnitEncoder:
-    if definition not in _encoders:
+    New words are encoded many at a time and told apart by the tokens that begin with a space.
+    Where they hold only Latin letters, digits and ASCII signs, the pattern is left out, which
+    takes half the time: merging bytes gives the same ids unless a token reaches across a place
+    where the pattern would cut. Such tokens are known from the vocabulary; where one comes
+    out, those words are encoded again with the pattern.
+    """
+
+    def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
-        opens = np.zeros(tokenizer.get_vocab_size(), bool)
-        opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(space)]] = True
-        _encoders[definition] = UnitEncoder(
-            lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], opens, CACHED_UNITS)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        parts = json.loads(definition)
+        splits, model = parts.get("pre_tokenizer") or {}, parts["model"]
+        self.merger = None
+        if (splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not parts.get("normalizer")
+                and model["type"] == "BPE" and not model.get("dropout") and not model.get("ignore_merges")):
+            self.merger = Tokenizer.from_str(definition)
+            self.merger.encode_special_tokens = True
+            self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self.opens, self.crosses = np.zeros((2, self.tokenizer.get_vocab_size()), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.opens[i] = token.startswith(space)
+            self.crosses[i] = not ONE_MATCH.fullmatch(token.removeprefix(space))
+
+    @staticmethod
+    def _ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
+        return np.asarray(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _words(self, words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each follow a space, and the number of ids of each word."""
+        starts = np.append(np.arange(0, len(words), JOINED_WORDS), len(words)).astype(np.int32)
+        rows = []
+        for text in pc.binary_join(pa.ListArray.from_arrays(starts, words), " "):
+            text = " " + text.as_py()
+            ids = self._ids(text, tokenizer)
+            if tokenizer is self.merger and self.crosses[ids].any():
+                ids = self._ids(text, self.tokenizer)
+            rows.append(ids)
+        ids = np.concatenate(rows) if rows else np.zeros(0, np.int32)
+        counts = np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
+        if len(counts) != len(words):
+            raise ValueError("the tokenizer joins text across single spaces")
+        return ids, counts
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the number of ids of each text."""
+        whole = pc.match_substring_regex(texts, LOOSE_SPACE)
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        firsts = words.offsets.to_numpy()[:-1]
+        # No space comes before the first word of a text.
+        heads = pc.if_else(whole, texts, pc.list_element(words, 0))
+        coded = words.flatten().dictionary_encode()
+        codes, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        codes[firsts] = len(known) + np.arange(len(texts))
+        used = np.zeros(len(known) + len(texts), bool)
+        used[codes] = True
+        plain = pc.match_substring_regex(known, PLAIN_WORD).to_numpy(zero_copy_only=False) & (self.merger is not None)
+        chosen = [np.flatnonzero(used[:len(known)] & kind) for kind in (plain, ~plain)]
+        learned = [self._words(known.take(pa.array(chosen[0])), self.merger), self._words(known.take(pa.array(chosen[1])), self.tokenizer)]
+        rows = [self._ids(text.as_py(), self.tokenizer) for text in heads]
+        ids = np.concatenate([learned[0][0], learned[1][0], *rows])
+        lengths = np.concatenate([learned[0][1], learned[1][1], [len(row) for row in rows]]).astype(np.int64)
+        place = np.zeros(len(used), np.int64)
+        place[np.concatenate([*chosen, len(known) + np.arange(len(texts))])] = np.arange(len(lengths))
+        codes = place[codes]
+        found = lengths[codes]
+        return ragged(ids, (np.cumsum(lengths) - lengths)[codes], found), np.add.reduceat(found, firsts)
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(definition: str) -> WordEncoder:
+    if definition not in _encoders:
+        _encoders[definition] = WordEncoder(definition)
     return _encoders[definition]
 
 
@@ -153,16 +241,16 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> D
                 {"file": [name], "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()),
                  "n_docs": [len(doc_ids)], "n_ids": [len(ids)]})
 
-        for batch in chunks(batches, "text"):
-            ids, counts = encoder(batch.column("text").to_pylist())
+        for batch in chunks(batches, "text", CHUNK_BYTES):
+            ids, counts = encoder(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), END_ID)
             held.append((ids, batch.column("doc_id").fill_null(missing).to_numpy(), counts + 1))
             if sum(len(h[0]) for h in held) >= IDS_PER_FILE:
                 yield flush()
                 number += 1
-        encoder.clear()
         if held:
             yield flush()
+        hand_back_memory()
 
     # Texts are cleaned after the shuffle, as sampling the ranges reads every row once more.
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -81,6 +82,23 @@ def test_token_files_hold_all_documents_in_order(spark, docs, scratch_dir, monke
         start += row.n_tokens
 
 
+def test_each_word_is_encoded_once_and_as_the_library_does(monkeypatch):
+    """Words come singly, in many texts and next to signs where the split pattern cuts."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    draw, seen = random.Random(3), []
+    words = ["".join(draw.choices("abenté,.\nß1!\"…—'s²\u00a0", k=draw.randint(1, 6))) for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, k=9)) for _ in range(3000)] + ["the of, and. " * 500 + "end"] * 20
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text, tokenizer: seen.append(len(text)) or encode(text, tokenizer))
+    ids, counts = encoder(pa.array(texts))
+    library = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [row.tolist() for row in np.split(ids, np.cumsum(counts)[:-1])] == [row.ids for row in library]
+    seen.clear()
+    encoder(pa.array(texts[3000:]))
+    assert sum(seen) < 100
+
+
 def test_no_documents_give_no_token_files(docs, scratch_dir):
     files = token_files.write_files(docs.limit(0), scratch_dir)
     assert files.count() == 0 and token_files.read_files(files, scratch_dir).count() == 0
