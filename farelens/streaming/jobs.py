@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.calendar import event_date, event_hour
 from ..functions.predicates import OPERATING_EVENTS, fare_validation, operating_event
 from ..operators.presence import enrich_services, is_small
+from ..operators.spread import tasks_for_rows
 from ..schemas import EVENT_COLUMNS, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
 
 TS = "fechahoraevento"
@@ -148,21 +149,28 @@ def dedup_to(stream: DataFrame, sink: str, checkpoint: str, available_now: bool
     late it comes. Each micro-batch is reduced to one row per event, with its
     earliest upload time, and compared with earlier batches' rows of the same
     event months. Its own partitions are left out, so a replay gives the same rows.
-    A batch writes few files per event month, however many tasks and dates it has.
+    A batch writes few files per event month, however many tasks and dates it has, and is
+    compared in as many tasks as it and those earlier rows need.
     """
     def emit(batch: DataFrame, batch_id: int) -> None:
         month = F.trunc(event_date(TS), "month")
         events = (batch.groupBy(*EVENT_COLUMNS).agg(F.min(UPLOAD_TIME).alias(UPLOAD_TIME))
                   .withColumn(EVENT_MONTH, month))
+        spark = batch.sparkSession
+        # Calendar months in one batch: few, whatever the number of events.
+        counts = dict(map(tuple, batch.groupBy(month).count().collect()))
+        months, rows = list(counts), sum(counts.values())
         if batch_id > 0:
-            # Calendar months in one batch: few, whatever the number of events.
-            months = [row[0] for row in batch.select(month).distinct().collect()]
-            passed = (batch.sparkSession.read.schema(CLEAN_TABLE).parquet(sink)
+            passed = (spark.read.schema(CLEAN_TABLE).parquet(sink)
                       .where((F.col(BATCH_COLUMN) < batch_id)
                              & (F.col(EVENT_MONTH).isin(months) | F.col(EVENT_MONTH).isNull()))
                       .select(*[F.col(c).alias(f"{c}_previo") for c in EVENT_COLUMNS]))
+            rows += passed.count()
             same = [F.col(c).eqNullSafe(F.col(f"{c}_previo")) for c in EVENT_COLUMNS]
             events = events.join(passed, reduce(Column.__and__, same), "left_anti")
+        # The batch's own session: the setting does not reach other queries.
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for_rows(spark, rows))
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
         write_batch(events.hint("rebalance", EVENT_MONTH), sink, batch_id, EVENT_MONTH)
 
     return _start(stream.select(*EVENT_COLUMNS, UPLOAD_TIME), checkpoint, emit, available_now,

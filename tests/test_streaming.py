@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from farelens.operators import spread
 from farelens.plans import feed, services, validations
 from farelens.schemas import EVENT_COLUMNS, UPLOAD_TIME
 from farelens.sources import tables
@@ -61,6 +62,17 @@ def test_dedup_stream(spark, sf_dir, feed_parts, tmp_path):
     assert _multiset(jobs.read_clean(spark, sink)) == _multiset(feed.dedup_transactions(spark, sf_dir))
 
 
+def test_dedup_tasks_grow_with_the_rows_compared(spark, feed_parts, tmp_path, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 20)
+    tasks, write, setting = [], jobs.write_batch, "spark.sql.shuffle.partitions"
+    monkeypatch.setattr(jobs, "write_batch", lambda df, *args: tasks.append(int(df.sparkSession.conf.get(setting))) or write(df, *args))
+    source, before = str(tmp_path / "source"), spark.conf.get(setting)
+    _fill(source, feed_parts[:2])
+    rows = spark.read.parquet(source).count()
+    jobs.dedup_to(jobs.transaction_stream(spark, source), str(tmp_path / "clean"), str(tmp_path / "ckpt")).awaitTermination()
+    assert tasks == [max(int(before), -(-rows // 20))] and tasks[0] > int(before) == int(spark.conf.get(setting))
+
+
 def test_replayed_dedup_batch_writes_the_same_rows(spark, sf_dir, feed_parts, tmp_path):
     """A batch that was written but not yet committed runs again after a stop."""
     sink, ckpt = str(tmp_path / "clean"), tmp_path / "ckpt"
