@@ -38,9 +38,11 @@ from ..functions.predicates import OPERATING_EVENTS, fare_validation, operating_
 from ..operators.presence import enrich_services, is_small
 from ..operators.spread import tasks_for_rows
 from ..schemas import EVENT_COLUMNS, TRANSACTIONS_WITH_UPLOAD, UPLOAD_TIME
+from ..session import RECOMMENDED_CONF
 
 TS = "fechahoraevento"
 BATCH_COLUMN = "lote"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 PRESENCE_KEYS = ["idsam", "idrutaestacion", "fecha", "hora"]
 EVENT_MONTH = "mes_evento"
 CLEAN_TABLE = T.StructType([*TRANSACTIONS_WITH_UPLOAD.fields, T.StructField(EVENT_MONTH, T.DateType()),
@@ -86,11 +88,24 @@ def write_batch(df: DataFrame, sink: str, batch_id: int, *outer: str) -> None:
 
 def _start(df: DataFrame, checkpoint: str, emit, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
+    """Start a job whose state is kept on the executors' disks.
+
+    Spark's default state store holds every key on the heap, which the device-hours of a
+    long history outgrow. A session set to any other store keeps it, and a checkpoint goes
+    on with the store it began with.
+    """
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(emit))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))
-    return writer.start()
+    conf = df.sparkSession.conf
+    store = conf.get(STATE_STORE)
+    if store.endswith(".HDFSBackedStateStoreProvider"):
+        conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        return writer.start()  # the query copies the session's settings here
+    finally:
+        conf.set(STATE_STORE, store)
 
 
 # --------------------------------------------------------------------------

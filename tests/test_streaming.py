@@ -93,6 +93,19 @@ def test_hourly_presence_stream(spark, sf_dir, feed_parts, tmp_path):
     assert _multiset(got) == _multiset(services.hourly_presence_history(spark, sf_dir))
 
 
+def _state_files(checkpoint):
+    """Kinds of the state's files: ``zip`` from a store on disk, ``delta`` from one on the heap."""
+    return {f.suffix.lstrip(".") for f in (checkpoint / "state").rglob("[0-9]*.*")} & {"zip", "delta"}
+
+
+def test_presence_keeps_its_state_off_the_heap(spark, feed_parts, tmp_path):
+    before = spark.conf.get(jobs.STATE_STORE)
+    _fill(str(tmp_path / "source"), feed_parts[:1])
+    stream = jobs.transaction_stream(spark, str(tmp_path / "source"))
+    jobs.hourly_presence_to(stream, str(tmp_path / "presence"), str(tmp_path / "ckpt")).awaitTermination()
+    assert _state_files(tmp_path / "ckpt") == {"zip"} and spark.conf.get(jobs.STATE_STORE) == before
+
+
 def test_daily_services_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "services"), str(tmp_path / "ckpt")
     catalogue = tables.read_catalogue(spark, sf_dir)
