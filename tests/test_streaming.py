@@ -125,6 +125,26 @@ def test_validation_counts_stream(spark, sf_dir, feed_parts, tmp_path):
     assert _multiset(got) == _multiset(validations.daily_validations_by_route(spark, sf_dir))
 
 
+def test_counts_keep_their_state_off_the_heap(spark, feed_parts, tmp_path):
+    _fill(str(tmp_path / "source"), feed_parts[:1])
+    stream = jobs.transaction_stream(spark, str(tmp_path / "source"))
+    jobs.validation_counts_to(stream, str(tmp_path / "counts"), str(tmp_path / "ckpt")).awaitTermination()
+    assert _state_files(tmp_path / "ckpt") == {"zip"}
+
+
+def test_counts_go_on_from_a_checkpoint_with_state_on_the_heap(spark, sf_dir, feed_parts, tmp_path, monkeypatch):
+    sink, ckpt, stores = str(tmp_path / "counts"), tmp_path / "ckpt", [spark.conf.get(jobs.STATE_STORE), jobs.RECOMMENDED_CONF[jobs.STATE_STORE]]
+
+    def start(stream):
+        monkeypatch.setitem(jobs.RECOMMENDED_CONF, jobs.STATE_STORE, stores.pop(0))
+        return jobs.validation_counts_to(stream, sink, str(ckpt))
+
+    _run_in_two_stops(spark, feed_parts, tmp_path, start)
+    assert _state_files(ckpt) == {"delta"}
+    got = jobs.current_counts(spark, sink, ["idrutaestacion", "fecha"], "validaciones")
+    assert _multiset(got) == _multiset(validations.daily_validations_by_route(spark, sf_dir))
+
+
 def test_route_daily_devices_stream(spark, sf_dir, feed_parts, tmp_path):
     sink, ckpt = str(tmp_path / "devices"), str(tmp_path / "ckpt")
     _run_in_two_stops(spark, feed_parts, tmp_path,
