@@ -8,6 +8,7 @@ over words, so scoring looks up one number per distinct word.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ STEPS = 80
 PENALTY = 1e-4
 TOXIC_AT = 0.7
 MAX_CACHED_WORDS = 150_000
+WORDS_PER_BLOCK = 20_000
 
 
 def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +73,45 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums + self.bias, -30, 30)))
 
 
+def grams_of_blocks(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What :func:`grams` gives for all words, a bounded number of words at a time."""
+    for begin in range(0, len(words), WORDS_PER_BLOCK):
+        buckets, owners = grams(words[begin:begin + WORDS_PER_BLOCK])
+        yield buckets, owners + begin
+
+
+def word_pairs(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All distinct words, the number of distinct words of each text, and their indices end to end."""
+    index: dict[str, int] = {}
+    found, counts = array("i"), np.zeros(len(texts), np.int64)
+    for i, text in enumerate(texts):
+        words = sorted(distinct_words(text))
+        counts[i] = len(words)
+        found.extend([index.setdefault(w, len(index)) for w in words])
+    return list(index), counts, np.array(found, np.int32)
+
+
+def telling_grams(words: list[str], holders: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log ratio of every bucket, and buckets and word indices of the n-grams where it is not 0.
+
+    ``holders`` are the numbers of toxic and of clean texts that hold each word. The n-grams of
+    all words are made twice, in blocks, so that memory follows the n-grams that tell the two
+    apart and not the size of the vocabulary.
+    """
+    size = 1 << BUCKET_BITS
+    toxic, clean = np.full(size, SMOOTHING), np.full(size, SMOOTHING)
+    for buckets, owners in grams_of_blocks(words):
+        toxic += np.bincount(buckets, holders[0][owners], size)
+        clean += np.bincount(buckets, holders[1][owners], size)
+    ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
+    ratio[(np.abs(ratio) < MIN_RATIO) | (toxic + clean < 2 * SMOOTHING + 3)] = 0
+    found = [np.zeros((2, 0), np.int32)]
+    for buckets, owners in grams_of_blocks(words):
+        used = ratio[buckets] != 0
+        found.append(np.stack([buckets[used], owners[used]]).astype(np.int32))
+    return ratio, *np.concatenate(found, axis=1)
+
+
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Fit on labelled texts; without both labels the share of toxic ones is the score of every text."""
     y = np.array(labels, float)
@@ -78,32 +119,25 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     prior = float(np.log(rate / (1 - rate)))
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), prior)
-    index: dict[str, int] = {}
-    sets = [[index.setdefault(w, len(index)) for w in sorted(distinct_words(t))] for t in texts]
-    doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    word = np.fromiter((w for s in sets for w in s), np.int64, len(doc))
-    buckets, owners = grams(list(index))
-    size = 1 << BUCKET_BITS
-    by_class = [np.bincount(buckets, np.bincount(word, (y[doc] == label).astype(float), len(index))[owners], size) + SMOOTHING
-                for label in (1, 0)]
-    ratio = np.log(by_class[0] / by_class[0].sum()) - np.log(by_class[1] / by_class[1].sum())
-    ratio[(np.abs(ratio) < MIN_RATIO) | (by_class[0] + by_class[1] < 2 * SMOOTHING + 3)] = 0
-    used = ratio[buckets] != 0
-    kept, column = np.unique(buckets[used], return_inverse=True)
-    owners, scale = owners[used], ratio[kept]
-    per_doc = 1 / np.sqrt(np.maximum(1, np.bincount(doc, minlength=len(y))))
+    words, counts, word = word_pairs(texts)
+    doc = np.repeat(np.arange(len(y), dtype=np.int32), counts)
+    ratio, buckets, owners = telling_grams(words, [np.bincount(word[y[doc] == label], minlength=len(words)) for label in (1, 0)])
+    kept = np.flatnonzero(np.bincount(buckets))
+    column = np.searchsorted(kept, buckets).astype(np.int32)
+    scale = ratio[kept]
+    per_doc = 1 / np.sqrt(np.maximum(1, counts))
     weights, bias = np.full(len(kept), 0.05), prior
     momentum, spread = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     for step in range(1, STEPS + 1):
-        word_score = np.bincount(owners, (weights * scale)[column], len(index))
+        word_score = np.bincount(owners, (weights * scale)[column], len(words))
         score = np.bincount(doc, word_score[word], len(y)) * per_doc + bias
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - y) / len(y)
-        by_word = np.bincount(word, (error * per_doc)[doc], len(index))
+        by_word = np.bincount(word, (error * per_doc)[doc], len(words))
         slope = np.append(np.bincount(column, by_word[owners], len(kept)) * scale + PENALTY * weights, error.sum())
         momentum, spread = 0.9 * momentum + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         move = 0.05 * (momentum / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    dense = np.zeros(size, np.float32)
+    dense = np.zeros(1 << BUCKET_BITS, np.float32)
     dense[kept] = weights * scale
     return ToxicityModel(dense, float(bias))
 

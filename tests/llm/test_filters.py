@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -58,6 +59,27 @@ def test_training_texts_stay_below_their_bound(labelled, monkeypatch):
     assert 0 < sum(len(t.encode()) for t in some) <= 20_000 and set(some) < set(whole)
 
 
+def test_toxicity_is_fitted_in_little_memory_whatever_the_vocabulary():
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(400)) + " grubbler" * (i % 5 == 0) for i in range(400)]
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(texts, [int(i % 5 == 0) for i in range(400)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150_000_000
+    assert model.scores(["a grubbler"])[0] > model.scores(["a market"])[0]
+
+
+def test_toxicity_weights_do_not_depend_on_the_blocks_of_words(monkeypatch):
+    texts, labels = [prose(i) + " vile grubbler" * (i % 3 == 0) for i in range(60)], [int(i % 3 == 0) for i in range(60)]
+    whole = toxicity.fit(texts, labels)
+    monkeypatch.setattr(toxicity, "WORDS_PER_BLOCK", 7)
+    cut = toxicity.fit(texts, labels)
+    assert whole.weights.any() and np.allclose(whole.weights, cut.weights, atol=1e-6) and abs(whole.bias - cut.bias) < 1e-9
+
+
 def test_classifiers_without_labels_or_rows(spark, labelled):
     docs, labels = labelled
     assert len({r.score for r in quality.score_quality(docs, labels.limit(0)).collect()}) == 1
